@@ -17,8 +17,13 @@ from matchstats.operators.scans import prefix_scan
 
 
 def dedupe_damage(damage: DataFrame) -> DataFrame:
-    """One row per cell id; copies of a cell are identical, so any copy will do."""
-    return damage.dropDuplicates(["cell_id"])
+    """One row per cell id.
+
+    Copies of a cell are identical rows, so removing repeated rows keeps exactly one
+    per cell id; as a grouping on every column it runs as a hash aggregate with
+    map-side combining, so a cell re-sent many times collapses before the shuffle.
+    """
+    return damage.distinct()
 
 
 def damage_taken(cells: DataFrame) -> DataFrame:
@@ -69,13 +74,16 @@ def latest_overrides(life_overrides: DataFrame) -> DataFrame:
             .select("game_key", "turn_seq", "player_name", (-F.col("b.neg")).alias("override")))
 
 
-def game_lengths(seats: DataFrame, marks: DataFrame, cells: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Number of turns M of each accepted game that has any turn data."""
-    turns = (marks.select("game_key", "turn_seq")
-             .unionByName(cells.select("game_key", "turn_seq"))
-             .unionByName(overrides.select("game_key", "turn_seq"))
-             .groupBy("game_key").agg(F.max("turn_seq").alias("turns")))
-    return turns.join(seats.select("game_key").distinct(), "game_key", "left_semi")
+def game_lengths(marks: DataFrame, cells: DataFrame, overrides: DataFrame) -> DataFrame:
+    """Number of turns M of each game with any turn data (largest turn_seq of the three).
+
+    Games without an accepted roster are kept here; every consumer joins the lengths
+    with the accepted seats, which drops them.
+    """
+    return (marks.select("game_key", "turn_seq")
+            .unionByName(cells.select("game_key", "turn_seq"))
+            .unionByName(overrides.select("game_key", "turn_seq"))
+            .groupBy("game_key").agg(F.max("turn_seq").alias("turns")))
 
 
 def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame) -> DataFrame:

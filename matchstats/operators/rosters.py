@@ -56,7 +56,9 @@ def judge_games(seats: DataFrame) -> DataFrame:
     """Add per-game ``reason`` (null when accepted), ``seats`` and the game's ``game_date``."""
     game = Window.partitionBy("game_key")
     same_player = Window.partitionBy("game_key", "player_name")
-    flagged = (seats
+    # One exchange on game_key serves both windows (hash on game_key also clusters
+    # every (game_key, player_name) group).
+    flagged = (seats.repartition("game_key")
                .withColumn("_repeat", F.count(F.lit(1)).over(same_player) > 1)
                .withColumn("_c", F.max(F.col("conflict").cast("int")).over(game))
                .withColumn("_b", F.max((F.col("player_name") == "").cast("int")).over(game))
@@ -84,7 +86,7 @@ def ingest(rosters: DataFrame) -> Ingested:
     accepted = (judged.where(F.col("reason").isNull())
                 .select("game_key", "game_date", "entry_idx", "player_name", "deck_name", "order_position"))
     rejects = (judged.where(F.col("reason").isNotNull())
-               .groupBy("game_key").agg(F.first("reason").alias("reason"), F.first("seats").alias("seats")))
+               .groupBy("game_key").agg(F.max("reason").alias("reason"), F.max("seats").alias("seats")))
     return Ingested(accepted, rejects)
 
 

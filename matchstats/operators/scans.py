@@ -80,6 +80,12 @@ def _scan_step(base: DataFrame, keys: list[str], seq: str, step: Mapping[str, tu
     lasts = [n for n, (kind, _) in step.items() if kind == "last"]
     staged = base.select("*", *[(F.col(v) if isinstance(v, str) else v).alias(f"_v_{n}")
                                 for n, (_, v) in step.items()])
+    # Running values inside each block first: the window leaves rows sorted by
+    # (keys, block, seq), which the join with the block carries below reuses.
+    upto = Window.partitionBy(*keys, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
+    local = staged.select(
+        "*", *[F.sum(f"_v_{n}").over(upto).alias(f"_ls_{n}") for n in sums],
+        *[F.last(f"_v_{n}", ignorenulls=True).over(upto).alias(f"_ll_{n}") for n in lasts])
     block_aggs = [F.sum(F.col(f"_v_{n}")).alias(f"_bs_{n}") for n in sums]
     block_aggs += [F.max(F.when(F.col(f"_v_{n}").isNotNull(),
                                 F.struct(F.col(seq).alias("s"), F.col(f"_v_{n}").alias("v"))))["v"]
@@ -90,10 +96,8 @@ def _scan_step(base: DataFrame, keys: list[str], seq: str, step: Mapping[str, tu
         *keys, "_blk",
         *[F.coalesce(F.sum(f"_bs_{n}").over(earlier), F.lit(0)).alias(f"_cs_{n}") for n in sums],
         *[F.last(f"_bl_{n}", ignorenulls=True).over(earlier).alias(f"_cl_{n}") for n in lasts])
-    upto = Window.partitionBy(*keys, "_blk").orderBy(seq).rowsBetween(Window.unboundedPreceding, 0)
-    joined = staged.join(carries, [*keys, "_blk"])
-    out_cols = [(F.col(f"_cs_{n}") + F.coalesce(F.sum(f"_v_{n}").over(upto), F.lit(0))).alias(n) for n in sums]
-    out_cols += [F.coalesce(F.last(f"_v_{n}", ignorenulls=True).over(upto), F.col(f"_cl_{n}")).alias(n)
-                 for n in lasts]
+    joined = local.join(carries, [*keys, "_blk"])
+    out_cols = [(F.col(f"_cs_{n}") + F.coalesce(F.col(f"_ls_{n}"), F.lit(0))).alias(n) for n in sums]
+    out_cols += [F.coalesce(F.col(f"_ll_{n}"), F.col(f"_cl_{n}")).alias(n) for n in lasts]
     kept = [c for c in base.columns if c not in step]
     return joined.select(*kept, *out_cols)

@@ -112,8 +112,7 @@ class League:
 
     @cached_property
     def lengths(self) -> DataFrame:
-        return ledger.game_lengths(self.accepted, self.table("turn_marks"), self.table("damage"),
-                                   self.table("life_overrides"))
+        return ledger.game_lengths(self.table("turn_marks"), self.table("damage"), self.table("life_overrides"))
 
     @cached_property
     def life(self) -> DataFrame:

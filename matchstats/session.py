@@ -21,6 +21,10 @@ _LOCAL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # Small local data: keep shuffle outputs split into enough tasks to use every core
+    # instead of letting adaptive execution merge them into one or two.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
 }
 
 
