@@ -197,3 +197,23 @@ def top_damage_dealers(cells: DataFrame, min_share: float = 0.01) -> DataFrame:
             .withColumn("share", F.col("rows") / F.col("_n"))
             .where(F.col("share") >= F.lit(min_share))
             .select("source", "rows", "share"))
+
+
+def turn_log(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame,
+             marks: DataFrame) -> DataFrame:
+    """The turn log of every game in ``seats`` (which carry game ids): round, active player
+    and the life line after each turn 1..M.
+
+    A turn without its own mark still counts every earlier press and keeps the last
+    earlier tick, so one blocked prefix scan over the game's full turn grid gives both.
+    """
+    life = life_totals(seats, lengths, taken, overrides)
+    grid = (lengths.join(seats.select("game_key").distinct(), "game_key")
+            .select("game_key", F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq"))
+            .join(marks, ["game_key", "turn_seq"], "left")
+            .join(first_seats(seats), "game_key"))
+    scanned = prefix_scan(grid, ["game_key"], "turn_seq", sums={"_d": "round_delta"}, lasts={"_t": "selected_player"})
+    ids = seats.select("game_key", "game_id").distinct()
+    return (scanned.join(turn_summaries(life, seats), ["game_key", "turn_seq"]).join(ids, "game_key")
+            .select("game_id", "game_key", "turn_seq", (F.lit(1) + F.col("_d")).cast("int").alias("round"),
+                    F.coalesce("_t", "_first").alias("player_turn"), F.col("summary").alias("turn_events")))

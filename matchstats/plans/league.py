@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.operators import ledger, placements, pods, results, rosters, standings
-from matchstats.operators.scans import prefix_scan
 from matchstats.sources.tables import read_input
 
 
@@ -134,23 +133,6 @@ class League:
     def aligned(self) -> DataFrame:
         return placements.align_placements(self.legacy)
 
-    @cached_property
-    def turn_grid(self) -> DataFrame:
-        """Every turn 1..M of every accepted game with turn data."""
-        return self.lengths.select("game_key", F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq"))
-
     def turn_log(self) -> DataFrame:
-        """Round, active player and life line for every turn of every accepted game.
-
-        Turns without their own mark still count every earlier press and keep the last
-        earlier tick, so one scan over the game's full turn grid gives both values.
-        """
-        grid = (self.turn_grid.join(self.marks, ["game_key", "turn_seq"], "left")
-                .join(ledger.first_seats(self.accepted), "game_key"))
-        scanned = prefix_scan(grid, ["game_key"], "turn_seq", sums={"_d": "round_delta"},
-                              lasts={"_t": "selected_player"})
-        summaries = ledger.turn_summaries(self.life, self.accepted)
-        ids = self.game_ids.select("game_key", "game_id")
-        return (scanned.join(summaries, ["game_key", "turn_seq"]).join(ids, "game_key")
-                .select("game_id", "game_key", "turn_seq", (F.lit(1) + F.col("_d")).cast("int").alias("round"),
-                        F.coalesce("_t", "_first").alias("player_turn"), F.col("summary").alias("turn_events")))
+        """Round, active player and life line for every turn of every accepted game."""
+        return ledger.turn_log(self.seats, self.lengths, self.taken, self.overrides, self.marks)

@@ -41,3 +41,23 @@ def current_game_id(spark: SparkSession, root: str) -> DataFrame:
 def name_variants(spark: SparkSession, root: str) -> DataFrame:
     """How many raw spellings were typed for each normalized player name."""
     return ops.name_variants(League(spark, root).table("rosters"))
+
+
+def export_rosters(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Export accepted seats as CSV text with a header, then read the files back.
+
+    Writes into ``folder`` (a new folder under the shared scratch area by default).
+    """
+    from matchstats.session import fresh_folder
+    from matchstats.sources.roster_files import export_seats, read_exported_seats
+
+    out = folder or fresh_folder(spark, "roster-export")
+    export_seats(League(spark, root).accepted, out)
+    return read_exported_seats(spark, out)
+
+
+def read_rosters(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of a folder of per-game roster text files (see ``read_roster_files`` for rejects)."""
+    from matchstats.sources.roster_files import read_roster_files
+
+    return read_roster_files(spark, folder).rows
