@@ -35,6 +35,10 @@ class TableStore:
     def _version_dir(self, table: str, version: int) -> str:
         return f"{self._table_dir(table)}/v={version:012d}"
 
+    def version_path(self, table: str, version: int) -> str:
+        """Folder of one committed version (for reading a table's history)."""
+        return self._version_dir(table, version)
+
     def versions(self, table: str) -> list[int]:
         """Committed versions of ``table``, oldest first."""
         fs, path, jvm = _fs(self.spark, self._table_dir(table))

@@ -14,9 +14,11 @@ Two patterns:
   to the touched buckets, and the result equals the batch job whatever the arrival
   order, lateness or repetition of rows.
 
-Output snapshots are versioned by batch id, so a micro-batch retried after a failure
-rewrites the same version; the stream checkpoint makes a restart continue with the
-next unread files.
+Every output write is a new snapshot version whose content depends only on the logged
+history, so a micro-batch retried after a failure writes the same rows again; the
+stream checkpoint makes a restart continue with the next unread files. The rosters,
+read as a static table by the turn and result streams, are snapshotted at each start,
+and games whose seats changed since the last start are rebuilt from the log first.
 """
 
 from __future__ import annotations
@@ -87,28 +89,40 @@ def _replace_games(stored: DataFrame, fresh: DataFrame, games: DataFrame) -> Dat
 
 def _keyed_rebuild(spark: SparkSession, root: str, sources: list[str], work: str,
                    rebuild: Callable[[dict[str, DataFrame], DataFrame, int], dict[str, DataFrame]],
-                   outputs: dict[str, T.StructType], files_per_batch: int | None) -> TableStore:
+                   outputs: dict[str, T.StructType], files_per_batch: int | None,
+                   changed_games: DataFrame | None = None) -> TableStore:
+    """Run a per-game rebuild stream to the end of the available input.
+
+    ``changed_games``: games to rebuild from the logged history before streaming, used
+    when a table the job reads as static input (the rosters) changed since the last run.
+    """
     store = TableStore(spark, f"{work}/tables")
     for table, schema in outputs.items():
         store.create(table, schema)
     log = RawLog(spark, f"{work}/raw")
+
+    def apply(games: DataFrame, upto: int) -> None:
+        games = games.persist()
+        buckets = [r[0] for r in games.select(_bucket().alias("b")).distinct().collect()]
+        history = {name: log.history(name, games, buckets, upto) for name in sources}
+        fresh = rebuild(history, games, upto)
+        for table, rows in fresh.items():
+            previous = store.read(table, outputs[table])
+            store.write(table, _replace_games(previous, rows, games), store.next_version(table))
+        games.unpersist()
+
+    if changed_games is not None:
+        apply(changed_games, 1 << 62)
     streams = {name: read_stream(spark, root, name, files_per_batch) for name in sources}
-    merged = tagged_union(streams)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         for name in sources:
             log.append(name, batch.where(F.col("_source") == name).select(*INPUTS[name].fieldNames()), batch_id)
-        games = batch.select("game_key").distinct()
-        buckets = [r[0] for r in games.select(_bucket().alias("b")).distinct().collect()]
-        history = {name: log.history(name, games, buckets, batch_id) for name in sources}
-        fresh = rebuild(history, games, batch_id)
-        for table, rows in fresh.items():
-            previous = store.read(table, outputs[table])
-            store.write(table, _replace_games(previous, rows, games), batch_id + 1)
+        apply(batch.select("game_key").distinct(), batch_id)
         batch.unpersist()
 
-    run_to_end(merged, handle, f"{work}/checkpoint")
+    run_to_end(tagged_union(streams), handle, f"{work}/checkpoint")
     return store
 
 
@@ -143,25 +157,23 @@ def _standings_stream(spark: SparkSession, root: str, work: str, files_per_batch
 
     Counts move by deltas: the rebuilt seats of the touched games count +1, the seats
     those games had before count -1, so a re-upload or an exact repeat changes nothing
-    and a corrected deck moves its game. After each batch the whole count table is also
-    appended to ``snapshots`` under the batch id.
+    and a corrected deck moves its game. The count table is written as version
+    ``batch id + 1``; a retried batch finds its version committed and does not apply
+    its delta twice, and the versions form the series of snapshots.
     """
     store = TableStore(spark, f"{work}/tables")
     store.create("counts", COUNTS)
-    store.create("snapshots", SNAPSHOTS)
 
     def rebuild(history, games, batch_id):
         done = rosters.ingest(history["rosters"])
-        previous = store.read("accepted", ACCEPTED).join(games, "game_key", "left_semi")
-        delta = (_counts(done.accepted)
-                 .unionByName(_counts(previous).withColumn("games", -F.col("games"))))
-        counts = (store.read("counts", COUNTS).unionByName(delta)
-                  .groupBy("kind", "name", "owner").agg(F.sum("games").cast("bigint").alias("games"))
-                  .where(F.col("games") != 0))
-        counts = store.write("counts", counts, batch_id + 1)
-        series = store.read("snapshots", SNAPSHOTS).where(F.col("batch_id") != batch_id)
-        store.write("snapshots", series.unionByName(counts.select(F.lit(batch_id).cast("bigint").alias("batch_id"),
-                                                                  *COUNTS.fieldNames())), batch_id + 1)
+        if not store.exists("counts", batch_id + 1):
+            previous = store.read("accepted", ACCEPTED).join(games, "game_key", "left_semi")
+            delta = (_counts(done.accepted)
+                     .unionByName(_counts(previous).withColumn("games", -F.col("games"))))
+            counts = (store.read("counts", COUNTS).unionByName(delta)
+                      .groupBy("kind", "name", "owner").agg(F.sum("games").cast("bigint").alias("games"))
+                      .where(F.col("games") != 0))
+            store.write("counts", counts, batch_id + 1)
         return {"accepted": done.accepted, "rejects": done.rejects}
 
     return _keyed_rebuild(spark, root, ["rosters"], work, rebuild,
@@ -179,16 +191,33 @@ def standings_snapshots(spark: SparkSession, root: str, work: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """The count table as it stood after each micro-batch: batch_id, kind, name, owner, games."""
     store = _standings_stream(spark, root, _work_folder(spark, work, "stream-snapshots"), files_per_batch)
-    return store.read("snapshots", SNAPSHOTS)
+    series = None
+    for version in store.versions("counts"):
+        if version == 0:
+            continue
+        snap = (spark.read.schema(COUNTS).parquet(store.version_path("counts", version))
+                .select(F.lit(version - 1).cast("bigint").alias("batch_id"), *COUNTS.fieldNames()))
+        series = snap if series is None else series.unionByName(snap)
+    return series if series is not None else spark.createDataFrame([], SNAPSHOTS)
+
 
+def _stored_seats(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataFrame | None]:
+    """Accepted seats with game ids, snapshotted at each start and read per batch.
 
-def _stored_seats(spark: SparkSession, root: str, work: str) -> DataFrame:
-    """Accepted seats with game ids, written once before a stream starts and read per batch."""
+    Returns the snapshot and the games whose seats or ids differ from the previous
+    start's snapshot (None on the first start), which must be rebuilt from history.
+    """
     league = League(spark, root)
     store = TableStore(spark, f"{work}/static")
-    if not store.exists("seats"):
-        store.write("seats", league.seats.select(*schemas.SEATS.fieldNames()), 0)
-    return store.read("seats", schemas.SEATS)
+    fresh = league.seats.select(*schemas.SEATS.fieldNames())
+    changed = None
+    if store.exists("seats"):
+        old = store.read("seats", schemas.SEATS)
+        current = store.write("seats", fresh, store.next_version("seats"))
+        changed = old.exceptAll(current).unionByName(current.exceptAll(old)).select("game_key").distinct()
+    else:
+        store.write("seats", fresh, 0)
+    return store.read("seats", schemas.SEATS), changed
 
 
 def _ledger_inputs(history: dict[str, DataFrame]):
@@ -202,7 +231,7 @@ def stream_life_totals(spark: SparkSession, root: str, work: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Life totals of every seat and turn, rebuilt per touched game as turn data streams in."""
     work = _work_folder(spark, work, "stream-life")
-    seats = _stored_seats(spark, root, work)
+    seats, changed = _stored_seats(spark, root, work)
 
     def rebuild(history, games, batch_id):
         lengths, taken, overrides, _ = _ledger_inputs(history)
@@ -210,7 +239,7 @@ def stream_life_totals(spark: SparkSession, root: str, work: str | None = None,
         return {"life": ledger.life_totals(ours, lengths, taken, overrides)}
 
     store = _keyed_rebuild(spark, root, ["damage", "turn_marks", "life_overrides"], work, rebuild,
-                           {"life": LIFE}, files_per_batch)
+                           {"life": LIFE}, files_per_batch, changed)
     return store.read("life", LIFE)
 
 
@@ -218,7 +247,7 @@ def stream_turn_log(spark: SparkSession, root: str, work: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
     """The turn log, rebuilt per touched game as damage, marks and typed life stream in."""
     work = _work_folder(spark, work, "stream-turn-log")
-    seats = _stored_seats(spark, root, work)
+    seats, changed = _stored_seats(spark, root, work)
 
     def rebuild(history, games, batch_id):
         lengths, taken, overrides, marks = _ledger_inputs(history)
@@ -226,7 +255,7 @@ def stream_turn_log(spark: SparkSession, root: str, work: str | None = None,
         return {"turns": ledger.turn_log(ours, lengths, taken, overrides, marks)}
 
     store = _keyed_rebuild(spark, root, ["damage", "turn_marks", "life_overrides"], work, rebuild,
-                           {"turns": schemas.TURNS}, files_per_batch)
+                           {"turns": schemas.TURNS}, files_per_batch, changed)
     return store.read("turns", schemas.TURNS)
 
 
@@ -235,7 +264,7 @@ def stream_results(spark: SparkSession, root: str, work: str | None = None,
     """Results kept current as finish places and end-of-game forms stream in; a later save
     or correction replaces the game's result."""
     work = _work_folder(spark, work, "stream-results")
-    seats = _stored_seats(spark, root, work)
+    seats, changed = _stored_seats(spark, root, work)
 
     def rebuild(history, games, batch_id):
         ours = seats.join(games, "game_key", "left_semi")
@@ -243,7 +272,7 @@ def stream_results(spark: SparkSession, root: str, work: str | None = None,
         return {"winners": results.record_results(winners, history["game_ends"])}
 
     store = _keyed_rebuild(spark, root, ["finishes", "game_ends"], work, rebuild,
-                           {"winners": schemas.WINNERS}, files_per_batch)
+                           {"winners": schemas.WINNERS}, files_per_batch, changed)
     return store.read("winners", schemas.WINNERS)
 
 
@@ -259,9 +288,11 @@ def stream_damage_taken(spark: SparkSession, root: str, work: str | None = None,
     keys = ["game_key", "turn_seq", "target"]
 
     def handle(changed: DataFrame, batch_id: int) -> None:
+        # Update mode hands over the current sums of the keys this batch changed, so
+        # replacing those keys is the same whether or not the batch is a retry.
         previous = store.read("taken", TAKEN)
         merged = previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*TAKEN.fieldNames()))
-        store.write("taken", merged, batch_id + 1)
+        store.write("taken", merged, store.next_version("taken"))
 
     run_to_end(sums, handle, f"{work}/checkpoint", output_mode="update")
     return store.read("taken", TAKEN)
