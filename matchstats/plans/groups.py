@@ -68,3 +68,11 @@ def favorite_pods(spark: SparkSession, root: str) -> DataFrame:
     return (rates.groupBy("player_name").agg(pick.alias("p"))
             .select("player_name", F.col("p.pod").alias("pod"), (-F.col("p.k")).alias("games"),
                     F.col("p.wins").alias("wins")))
+
+
+def win_probability(spark: SparkSession, root: str) -> DataFrame:
+    """Each seat's chance of winning games played from 2026 on, learned from earlier results."""
+    from matchstats.operators.prediction import win_probability as predict
+
+    league = League(spark, root)
+    return predict(league.outcomes, league.pods)
