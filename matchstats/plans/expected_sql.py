@@ -439,21 +439,96 @@ from cells c join accepted s on s.game_key = c.game_key and s.player_name = c.so
              join accepted t on t.game_key = c.game_key and t.player_name = c.target
 where c.source <> c.target group by c.source, c.target"""
 
-_TOKEN_CTES = f"""
-tok as (
+def _tokens(column: str, name: str) -> str:
+    """CTE ``name``: game_key, ordinal, lft, rgt for the tokens of a packed map column."""
+    pieces = f"str_split(regexp_replace({column}, '[{{}}]', '', 'g'), ',')"
+    colon = "strpos(piece, ':')"
+    return f"""
+{name} as (
   select game_key, ordinal, piece,
-         case when strpos(piece, ':') > 0 then {_strip("substr(piece, 1, strpos(piece, ':') - 1)")} else piece end as lft,
-         case when strpos(piece, ':') > 0 then {_strip("substr(piece, strpos(piece, ':') + 1)")} end as rgt
+         case when {colon} > 0 then {_strip(f"substr(piece, 1, {colon} - 1)")} else piece end as lft,
+         case when {colon} > 0 then {_strip(f"substr(piece, {colon} + 1)")} end as rgt
   from (select game_key, row_number() over (partition by game_key order by i) as ordinal, piece from (
           select game_key, i, {_strip('p')} as piece
-          from (select game_key, unnest(str_split(regexp_replace(finish_map, '[{{}}]', '', 'g'), ',')) as p,
-                       generate_subscripts(str_split(regexp_replace(finish_map, '[{{}}]', '', 'g'), ','), 1) as i
-                from legacy_results))
+          from (select game_key, unnest({pieces}) as p, generate_subscripts({pieces}, 1) as i
+                from legacy_results where {column} is not null))
         where piece <> ''))"""
 
+
+_TOKEN_CTES = _tokens("finish_map", "tok")
+
+_ORDER_CTES = _tokens("order_map", "otok") + f""",
+onames as (
+  select game_key, ordinal,
+         case when {_int('lft')} is not null and {_int('rgt')} is null then rgt else lft end as name,
+         case when {_int('lft')} is not null and {_int('rgt')} is null then {_int('lft')} else {_int('rgt')} end as position
+  from otok)"""
+
 PLAYER_BY_PLACE = "with " + _TOKEN_CTES + f""",
 n as (select game_key, count(*) as n from tok group by 1),
 places as (select game_key, p.place from n, range(1, n.n + 1) p(place))
 select pl.game_key, cast(pl.place as integer) as place,
        (select arg_min(lft, ordinal) from tok t where t.game_key = pl.game_key and {_int('t.rgt')} = pl.place) as player_name
 from places pl"""
+
+PLACEMENT_TOKENS = "with " + _TOKEN_CTES + "," + _ORDER_CTES + """,
+lookups as (select distinct game_key, name as lookup from onames)
+select l.game_key, l.lookup,
+       (select arg_min(t.lft || ':' || t.rgt, t.ordinal) from tok t
+        where t.game_key = l.game_key and t.lft = l.lookup) as token
+from lookups l"""
+
+ALIGNED_SEATS = "with " + _TOKEN_CTES + "," + _ORDER_CTES + "," + _tokens("deck_map", "dtok") + f""",
+repeated as (select game_key from tok group by game_key, lft having count(*) > 1),
+opos as (select game_key, name, arg_min(position, ordinal) as position from onames group by all)
+select t.game_key, cast(t.ordinal as integer) as ordinal, t.lft as player_name,
+       {_int('t.rgt')} as finish_place, d.lft as deck_name, o.position
+from tok t left join dtok d on d.game_key = t.game_key and d.ordinal = t.ordinal
+           left join opos o on o.game_key = t.game_key and o.name = t.lft
+where t.game_key not in (select game_key from repeated)"""
+
+LEGACY_WINNERS = "with aligned as (" + ALIGNED_SEATS + """)
+select a.game_key, l.played_on, arg_max(a.player_name, a.ordinal) as winner,
+       arg_max(a.deck_name, a.ordinal) as deck_name, arg_max(a.position, a.ordinal) as position
+from aligned a join legacy_results l using (game_key) where a.finish_place = 1
+group by a.game_key, l.played_on"""
+
+PACKED_PLACEMENTS = "with " + _RESULT_CTES + """
+select game_key, string_agg(player_name || ':' || finish_place || ',', '' order by entry_idx) as packed
+from placed group by game_key having count(finish_place) = count(*)"""
+
+REPORT_LINES = "with " + _POD_CTES + """,
+shared as (
+  select a.player_name, b.player_name as opponent, a.won, p.pod
+  from outcomes a join outcomes b on a.game_key = b.game_key and a.player_name <> b.player_name
+  join pods p on p.game_key = a.game_key),
+h2h as (select player_name, opponent, count(distinct pod) filter (where won) as pods_won,
+               count(distinct pod) as shared_pods from shared group by all),
+pod_lines as (
+  select player_name, 'pod' as kind,
+         player_name || ' won ' || wins || '/' || games || ' - ' || (h // 100) || '.' || lpad((h % 100)::varchar, 2, '0')
+           || '% pod:' || array_to_string(pod, ' ') as line
+  from (select *, floor((wins * 20000 + games) / (2 * games))::bigint as h from pod_rates) where wins > 0),
+matchup_lines as (
+  select p.player_name, 'matchup' as kind,
+         p.player_name || ' {' || coalesce(string_agg(
+             chr(39) || h.opponent || chr(39) || ': ' || chr(39) || h.pods_won || '/' || h.shared_pods || chr(39),
+             ', ' order by h.shared_pods desc, h.opponent), '') || '}' as line
+  from (select distinct player_name from accepted) p left join h2h h using (player_name) group by p.player_name)
+select * from pod_lines union all select * from matchup_lines"""
+
+DECKS_OF_BUSIEST_OWNER = "with " + _ROSTER_CTES + """,
+decks as (select name, owner from deck_book union select deck_name, player_name from accepted where deck_name is not null),
+busiest as (select owner from decks group by owner order by count(*) desc, owner limit 1)
+select distinct name from decks where owner = (select owner from busiest)"""
+
+GAMES_OF_TYPED_NAMES = "with " + MERGED_PLAYERS.removeprefix("with ").replace(
+    "\nselect name,", "\n, merged as (select name,", 1) + """)
+select name, games from merged where name in (select player from rosters)"""
+
+EXPORTED_SEATS = "with " + _ROSTER_CTES + """
+select game_key, entry_idx, player_name as player, deck_name as deck, cast(order_position as varchar) as pos
+from accepted"""
+
+REGISTERED_SEATS = "with " + _ROSTER_CTES + """
+select game_id, game_key, entry_idx, player_name, deck_name, order_position from seats"""

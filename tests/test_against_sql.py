@@ -68,6 +68,13 @@ CASES = {
     "game_damage_totals": (turns.game_damage_totals, X.DAMAGE_PER_SEAT),
     "damage_between_players": (turns.damage_between_players, X.DAMAGE_BETWEEN_PLAYERS),
     "player_by_placement": (legacy.player_by_placement, X.PLAYER_BY_PLACE),
+    "placement_by_player": (legacy.placement_by_player, X.PLACEMENT_TOKENS),
+    "align_placements": (legacy.align_placements, X.ALIGNED_SEATS),
+    "load_legacy_results": (legacy.load_legacy_results, X.LEGACY_WINNERS),
+    "pack_placements": (legacy.pack_placements, X.PACKED_PLACEMENTS),
+    "player_report": (groups.player_report, X.REPORT_LINES),
+    "decks_by_owner": (standings.decks_by_owner, X.DECKS_OF_BUSIEST_OWNER),
+    "games_by_player": (standings.games_by_player, X.GAMES_OF_TYPED_NAMES),
 }
 
 
