@@ -41,7 +41,8 @@ def open_store(spark: SparkSession, store_root: str | None) -> TableStore:
 
 def _replace_keys(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
     """Stored rows whose keys the fresh rows do not carry, plus the fresh rows."""
-    return stored.join(fresh.select(*keys).distinct(), keys, "left_anti").unionByName(fresh.select(*stored.columns))
+    kept = stored.join(fresh.select(*keys).distinct(), keys, "left_anti").select(*stored.columns)
+    return kept.unionByName(fresh.select(*stored.columns))
 
 
 def number_new_games(stored_seats: DataFrame, accepted: DataFrame) -> DataFrame:

@@ -84,7 +84,8 @@ class RawLog:
 
 
 def _replace_games(stored: DataFrame, fresh: DataFrame, games: DataFrame) -> DataFrame:
-    return stored.join(games, "game_key", "left_anti").unionByName(fresh.select(*stored.columns))
+    kept = stored.join(games, "game_key", "left_anti").select(*stored.columns)
+    return kept.unionByName(fresh.select(*stored.columns))
 
 
 def _keyed_rebuild(spark: SparkSession, root: str, sources: list[str], work: str,
@@ -291,7 +292,8 @@ def stream_damage_taken(spark: SparkSession, root: str, work: str | None = None,
         # Update mode hands over the current sums of the keys this batch changed, so
         # replacing those keys is the same whether or not the batch is a retry.
         previous = store.read("taken", TAKEN)
-        merged = previous.join(changed.select(*keys), keys, "left_anti").unionByName(changed.select(*TAKEN.fieldNames()))
+        kept = previous.join(changed.select(*keys), keys, "left_anti").select(*TAKEN.fieldNames())
+        merged = kept.unionByName(changed.select(*TAKEN.fieldNames()))
         store.write("taken", merged, store.next_version("taken"))
 
     run_to_end(sums, handle, f"{work}/checkpoint", output_mode="update")
