@@ -67,8 +67,10 @@ class RawLog:
         return f"{self.root}/{name}"
 
     def append(self, name: str, rows: DataFrame, batch_id: int) -> None:
-        (rows.withColumn("_bucket", _bucket()).write.mode("overwrite").partitionBy("_bucket")
-         .parquet(f"{self._dir(name)}/_batch={batch_id}"))
+        # Clustering by bucket first gives one file per bucket and batch, not one per
+        # bucket and task.
+        (rows.withColumn("_bucket", _bucket()).repartition("_bucket").write.mode("overwrite")
+         .partitionBy("_bucket").parquet(f"{self._dir(name)}/_batch={batch_id}"))
 
     def history(self, name: str, games: DataFrame, buckets: list[int], upto: int) -> DataFrame:
         """All logged rows of ``name`` for the given games, from batches up to ``upto``."""
