@@ -101,8 +101,10 @@ def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, override
               .withColumn("_hit", F.coalesce("damage_taken", F.lit(0)).cast("bigint"))
               .drop("damage_taken"))
     anchor = F.when(F.col("override").isNotNull(), F.col("override") + F.col("_lost") - F.col("_hit"))
+    # Two scan steps read the grid four times; checkpointing it once keeps the joins
+    # and the roster ingest above it from running four times.
     scanned = prefix_scan(filled, ["game_key", "player_name"], "turn_seq",
-                          sums={"_lost": "_hit"}, steps=[{"_anchor": ("last", anchor)}])
+                          sums={"_lost": "_hit"}, steps=[{"_anchor": ("last", anchor)}], materialize=True)
     life = F.coalesce("_anchor", F.lit(STARTING_LIFE)) - F.col("_lost")
     return scanned.select("game_key", "turn_seq", "player_name", life.cast("bigint").alias("life"))
 
