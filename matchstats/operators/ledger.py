@@ -190,13 +190,12 @@ def top_damage_dealers(cells: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Sources with at least ``min_share`` of all damage cells, with exact counts.
 
     Counting per source is an aggregate with map-side combining, so a source holding a
-    large share of all cells costs no more than any other; the total is a one-row
-    aggregate, broadcast as such.
+    large share of all cells costs no more than any other; the total is a scalar
+    subquery evaluated once.
     """
     per = cells.groupBy("source").agg(F.count(F.lit(1)).alias("rows"))
-    total = cells.agg(F.count(F.lit(1)).alias("_n"))
-    return (per.crossJoin(F.broadcast(total))
-            .withColumn("share", F.col("rows") / F.col("_n"))
+    total = cells.agg(F.count(F.lit(1))).scalar()
+    return (per.withColumn("share", F.col("rows") / total)
             .where(F.col("share") >= F.lit(min_share))
             .select("source", "rows", "share"))
 

@@ -44,8 +44,8 @@ def placement_by_player(legacy: DataFrame, extra: list[str] | None = None) -> Da
     """For each (game, looked-up name): the whole first finish token whose left side matches."""
     lookups = order_names(legacy).select("game_key", F.col("name").alias("lookup"))
     if extra:
-        names = legacy.sparkSession.createDataFrame([(n,) for n in dict.fromkeys(extra)], "lookup string")
-        lookups = lookups.unionByName(legacy.select("game_key").crossJoin(F.broadcast(names)))
+        names = F.array(*[F.lit(n) for n in dict.fromkeys(extra)])
+        lookups = lookups.unionByName(legacy.select("game_key", F.explode(names).alias("lookup")))
     lookups = lookups.distinct()
     finish = tokens(legacy, "finish_map", ["game_key"])
     first = (finish.groupBy("game_key", F.col("left").alias("lookup"))

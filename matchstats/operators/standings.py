@@ -1,12 +1,12 @@
 """Player and deck standings: true win rates, the legacy attendance figure and upserts.
 
-The number of results R is a one-row aggregate; it is joined to per-key counts as a
-broadcast of exactly one row, so no side of those joins grows with the data.
+The number of results R is a scalar subquery (a one-row aggregate evaluated once),
+so per-key counts are divided by it without any join.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchstats.functions.names import month_start, percent
@@ -22,13 +22,14 @@ def seat_outcomes(seats: DataFrame, winners: DataFrame) -> DataFrame:
             .drop("_wi"))
 
 
-def result_count(winners: DataFrame) -> DataFrame:
-    """One row, one column ``_r``: the number of results."""
-    return winners.agg(F.count(F.lit(1)).alias("_r"))
+def result_count(winners: DataFrame) -> Column:
+    """The number of results, as a scalar subquery usable in any expression."""
+    return winners.agg(F.count(F.lit(1))).scalar()
 
 
-def _attendance(games_col: str) -> F.Column:
-    return F.coalesce(percent(games_col, "_r"), F.lit(0.0))
+def _attendance(games, results: Column) -> Column:
+    """100 * games / results, dividing first; 0.0 without results."""
+    return F.coalesce(percent(games, results), F.lit(0.0))
 
 
 def player_win_rate(outcomes: DataFrame) -> DataFrame:
@@ -57,21 +58,20 @@ def deck_turn_win_ave(outcomes: DataFrame, forms: DataFrame) -> DataFrame:
 
 def player_attendance(seats: DataFrame, winners: DataFrame) -> DataFrame:
     games = seats.groupBy("player_name").agg(F.count(F.lit(1)).alias("games"))
-    return (games.crossJoin(F.broadcast(result_count(winners)))
-            .select("player_name", "games", _attendance("games").alias("attendance_pct")))
+    return games.select("player_name", "games", _attendance("games", result_count(winners)).alias("attendance_pct"))
 
 
 def deck_attendance(seats: DataFrame, winners: DataFrame) -> DataFrame:
     games = (seats.where(F.col("deck_name").isNotNull())
              .groupBy("deck_name", F.col("player_name").alias("owner")).agg(F.count(F.lit(1)).alias("games")))
-    return (games.crossJoin(F.broadcast(result_count(winners)))
-            .select("deck_name", "owner", "games", _attendance("games").alias("attendance_pct")))
+    return games.select("deck_name", "owner", "games",
+                        _attendance("games", result_count(winners)).alias("attendance_pct"))
 
 
 def refresh_standings(outcomes: DataFrame, winners: DataFrame) -> DataFrame:
     rates = player_win_rate(outcomes)
-    return (rates.crossJoin(F.broadcast(result_count(winners)))
-            .select("player_name", "games", "wins", "win_rate", _attendance("games").alias("attendance_pct")))
+    return rates.select("player_name", "games", "wins", "win_rate",
+                        _attendance("games", result_count(winners)).alias("attendance_pct"))
 
 
 def _book_best(book: DataFrame, keys: list[str], carry: list[str]) -> DataFrame:
@@ -90,9 +90,9 @@ def merge_players(player_book: DataFrame, seats: DataFrame, winners: DataFrame)
     """
     k = seats.groupBy(F.col("player_name").alias("name")).agg(F.count(F.lit(1)).alias("_k"))
     book = _book_best(player_book, ["name"], ["win_rate"])
-    merged = book.join(k, "name", "full").crossJoin(F.broadcast(result_count(winners)))
+    merged = book.join(k, "name", "full")
     games = F.coalesce("_book_games", F.lit(0)) + F.coalesce("_k", F.lit(0))
-    fresh = F.coalesce(percent(games - 1, "_r"), F.lit(0.0))
+    fresh = _attendance(games - 1, result_count(winners))
     return merged.select("name", F.when(F.col("_k") > 0, fresh).otherwise(F.col("_book_win_rate")).alias("win_rate"),
                          games.cast("bigint").alias("games"))
 
@@ -104,10 +104,9 @@ def merge_decks(deck_book: DataFrame, seats: DataFrame, winners: DataFrame, turn
          .agg(F.count(F.lit(1)).alias("_k")))
     book = _book_best(deck_book, ["name", "owner"], ["win_rate", "turn_win_ave"])
     ave = turn_ave.select(F.col("deck_name").alias("name"), "owner", F.col("turn_win_ave").alias("_ave"))
-    merged = (book.join(k, ["name", "owner"], "full").join(ave, ["name", "owner"], "left")
-              .crossJoin(F.broadcast(result_count(winners))))
+    merged = book.join(k, ["name", "owner"], "full").join(ave, ["name", "owner"], "left")
     games = F.coalesce("_book_games", F.lit(0)) + F.coalesce("_k", F.lit(0))
-    fresh = F.coalesce(percent(games - 1, "_r"), F.lit(0.0))
+    fresh = _attendance(games - 1, result_count(winners))
     touched = F.col("_k") > 0
     return merged.select(
         "name", "owner",

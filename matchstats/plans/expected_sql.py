@@ -474,7 +474,7 @@ from places pl"""
 PLACEMENT_TOKENS = "with " + _TOKEN_CTES + "," + _ORDER_CTES + """,
 lookups as (select distinct game_key, name as lookup from onames)
 select l.game_key, l.lookup,
-       (select arg_min(t.lft || ':' || t.rgt, t.ordinal) from tok t
+       (select arg_min(concat_ws(':', t.lft, t.rgt), t.ordinal) from tok t
         where t.game_key = l.game_key and t.lft = l.lookup) as token
 from lookups l"""
 

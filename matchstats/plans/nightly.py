@@ -51,9 +51,9 @@ def number_new_games(stored_seats: DataFrame, accepted: DataFrame) -> DataFrame:
     known = stored_seats.select("game_key", "game_id").distinct()
     fresh = (accepted.groupBy("game_key").agg(F.max("game_date").alias("game_date"))
              .join(known, "game_key", "left_anti"))
-    start = stored_seats.agg((F.coalesce(F.max("game_id"), F.lit(-1)) + 1).alias("_start"))
-    numbered = (dense_order_ids(fresh, ["game_date", "game_key"], "_n").crossJoin(F.broadcast(start))
-                .select("game_key", (F.col("_start") + F.col("_n")).alias("game_id")))
+    start = stored_seats.agg(F.coalesce(F.max("game_id"), F.lit(-1)) + 1).scalar()
+    numbered = (dense_order_ids(fresh, ["game_date", "game_key"], "_n")
+                .select("game_key", (start + F.col("_n")).alias("game_id")))
     return known.unionByName(numbered)
 
 
