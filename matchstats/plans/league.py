@@ -11,7 +11,6 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from matchstats.operators import ledger, placements, pods, results, rosters, standings
 from matchstats.sources.tables import read_input
