@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from matchstats.functions.names import month_start, percent
 from matchstats.operators.scans import prefix_scan
 
+# Game ids per block when a running count spans the whole league.
+LEAGUE_BLOCK = 1 << 20
+
 
 def seat_outcomes(seats: DataFrame, winners: DataFrame) -> DataFrame:
     """Accepted seats with ``won`` (the seat is its game's winner) and ``finished`` flags."""
@@ -160,7 +163,10 @@ def attendance_history(seats: DataFrame, winners: DataFrame) -> DataFrame:
     games = seats.select("game_id").distinct()
     finished = winners.select("game_id", F.lit(1).alias("_won"))
     per_game = games.join(finished, "game_id", "left").withColumn("_all", F.lit(0))
-    counted = prefix_scan(per_game, ["_all"], "game_id", sums={"_upto": F.coalesce("_won", F.lit(0))})
+    # One key spans the whole league, so its blocks are large: 2^20 game ids per task,
+    # and the table of block totals stays small however many games there are.
+    counted = prefix_scan(per_game, ["_all"], "game_id", sums={"_upto": F.coalesce("_won", F.lit(0))},
+                          block=LEAGUE_BLOCK)
     earlier_results = counted.select("game_id", (F.col("_upto") - F.coalesce("_won", F.lit(0))).alias("_prior"))
     one = F.lit(1)
     by_player = prefix_scan(seats.select("game_id", "player_name", "deck_name"), ["player_name"], "game_id",
