@@ -105,6 +105,32 @@ def deck_matchups(outcomes: DataFrame) -> DataFrame:
     return agg.withColumn("win_rate", percent("wins", "meetings"))
 
 
+def deck_win_rate_by_position(outcomes: DataFrame, pods: DataFrame) -> DataFrame:
+    """Win rate of each deck name by turn position and table size, over finished games."""
+    fin = (outcomes.where(F.col("finished") & F.col("deck_name").isNotNull())
+           .join(pods.select("game_key", "pod_size"), "game_key"))
+    agg = fin.groupBy("deck_name", "pod_size", "order_position").agg(
+        F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
+    return agg.withColumn("win_rate", percent("wins", "games"))
+
+
+def rivalries(head_to_head: DataFrame, min_games: int = 5) -> DataFrame:
+    """Pairs of players with at least ``min_games`` shared games and both sides' wins.
+
+    One row per unordered pair (player_a < player_b by code point), built from the
+    head-to-head rows of both directions with one aggregation, no self-join.
+    """
+    pair_a = F.least("player_name", "opponent")
+    pair_b = F.greatest("player_name", "opponent")
+    first = F.col("player_name") == pair_a
+    agg = (head_to_head.groupBy(pair_a.alias("player_a"), pair_b.alias("player_b"))
+           .agg(F.max("shared_games").alias("shared_games"),
+                F.sum(F.when(first, F.col("wins")).otherwise(0)).cast("bigint").alias("wins_a"),
+                F.sum(F.when(~first, F.col("wins")).otherwise(0)).cast("bigint").alias("wins_b")))
+    return (agg.where(F.col("shared_games") >= min_games)
+            .withColumn("others_won", F.col("shared_games") - F.col("wins_a") - F.col("wins_b")))
+
+
 def opponent_counts(pod_rates: DataFrame) -> DataFrame:
     """Distinct opponents per player, counted exactly in two aggregation stages."""
     pairs = (pod_rates.select("player_name", F.explode("pod").alias("opponent"))

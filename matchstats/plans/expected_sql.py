@@ -532,3 +532,15 @@ from accepted"""
 
 REGISTERED_SEATS = "with " + _ROSTER_CTES + """
 select game_id, game_key, entry_idx, player_name, deck_name, order_position from seats"""
+
+DECK_WIN_RATE_BY_POSITION = "with " + _POD_CTES + """
+select o.deck_name, p.pod_size::int as pod_size, o.order_position, count(*) as games,
+       count(*) filter (where o.won) as wins, 100.0 * count(*) filter (where o.won) / count(*) as win_rate
+from outcomes o join pods p using (game_key) where o.finished and o.deck_name is not null group by all"""
+
+RIVALRIES = "with " + _RESULT_CTES + """,
+pairs as (
+  select a.player_name as player_a, b.player_name as player_b, count(*) as shared_games,
+         count(*) filter (where a.won) as wins_a, count(*) filter (where b.won) as wins_b
+  from outcomes a join outcomes b on a.game_key = b.game_key and a.player_name < b.player_name group by all)
+select *, shared_games - wins_a - wins_b as others_won from pairs where shared_games >= 5"""

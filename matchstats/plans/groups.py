@@ -76,3 +76,14 @@ def win_probability(spark: SparkSession, root: str) -> DataFrame:
 
     league = League(spark, root)
     return predict(league.outcomes, league.pods)
+
+
+def deck_win_rate_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Does a deck win more from some seats: win rate by deck name, table size and position."""
+    league = League(spark, root)
+    return ops.deck_win_rate_by_position(league.outcomes, league.pods)
+
+
+def rivalries(spark: SparkSession, root: str, min_games: int = 5) -> DataFrame:
+    """Pairs of players with at least ``min_games`` shared games and both head-to-head records."""
+    return ops.rivalries(ops.matchups(League(spark, root).pod_rates), min_games)

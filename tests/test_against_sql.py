@@ -75,6 +75,8 @@ CASES = {
     "player_report": (groups.player_report, X.REPORT_LINES),
     "decks_by_owner": (standings.decks_by_owner, X.DECKS_OF_BUSIEST_OWNER),
     "games_by_player": (standings.games_by_player, X.GAMES_OF_TYPED_NAMES),
+    "deck_win_rate_by_position": (groups.deck_win_rate_by_position, X.DECK_WIN_RATE_BY_POSITION),
+    "rivalries": (groups.rivalries, X.RIVALRIES),
 }
 
 
