@@ -22,6 +22,7 @@ def game_pods(seats: DataFrame) -> DataFrame:
 
 
 def pod_win_rate(outcomes: DataFrame, pods: DataFrame) -> DataFrame:
+    """Games, wins and win rate of each player in each exact pod."""
     agg = (outcomes.select("game_key", "player_name", "won").join(pods.select("game_key", "pod"), "game_key")
            .groupBy("player_name", "pod").agg(F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins")))
     return agg.withColumn("win_rate", percent("wins", "games"))
@@ -72,6 +73,7 @@ def player_report(pod_rates: DataFrame, head_to_head: DataFrame, wanted: DataFra
 
 
 def win_rate_by_position(outcomes: DataFrame, pods: DataFrame) -> DataFrame:
+    """Seats of finished games counted by table size and turn position, with their wins."""
     fin = outcomes.where(F.col("finished")).join(pods.select("game_key", "pod_size"), "game_key")
     agg = fin.groupBy("pod_size", "order_position").agg(F.count(F.lit(1)).alias("games"),
                                                         F.count_if("won").alias("wins"))

@@ -68,12 +68,14 @@ def record_results(winners: DataFrame, game_ends: DataFrame) -> DataFrame:
 
 
 def classify_results(results: DataFrame) -> DataFrame:
+    """Each result with flags for a known win condition and a known win detail."""
     return results.select(
         "game_id", "win_con", in_vocabulary("win_con", WIN_CONDITIONS).alias("win_con_known"),
         "win_details", in_vocabulary("win_details", WIN_DETAILS).alias("win_details_known"))
 
 
 def win_conditions_by_player(results: DataFrame) -> DataFrame:
+    """Results per winner and win condition, unknown conditions grouped as 'OTHER'."""
     condition = F.when(in_vocabulary("win_con", WIN_CONDITIONS), F.upper("win_con")).otherwise(F.lit("OTHER"))
     return results.groupBy("winner", condition.alias("condition")).agg(F.count(F.lit(1)).alias("results"))
 
@@ -90,6 +92,7 @@ def name_lists(results: DataFrame) -> DataFrame:
 
 
 def unfinished_games(game_ids: DataFrame, placed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Accepted games without a result, with whether any place was typed."""
     games = placed.groupBy("game_key").agg(F.max(F.col("finish_place").isNotNull()).alias("has_places"))
     return (games.join(winners.select("game_key"), "game_key", "left_anti")
             .join(game_ids.select("game_key", "game_id"), "game_key")
@@ -97,12 +100,14 @@ def unfinished_games(game_ids: DataFrame, placed: DataFrame, winners: DataFrame)
 
 
 def tied_games(placed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Games whose result had two or more seats in first place."""
     ties = (placed.where(F.col("finish_place") == 1).groupBy("game_key")
             .agg(F.count(F.lit(1)).cast("int").alias("tied")).where(F.col("tied") >= 2))
     return ties.join(winners.select("game_key", F.col("player_name").alias("winner")), "game_key")
 
 
 def pod_sizes(seats: DataFrame, winners: DataFrame) -> DataFrame:
+    """Games and finished games per table size."""
     games = seats.groupBy("game_key").agg(F.count(F.lit(1)).cast("int").alias("pod_size"))
     flagged = games.join(winners.select("game_key", F.lit(1).alias("_won")), "game_key", "left")
     return flagged.groupBy("pod_size").agg(F.count(F.lit(1)).alias("games"),

@@ -82,6 +82,7 @@ class Ingested:
 
 
 def ingest(rosters: DataFrame) -> Ingested:
+    """Accepted seats and rejected games of raw roster rows."""
     judged = judge_games(latest_seats(rosters))
     accepted = (judged.where(F.col("reason").isNull())
                 .select("game_key", "game_date", "entry_idx", "player_name", "deck_name", "order_position"))

@@ -36,12 +36,14 @@ def _attendance(games, results: Column) -> Column:
 
 
 def player_win_rate(outcomes: DataFrame) -> DataFrame:
+    """Games, wins and win rate per player."""
     agg = outcomes.groupBy("player_name").agg(F.count(F.lit(1)).alias("games"),
                                               F.count_if("won").alias("wins"))
     return agg.withColumn("win_rate", percent("wins", "games"))
 
 
 def deck_win_rate(outcomes: DataFrame) -> DataFrame:
+    """Games, wins and win rate per (deck, owner)."""
     decks = outcomes.where(F.col("deck_name").isNotNull())
     agg = decks.groupBy("deck_name", F.col("player_name").alias("owner")).agg(
         F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
@@ -60,11 +62,13 @@ def deck_turn_win_ave(outcomes: DataFrame, forms: DataFrame) -> DataFrame:
 
 
 def player_attendance(seats: DataFrame, winners: DataFrame) -> DataFrame:
+    """Games per player and games over all results, as a percentage."""
     games = seats.groupBy("player_name").agg(F.count(F.lit(1)).alias("games"))
     return games.select("player_name", "games", _attendance("games", result_count(winners)).alias("attendance_pct"))
 
 
 def deck_attendance(seats: DataFrame, winners: DataFrame) -> DataFrame:
+    """Games per (deck, owner) and games over all results, as a percentage."""
     games = (seats.where(F.col("deck_name").isNotNull())
              .groupBy("deck_name", F.col("player_name").alias("owner")).agg(F.count(F.lit(1)).alias("games")))
     return games.select("deck_name", "owner", "games",
@@ -72,6 +76,7 @@ def deck_attendance(seats: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def refresh_standings(outcomes: DataFrame, winners: DataFrame) -> DataFrame:
+    """Player games, wins, win rate and attendance percentage."""
     rates = player_win_rate(outcomes)
     return rates.select("player_name", "games", "wins", "win_rate",
                         _attendance("games", result_count(winners)).alias("attendance_pct"))
@@ -119,6 +124,7 @@ def merge_decks(deck_book: DataFrame, seats: DataFrame, winners: DataFrame, turn
 
 
 def append_players(player_book: DataFrame, seats: DataFrame) -> DataFrame:
+    """The stored player rows plus one row per new name."""
     new = (seats.select(F.col("player_name").alias("name")).distinct()
            .join(player_book.select("name"), "name", "left_anti"))
     return player_book.unionByName(new.select("name", F.lit(0.0).alias("win_rate"),
@@ -126,6 +132,7 @@ def append_players(player_book: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def append_decks(deck_book: DataFrame, seats: DataFrame) -> DataFrame:
+    """The stored deck rows plus one row per new (deck, owner)."""
     new = (seats.where(F.col("deck_name").isNotNull())
            .select(F.col("deck_name").alias("name"), F.col("player_name").alias("owner")).distinct()
            .join(deck_book.select("name", "owner"), ["name", "owner"], "left_anti"))
@@ -135,16 +142,19 @@ def append_decks(deck_book: DataFrame, seats: DataFrame) -> DataFrame:
 
 
 def list_players(player_book: DataFrame, seats: DataFrame) -> DataFrame:
+    """Distinct player names, stored or seated."""
     return player_book.select("name").unionByName(seats.select(F.col("player_name").alias("name"))).distinct()
 
 
 def list_decks(deck_book: DataFrame, seats: DataFrame) -> DataFrame:
+    """Distinct (deck, owner) pairs, stored or seated."""
     ours = seats.where(F.col("deck_name").isNotNull()).select(
         F.col("deck_name").alias("name"), F.col("player_name").alias("owner"))
     return deck_book.select("name", "owner").unionByName(ours).distinct()
 
 
 def decks_by_owner(decks: DataFrame, owner: str) -> DataFrame:
+    """Deck names of one owner (matched exactly)."""
     return decks.where(F.col("owner") == F.lit(owner)).select("name").distinct()
 
 
@@ -183,12 +193,14 @@ def attendance_history(seats: DataFrame, winners: DataFrame) -> DataFrame:
 
 
 def standings_by_month(outcomes: DataFrame) -> DataFrame:
+    """Games, wins and win rate per player and month."""
     agg = outcomes.groupBy("player_name", month_start("game_date").alias("month")).agg(
         F.count(F.lit(1)).alias("games"), F.count_if("won").alias("wins"))
     return agg.withColumn("win_rate", percent("wins", "games"))
 
 
 def deck_meta_share(seats: DataFrame) -> DataFrame:
+    """Seats per (month, deck name) and their share of the month."""
     per = (seats.where(F.col("deck_name").isNotNull())
            .groupBy(month_start("game_date").alias("month"), "deck_name").agg(F.count(F.lit(1)).alias("seats")))
     month_total = F.sum("seats").over(Window.partitionBy("month"))
@@ -196,6 +208,7 @@ def deck_meta_share(seats: DataFrame) -> DataFrame:
 
 
 def favorite_decks(seats: DataFrame) -> DataFrame:
+    """The most played deck of each player and its seats."""
     per = (seats.where(F.col("deck_name").isNotNull())
            .groupBy("player_name", "deck_name").agg(F.count(F.lit(1)).alias("seats")))
     # Most seats first, then the smallest deck name: a per-player aggregate, not a sort.

@@ -362,8 +362,9 @@ DAMAGE_TAKEN = """
 with cells as (select distinct on (cell_id) * from damage)
 select game_key, turn_seq, target, sum(coalesce(amount, 0)) as damage_taken from cells group by all"""
 
-BIGGEST_HITS = DAMAGE_TAKEN.replace("select game_key, turn_seq, target, sum", ", t as (select game_key, turn_seq, target, sum") \
-    .replace("from cells group by all", "from cells group by all)") + """
+BIGGEST_HITS = """
+with cells as (select distinct on (cell_id) * from damage),
+t as (select game_key, turn_seq, target, sum(coalesce(amount, 0)) as damage_taken from cells group by all)
 select cast(row_number() over (order by damage_taken desc, game_key, turn_seq, target) as integer) as rank,
        game_key, turn_seq, target, damage_taken
 from t order by damage_taken desc, game_key, turn_seq, target limit 100"""

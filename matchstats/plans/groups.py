@@ -15,6 +15,7 @@ def pod_win_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def matchups(spark: SparkSession, root: str) -> DataFrame:
+    """Head-to-head record of each player against each opponent: shared games and wins, shared pods and pods won."""
     return ops.matchups(League(spark, root).pod_rates)
 
 
@@ -32,11 +33,13 @@ def player_report(spark: SparkSession, root: str, wanted: list[str] | DataFrame
 
 
 def win_rate_by_position(spark: SparkSession, root: str) -> DataFrame:
+    """Does turn order matter: win rate by table size and turn position over finished games."""
     league = League(spark, root)
     return ops.win_rate_by_position(league.outcomes, league.pods)
 
 
 def deck_matchups(spark: SparkSession, root: str) -> DataFrame:
+    """How each deck name fares against each other deck name it met in finished games (mirror pairs included)."""
     return ops.deck_matchups(League(spark, root).outcomes)
 
 
@@ -51,6 +54,7 @@ def distinct_players_approx(spark: SparkSession, root: str) -> DataFrame:
 
 
 def playgroups(spark: SparkSession, root: str) -> DataFrame:
+    """Separate playgroups: each player's connected component of shared games, named by its smallest player name."""
     return ops.playgroups(League(spark, root).accepted)
 
 

@@ -14,14 +14,17 @@ def placement_by_player(spark: SparkSession, root: str, extra: list[str] | None
 
 
 def player_by_placement(spark: SparkSession, root: str) -> DataFrame:
+    """The player holding each place of each legacy game's finish string; null for places nobody holds."""
     return ops.player_by_placement(League(spark, root).legacy)
 
 
 def align_placements(spark: SparkSession, root: str) -> DataFrame:
+    """Seats of legacy games rebuilt from their finish, turn-order and deck strings."""
     return League(spark, root).aligned
 
 
 def load_legacy_results(spark: SparkSession, root: str) -> DataFrame:
+    """Winners of legacy games, picked as for live games (the last listed of the first places)."""
     league = League(spark, root)
     return ops.load_legacy_results(league.aligned, league.legacy)
 

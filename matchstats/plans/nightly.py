@@ -33,6 +33,7 @@ SEAT_COLS = [f.name for f in schemas.SEATS.fields]
 
 
 def open_store(spark: SparkSession, store_root: str | None) -> TableStore:
+    """Open (and create when absent) the stored league tables under ``store_root``."""
     store = TableStore(spark, store_root or fresh_folder(spark, "league-store"))
     for table, schema in STORED.items():
         store.create(table, schema)
@@ -58,6 +59,7 @@ def number_new_games(stored_seats: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def stage_register(store: TableStore, league: League) -> DataFrame:
+    """Store new accepted seats with continued game ids, quarantine rejects, upsert players and decks."""
     stored = store.read("seats", schemas.SEATS)
     ids = number_new_games(stored, league.accepted)
     new_seats = (league.accepted.join(stored.select("game_key").distinct(), "game_key", "left_anti")
@@ -81,6 +83,7 @@ def _winners(seats: DataFrame, league: League) -> DataFrame:
 
 
 def stage_results(store: TableStore, league: League) -> DataFrame:
+    """Store one result per won game of the stored seats, replacing earlier results of those games."""
     seats = store.read("seats", schemas.SEATS)
     fresh = results.record_results(_winners(seats, league), league.table("game_ends"))
     merged = _replace_keys(store.read("winners", schemas.WINNERS), fresh, ["game_key"])
@@ -88,6 +91,7 @@ def stage_results(store: TableStore, league: League) -> DataFrame:
 
 
 def stage_turn_log(store: TableStore, league: League) -> DataFrame:
+    """Store the turn log of the stored games, replacing earlier rows of those games."""
     seats = store.read("seats", schemas.SEATS)
     fresh = ledger.turn_log(seats, league.lengths, league.taken, league.overrides, league.marks)
     merged = _replace_keys(store.read("turns", schemas.TURNS), fresh, ["game_key"])
@@ -95,6 +99,7 @@ def stage_turn_log(store: TableStore, league: League) -> DataFrame:
 
 
 def stage_standings(store: TableStore, league: League) -> DataFrame:
+    """Store player standings and deck standings rebuilt from stored seats and results."""
     seats = store.read("seats", schemas.SEATS)
     # The winning seat is the one whose player is the stored winner.
     stored_w = store.read("winners", schemas.WINNERS).select("game_key", F.col("winner").alias("player_name"))

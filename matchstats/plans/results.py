@@ -24,10 +24,12 @@ def record_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def list_winners(spark: SparkSession, root: str) -> DataFrame:
+    """Winner of every recorded result."""
     return League(spark, root).results.select("game_id", "winner")
 
 
 def winner_turns(spark: SparkSession, root: str) -> DataFrame:
+    """Winner and saved game length of every recorded result."""
     return League(spark, root).results.select("game_id", "winner", "turns")
 
 
@@ -37,6 +39,7 @@ def classify_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def win_conditions_by_player(spark: SparkSession, root: str) -> DataFrame:
+    """How each player wins: results per winner and known win condition ('OTHER' for the rest)."""
     return ops.win_conditions_by_player(League(spark, root).results)
 
 
@@ -46,16 +49,19 @@ def name_lists(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unfinished_games(spark: SparkSession, root: str) -> DataFrame:
+    """Registered games without a result, and whether any finish place was typed for them."""
     league = League(spark, root)
     return ops.unfinished_games(league.game_ids, league.placed, league.firsts)
 
 
 def tied_games(spark: SparkSession, root: str) -> DataFrame:
+    """Results with several seats placed first, with the winner the tie rule picked."""
     league = League(spark, root)
     return ops.tied_games(league.placed, league.firsts)
 
 
 def pod_sizes(spark: SparkSession, root: str) -> DataFrame:
+    """Games played and finished at each table size."""
     league = League(spark, root)
     return ops.pod_sizes(league.accepted, league.firsts)
 

@@ -15,10 +15,12 @@ def player_win_rate(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deck_win_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Wins over games per deck and owner; decks of the same name with different owners stay apart."""
     return ops.deck_win_rate(League(spark, root).outcomes)
 
 
 def deck_turn_win_ave(spark: SparkSession, root: str) -> DataFrame:
+    """Mean saved length of the games each deck and owner won; 0.0 for decks that never won."""
     league = League(spark, root)
     return ops.deck_turn_win_ave(league.outcomes, league.forms)
 
@@ -30,47 +32,56 @@ def player_attendance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def deck_attendance(spark: SparkSession, root: str) -> DataFrame:
+    """The tracker's legacy figure per deck and owner: its games over all results."""
     league = League(spark, root)
     return ops.deck_attendance(league.accepted, league.firsts)
 
 
 def attendance_history(spark: SparkSession, root: str) -> DataFrame:
+    """The legacy figure as stored at each registration: earlier games over earlier results."""
     league = League(spark, root)
     return ops.attendance_history(league.seats, league.winners)
 
 
 def refresh_standings(spark: SparkSession, root: str) -> DataFrame:
+    """Player standings: games, wins, true win rate and the legacy attendance figure."""
     league = League(spark, root)
     return ops.refresh_standings(league.outcomes, league.firsts)
 
 
 def merge_players(spark: SparkSession, root: str) -> DataFrame:
+    """Stored player standings after adding this data's seats: games add up, touched rates refresh."""
     league = League(spark, root)
     return ops.merge_players(league.table("player_book"), league.accepted, league.firsts)
 
 
 def merge_decks(spark: SparkSession, root: str) -> DataFrame:
+    """Stored deck standings after adding this data's seats, keyed by deck name and owner."""
     league = League(spark, root)
     ave = ops.deck_turn_win_ave(league.outcomes, league.forms)
     return ops.merge_decks(league.table("deck_book"), league.accepted, league.firsts, ave)
 
 
 def append_players(spark: SparkSession, root: str) -> DataFrame:
+    """Stored player list plus newly seen players with one game and rate 0.0 (stored repeats kept)."""
     league = League(spark, root)
     return ops.append_players(league.table("player_book"), league.accepted)
 
 
 def append_decks(spark: SparkSession, root: str) -> DataFrame:
+    """Stored deck list plus newly seen (deck, owner) pairs with one game and zero rates."""
     league = League(spark, root)
     return ops.append_decks(league.table("deck_book"), league.accepted)
 
 
 def list_players(spark: SparkSession, root: str) -> DataFrame:
+    """Every known player name, stored or seated."""
     league = League(spark, root)
     return ops.list_players(league.table("player_book"), league.accepted)
 
 
 def list_decks(spark: SparkSession, root: str) -> DataFrame:
+    """Every known (deck, owner) pair, stored or seated."""
     league = League(spark, root)
     return ops.list_decks(league.table("deck_book"), league.accepted)
 
@@ -104,20 +115,25 @@ def games_by_player(spark: SparkSession, root: str, names: list[str] | DataFrame
 
 
 def standings_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Games, wins and win rate of each player per calendar month of play."""
     return ops.standings_by_month(League(spark, root).outcomes)
 
 
 def deck_meta_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each month's seats taken by each deck name."""
     return ops.deck_meta_share(League(spark, root).accepted)
 
 
 def favorite_decks(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's most played deck (ties to the smallest name)."""
     return ops.favorite_decks(League(spark, root).accepted)
 
 
 def win_streaks(spark: SparkSession, root: str) -> DataFrame:
+    """Longest and current run of consecutive wins of each player, in game order."""
     return ops.win_streaks(League(spark, root).ordered_outcomes)
 
 
 def recent_form(spark: SparkSession, root: str) -> DataFrame:
+    """Each player's wins over their 20 most recent finished games."""
     return ops.recent_form(League(spark, root).ordered_outcomes)

@@ -14,6 +14,7 @@ def dedupe_damage(spark: SparkSession, root: str) -> DataFrame:
 
 
 def damage_taken(spark: SparkSession, root: str) -> DataFrame:
+    """Life lost per game, turn and target: the column sums of the turn screen's damage grid."""
     return League(spark, root).taken
 
 
@@ -23,40 +24,48 @@ def biggest_hits(spark: SparkSession, root: str) -> DataFrame:
 
 
 def life_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Life of every seated player after every turn of every accepted game."""
     return League(spark, root).life
 
 
 def round_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """The round counter at every logged turn."""
     return ops.round_numbers(League(spark, root).marks)
 
 
 def active_player(spark: SparkSession, root: str) -> DataFrame:
+    """The active player at every logged turn of accepted games."""
     league = League(spark, root)
     return ops.active_player(league.marks, league.accepted)
 
 
 def turn_summaries(spark: SparkSession, root: str) -> DataFrame:
+    """One 'name life, name life' line per turn, in entry order."""
     league = League(spark, root)
     return ops.turn_summaries(league.life, league.accepted)
 
 
 def damage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    """Each turn's damage as the tracker's grid: a row per source seat, a cell per target seat."""
     league = League(spark, root)
     return ops.damage_matrix(league.seated_cells, league.accepted, league.lengths)
 
 
 def damage_matrix_long(spark: SparkSession, root: str) -> DataFrame:
+    """The damage grid back as one row per non-empty cell."""
     league = League(spark, root)
     matrix = ops.damage_matrix(league.seated_cells, league.accepted, league.lengths)
     return ops.damage_matrix_long(matrix, league.accepted)
 
 
 def game_damage_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Damage each seated player dealt and took over a whole game."""
     league = League(spark, root)
     return ops.game_damage_totals(league.cells, league.accepted)
 
 
 def damage_between_players(spark: SparkSession, root: str) -> DataFrame:
+    """Damage each player dealt to each other player over the games they shared."""
     return ops.damage_between_players(League(spark, root).seated_cells)
 
 

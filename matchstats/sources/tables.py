@@ -10,6 +10,7 @@ from matchstats.sources.schemas import INPUTS
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of one input table's Parquet file or folder under ``root``."""
     return os.path.join(root, f"{name}.parquet")
 
 
