@@ -64,7 +64,8 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], seq: str,
     sequence up to and including this one whose value is not null (null when none).
     ``steps``: further scans run after those, in order, as mappings of output name to
     ``("sum" | "last", value)``; a step's values may use the outputs of earlier steps.
-    All steps share one exchange on (keys, block). Rows must be unique per keys + seq.
+    All steps share one exchange on (keys, block). Rows must be unique per keys + seq,
+    and keys must not be null (callers filter null keys first).
 
     Each step reads its partitioned input twice (rows and block totals), and the two
     reads get different pushed-down projections and filters, so Spark computes the

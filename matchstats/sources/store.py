@@ -39,6 +39,10 @@ class TableStore:
         """Folder of one committed version (for reading a table's history)."""
         return self._version_dir(table, version)
 
+    def table_path(self, table: str) -> str:
+        """Folder holding every version of ``table`` (version folders are named ``v=<n>``)."""
+        return self._table_dir(table)
+
     def versions(self, table: str) -> list[int]:
         """Committed versions of ``table``, oldest first."""
         fs, path, jvm = _fs(self.spark, self._table_dir(table))

@@ -194,14 +194,16 @@ def standings_snapshots(spark: SparkSession, root: str, work: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
     """The count table as it stood after each micro-batch: batch_id, kind, name, owner, games."""
     store = _standings_stream(spark, root, _work_folder(spark, work, "stream-snapshots"), files_per_batch)
-    series = None
-    for version in store.versions("counts"):
-        if version == 0:
-            continue
-        snap = (spark.read.schema(COUNTS).parquet(store.version_path("counts", version))
-                .select(F.lit(version - 1).cast("bigint").alias("batch_id"), *COUNTS.fieldNames()))
-        series = snap if series is None else series.unionByName(snap)
-    return series if series is not None else spark.createDataFrame([], SNAPSHOTS)
+    committed = [v for v in store.versions("counts") if v > 0]
+    if not committed:
+        return spark.createDataFrame([], SNAPSHOTS)
+    # One read of the table folder, with the version folder as a partition column, so
+    # the plan stays the same size however many micro-batches there were.
+    folder = store.table_path("counts")
+    versions = T.StructType(COUNTS.fields + [T.StructField("v", T.LongType())])
+    every = spark.read.schema(versions).option("basePath", folder).parquet(folder)
+    return every.where(F.col("v").isin(committed)).select(
+        (F.col("v") - 1).alias("batch_id"), *COUNTS.fieldNames())
 
 
 def _stored_seats(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataFrame | None]:
