@@ -213,10 +213,9 @@ def turn_log(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides:
             .select("game_key", F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq"))
             .join(marks, ["game_key", "turn_seq"], "left")
             .join(first_seats(seats), "game_key"))
-    # The grid's game lengths scan the damage table; checkpointing the grid once keeps
-    # the scan step's two reads from scanning it twice.
-    scanned = prefix_scan(grid, ["game_key"], "turn_seq", sums={"_d": "round_delta"}, lasts={"_t": "selected_player"},
-                          materialize=True)
+    # The scan step reads the grid twice; recomputing it re-reads only two narrow
+    # columns of the turn tables, which is cheaper than writing a checkpoint of it.
+    scanned = prefix_scan(grid, ["game_key"], "turn_seq", sums={"_d": "round_delta"}, lasts={"_t": "selected_player"})
     ids = seats.select("game_key", "game_id").distinct()
     return (scanned.join(turn_summaries(life, seats), ["game_key", "turn_seq"]).join(ids, "game_key")
             .select("game_id", "game_key", "turn_seq", (F.lit(1) + F.col("_d")).cast("int").alias("round"),

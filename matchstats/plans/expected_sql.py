@@ -545,3 +545,8 @@ pairs as (
          count(*) filter (where a.won) as wins_a, count(*) filter (where b.won) as wins_b
   from outcomes a join outcomes b on a.game_key = b.game_key and a.player_name < b.player_name group by all)
 select *, shared_games - wins_a - wins_b as others_won from pairs where shared_games >= 5"""
+
+MOST_PLAYED_PODS = "with " + _POD_CTES + """
+select player_name, pod, games, wins from (
+  select *, row_number() over (partition by player_name order by games desc, array_to_string(pod, ' ')) as rn
+  from pod_rates) where rn = 1"""

@@ -77,6 +77,7 @@ CASES = {
     "games_by_player": (standings.games_by_player, X.GAMES_OF_TYPED_NAMES),
     "deck_win_rate_by_position": (groups.deck_win_rate_by_position, X.DECK_WIN_RATE_BY_POSITION),
     "rivalries": (groups.rivalries, X.RIVALRIES),
+    "favorite_pods": (groups.favorite_pods, X.MOST_PLAYED_PODS),
 }
 
 
