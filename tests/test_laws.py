@@ -78,3 +78,27 @@ def test_a_later_correction_turns_a_rejected_game_into_an_accepted_one(spark):
     after = rosters.ingest(spark.createDataFrame(first + fix, schema))
     assert [r.reason for r in before.rejects.collect()] == ["bad_position"]
     assert after.rejects.count() == 0 and after.accepted.count() == 2
+
+
+def test_every_job_runs_on_an_empty_league(spark, tmp_path):
+    import inspect
+
+    from matchstats.plans import groups, legacy, nightly, registration, results, standings, turns
+    from matchstats.streaming import jobs as streams
+
+    root = str(tmp_path / "league")
+    for name, schema in INPUTS.items():
+        spark.createDataFrame([], schema).write.parquet(f"{root}/{name}.parquet")
+    failed = {}
+    for module in (registration, results, standings, groups, turns, legacy, nightly, streams):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            params = list(inspect.signature(job).parameters.values())
+            if (job.__module__ != module.__name__ or name.startswith("_") or len(params) < 2
+                    or [p.name for p in params[:2]] != ["spark", "root"]
+                    or any(p.default is inspect.Parameter.empty for p in params[2:])):
+                continue
+            try:
+                job(spark, root).count()
+            except Exception as exc:  # collect every failing job, then report them together
+                failed[name] = f"{type(exc).__name__}: {str(exc)[:200]}"
+    assert not failed, failed
