@@ -14,15 +14,19 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-_LOCAL_DEFAULTS = {
+_DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
-    # Small local data: keep shuffle outputs split into enough tasks to use every core
-    # instead of letting adaptive execution merge them into one or two.
+}
+
+# Local runs on small data: keep shuffle outputs split into enough tasks to use every
+# core instead of letting adaptive execution merge them into one or two. A cluster keeps
+# the adaptive defaults (64 MB per partition).
+_SMALL_DATA = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
 }
@@ -32,7 +36,10 @@ def build_session(master: str = "local[*]", app_name: str = "matchstats", shuffl
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs are tuned for."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    for key, value in _LOCAL_DEFAULTS.items():
+    settings = dict(_DEFAULTS)
+    if master.startswith("local"):
+        settings.update(_SMALL_DATA)
+    for key, value in settings.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
