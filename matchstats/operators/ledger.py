@@ -220,3 +220,22 @@ def turn_log(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides:
     return (scanned.join(turn_summaries(life, seats), ["game_key", "turn_seq"]).join(ids, "game_key")
             .select("game_id", "game_key", "turn_seq", (F.lit(1) + F.col("_d")).cast("int").alias("round"),
                     F.coalesce("_t", "_first").alias("player_turn"), F.col("summary").alias("turn_events")))
+
+
+def comeback_rate(life: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """How often a player who was lowest in life at some turn still won the game.
+
+    A seat is trailing at a turn when its life equals the turn's lowest (ties all
+    trail). Per player over finished games: games in which they trailed at least once,
+    comebacks (those they won) and the comeback rate. The lowest life of a turn is a
+    window over that turn's seats, so it never holds more than one table.
+    """
+    turn = Window.partitionBy("game_key", "turn_seq")
+    trailed = (life.withColumn("_low", F.col("life") == F.min("life").over(turn))
+               .groupBy("game_key", "player_name").agg(F.max("_low").alias("_trailed"))
+               .where(F.col("_trailed")))
+    fin = outcomes.where(F.col("finished")).select("game_key", "player_name", "won")
+    agg = (fin.join(trailed, ["game_key", "player_name"])
+           .groupBy("player_name").agg(F.count(F.lit(1)).alias("games_trailing"),
+                                       F.count_if("won").alias("comebacks")))
+    return agg.withColumn("comeback_rate", F.col("comebacks") * 100.0 / F.col("games_trailing"))

@@ -81,7 +81,7 @@ outcomes as (
   from seats p left join winners w using (game_key)),
 result_count as (select count(*) as r from winners)"""
 
-_LEDGER_CTES = _ROSTER_CTES + """,
+_LEDGER_ONLY = """,
 cells as (select distinct on (cell_id) * from damage),
 taken as (select game_key, turn_seq, target, sum(coalesce(amount, 0)) as damage_taken
           from cells group by all),
@@ -109,6 +109,7 @@ life as (
          coalesce(max(ov) over (partition by game_key, player_name, seg), 40)
            - sum(hit) over (partition by game_key, player_name, seg order by turn_seq) as life
   from filled)"""
+_LEDGER_CTES = _ROSTER_CTES + _LEDGER_ONLY
 
 ACCEPTED_SEATS = "with " + _ROSTER_CTES + """
 select game_key, game_date, entry_idx, player_name, deck_name, order_position from accepted"""
@@ -550,3 +551,11 @@ MOST_PLAYED_PODS = "with " + _POD_CTES + """
 select player_name, pod, games, wins from (
   select *, row_number() over (partition by player_name order by games desc, array_to_string(pod, ' ')) as rn
   from pod_rates) where rn = 1"""
+
+COMEBACKS = "with " + _RESULT_CTES + _LEDGER_ONLY + """,
+lows as (select game_key, turn_seq, min(life) as low from life group by all),
+trailed as (select distinct l.game_key, l.player_name from life l join lows w using (game_key, turn_seq)
+            where l.life = w.low)
+select o.player_name, count(*) as games_trailing, count(*) filter (where o.won) as comebacks,
+       count(*) filter (where o.won) * 100.0 / count(*) as comeback_rate
+from outcomes o join trailed t using (game_key, player_name) where o.finished group by o.player_name"""

@@ -72,3 +72,9 @@ def damage_between_players(spark: SparkSession, root: str) -> DataFrame:
 def build_turn_log(spark: SparkSession, root: str) -> DataFrame:
     """Round, active player and every player's life after each turn."""
     return League(spark, root).turn_log()
+
+
+def comeback_rate(spark: SparkSession, root: str) -> DataFrame:
+    """Per player: finished games in which they were lowest in life at some turn, and how many they won."""
+    league = League(spark, root)
+    return ops.comeback_rate(league.life, league.outcomes)

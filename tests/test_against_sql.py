@@ -78,6 +78,7 @@ CASES = {
     "deck_win_rate_by_position": (groups.deck_win_rate_by_position, X.DECK_WIN_RATE_BY_POSITION),
     "rivalries": (groups.rivalries, X.RIVALRIES),
     "favorite_pods": (groups.favorite_pods, X.MOST_PLAYED_PODS),
+    "comeback_rate": (turns.comeback_rate, X.COMEBACKS),
 }
 
 
