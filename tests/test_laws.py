@@ -102,3 +102,15 @@ def test_every_job_runs_on_an_empty_league(spark, tmp_path):
             except Exception as exc:  # collect every failing job, then report them together
                 failed[name] = f"{type(exc).__name__}: {str(exc)[:200]}"
     assert not failed, failed
+
+
+def test_wins_sum_to_results_and_games_to_seats(spark, medium_dir):
+    from matchstats.plans import registration, results, standings
+
+    seats = registration.ingest_rosters(spark, medium_dir)
+    winners = results.pick_winners(spark, medium_dir)
+    players = standings.player_win_rate(spark, medium_dir).agg(F.sum("games"), F.sum("wins")).collect()[0]
+    assert players[0] == seats.count() and players[1] == winners.count()
+    decks = standings.deck_win_rate(spark, medium_dir).agg(F.sum("games"), F.sum("wins")).collect()[0]
+    assert decks[0] == seats.where(F.col("deck_name").isNotNull()).count()
+    assert decks[1] == winners.where(F.col("deck_name").isNotNull()).count()
