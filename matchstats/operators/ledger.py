@@ -86,15 +86,18 @@ def game_lengths(marks: DataFrame, cells: DataFrame, overrides: DataFrame) -> Da
             .groupBy("game_key").agg(F.max("turn_seq").alias("turns")))
 
 
-def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame) -> DataFrame:
+def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame,
+                with_entry: bool = False) -> DataFrame:
     """Life of every seat after every turn: start at 40, a typed value replaces it, damage lowers it.
 
     With C(t) the damage taken so far and o the last turn <= t with a typed value v,
     life(t) = v + C(o - 1) - C(t), or 40 - C(t) when nothing was typed; both terms are
-    prefix scans per (game, player).
+    prefix scans per (game, player). ``with_entry`` keeps each seat's entry_idx, so line
+    builders need not join the seats again.
     """
-    grid = (seats.select("game_key", "player_name").join(lengths, "game_key")
-            .select("game_key", "player_name", F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq")))
+    grid = (seats.select("game_key", "player_name", "entry_idx").join(lengths, "game_key")
+            .select("game_key", "player_name", "entry_idx",
+                    F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq")))
     hits = taken.select("game_key", "turn_seq", F.col("target").alias("player_name"), "damage_taken")
     filled = (grid.join(hits, ["game_key", "turn_seq", "player_name"], "left")
               .join(overrides, ["game_key", "turn_seq", "player_name"], "left")
@@ -106,7 +109,8 @@ def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, override
     scanned = prefix_scan(filled, ["game_key", "player_name"], "turn_seq",
                           sums={"_lost": "_hit"}, steps=[{"_anchor": ("last", anchor)}], materialize=True)
     life = F.coalesce("_anchor", F.lit(STARTING_LIFE)) - F.col("_lost")
-    return scanned.select("game_key", "turn_seq", "player_name", life.cast("bigint").alias("life"))
+    extra = ["entry_idx"] if with_entry else []
+    return scanned.select("game_key", "turn_seq", "player_name", life.cast("bigint").alias("life"), *extra)
 
 
 def turn_summaries(life: DataFrame, seats: DataFrame) -> DataFrame:
@@ -115,7 +119,8 @@ def turn_summaries(life: DataFrame, seats: DataFrame) -> DataFrame:
     A turn's line holds one entry per seat of that game, so it is bounded by the size
     of the table, not by the data.
     """
-    entries = life.join(seats.select("game_key", "player_name", "entry_idx"), ["game_key", "player_name"])
+    entries = (life if "entry_idx" in life.columns
+               else life.join(seats.select("game_key", "player_name", "entry_idx"), ["game_key", "player_name"]))
     parts = F.array_sort(F.collect_list(F.struct(
         "entry_idx", F.concat_ws(" ", "player_name", F.col("life").cast("string")).alias("t"))))
     return (entries.groupBy("game_key", "turn_seq").agg(parts.alias("p"))
@@ -208,7 +213,7 @@ def turn_log(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides:
     A turn without its own mark still counts every earlier press and keeps the last
     earlier tick, so one blocked prefix scan over the game's full turn grid gives both.
     """
-    life = life_totals(seats, lengths, taken, overrides)
+    life = life_totals(seats, lengths, taken, overrides, with_entry=True)
     grid = (lengths.join(seats.select("game_key").distinct(), "game_key")
             .select("game_key", F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq"))
             .join(marks, ["game_key", "turn_seq"], "left")

@@ -116,6 +116,11 @@ class League:
     def life(self) -> DataFrame:
         return ledger.life_totals(self.accepted, self.lengths, self.taken, self.overrides)
 
+    @cached_property
+    def life_with_entries(self) -> DataFrame:
+        """Life totals with each seat's entry_idx, for the per-turn lines."""
+        return ledger.life_totals(self.accepted, self.lengths, self.taken, self.overrides, with_entry=True)
+
     @cached_property
     def rounds(self) -> DataFrame:
         return ledger.round_numbers(self.marks)

@@ -42,7 +42,7 @@ def active_player(spark: SparkSession, root: str) -> DataFrame:
 def turn_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One 'name life, name life' line per turn, in entry order."""
     league = League(spark, root)
-    return ops.turn_summaries(league.life, league.accepted)
+    return ops.turn_summaries(league.life_with_entries, league.accepted)
 
 
 def damage_matrix(spark: SparkSession, root: str) -> DataFrame:
