@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchstats.llm import decontamination, language, mixing, quality
+from matchstats.llm import decontamination, language, mixing, quality, substring_dedup, suffix_dedup
 from matchstats.sources.tables import table_path
 
 HELD_OUT_OF = 5
@@ -15,6 +15,12 @@ def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def repeated_bytes_report(spark: SparkSession, root: str) -> DataFrame:
+    """Bytes of each document that repeat 50-byte strings of earlier documents."""
+    left = suffix_dedup.remove_repeated_bytes(_read(spark, root, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def mix_report(spark: SparkSession, root: str) -> DataFrame:
     """Words that the training mix takes from each document, repeats included."""
     order = mixing.mix_sources(_read(spark, root, "documents"))
@@ -45,3 +51,10 @@ def contamination_report(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         decontamination.contaminated().alias("contaminated"))
+
+
+def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document that repeat 50-word passages of earlier documents."""
+    left = substring_dedup.remove_repeated_passages(_read(spark, root, "documents"))
+    kept = F.array_join(quality.words_of(F.col("text")), " ")
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
