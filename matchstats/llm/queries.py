@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchstats.llm import decontamination, language, mixing, quality, substring_dedup, suffix_dedup
+from matchstats.llm import decontamination, language, mixing, near_duplicates, quality, substring_dedup, suffix_dedup
 from matchstats.sources.tables import table_path
 
 HELD_OUT_OF = 5
@@ -58,3 +58,8 @@ def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
     left = substring_dedup.remove_repeated_passages(_read(spark, root, "documents"))
     kept = F.array_join(quality.words_of(F.col("text")), " ")
     return left.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))
+
+
+def near_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-copies that each document belongs to."""
+    return near_duplicates.link_near_duplicates(_read(spark, root, "documents"))
