@@ -30,7 +30,7 @@ WORD = r"[^\x20\x09-\x0D]"
 SYMBOL = r"[#*$%&|<>]"
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MAX_FALSE_REJECTION = 0.02
+MAX_FALSE_REJECTION = 0.05
 ERROR = 0.05
 MIN_CATCH = 0.05
 # Strata with their own cutoffs; all smaller ones share one stratum.

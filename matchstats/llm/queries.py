@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchstats.llm import decontamination, language, mixing, near_duplicates, quality, substring_dedup, suffix_dedup
+from matchstats.llm import (decontamination, language, licenses, mixing, near_duplicates, page_text, quality, substring_dedup,
+                            suffix_dedup)
 from matchstats.sources.tables import table_path
 
 HELD_OUT_OF = 5
@@ -63,3 +64,14 @@ def repeated_passages_report(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicates_report(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-copies that each document belongs to."""
     return near_duplicates.link_near_duplicates(_read(spark, root, "documents"))
+
+
+def license_report(spark: SparkSession, root: str) -> DataFrame:
+    """Licence notices found in each document."""
+    return licenses.find_licenses(_read(spark, root, "documents"), licenses.train_license_model(spark))
+
+
+def page_text_report(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    found = page_text.extract_main_text(_read(spark, root, "pages"), page_text.train_page_model())
+    return found.withColumn("n_chars", F.length("text").cast("bigint"))
