@@ -51,23 +51,23 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # Thinning by hash first keeps the top-k below small; the counts set each language's rate.
+    # Thinning by hash, at a rate per language, leaves about twice the sample to sort.
     hashed = rows.withColumn("h", F.xxhash64("text"))
-    counts = hashed.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
-    rate = F.least(F.lit(1.0), F.lit(2.0 * per_language) / F.col("n"))
-    thinned = (hashed.select("lang", "h").join(counts, "lang")
-               .where(F.pmod("h", F.lit(1 << 20)) < F.ceil(rate * F.lit(1 << 20))))
-    limits = thinned.groupBy("lang").agg(F.array_sort(F.collect_set("h")).alias("hs"))
+    counts = {r["lang"]: r["n"] for r in hashed.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    near = F.lit(False)
+    for lang, n in counts.items():
+        rate = int(np.ceil(min(1.0, 2.0 * per_language / n) * (1 << 20)))
+        near = near | ((F.col("lang") == lang) & (F.pmod("h", F.lit(1 << 20)) < rate))
+    thinned = hashed.where(near)
+    limits = thinned.select("lang", "h").distinct().groupBy("lang").agg(F.array_sort(F.collect_list("h")).alias("hs"))
     cut = {r["lang"]: r["cut"] for r in limits.select(
         "lang", F.element_at("hs", F.least(F.size("hs"), F.lit(per_language))).alias("cut")).collect()}
     if not cut:
         return LanguageModel((), np.zeros((0, DIMENSIONS), np.float32), np.ones(DIMENSIONS, np.float32), np.zeros(0))
-    rates = {r["lang"]: min(1.0, 2.0 * per_language / r["n"]) for r in counts.collect()}
     wanted = F.lit(False)
     for lang, limit in cut.items():
-        near = F.pmod("h", F.lit(1 << 20)) < int(np.ceil(rates[lang] * (1 << 20)))
-        wanted = wanted | ((F.col("lang") == lang) & (F.col("h") <= limit) & near)
-    sample = (hashed.where(wanted).dropDuplicates(["lang", "h"])
+        wanted = wanted | ((F.col("lang") == lang) & (F.col("h") <= limit))
+    sample = (thinned.where(wanted).dropDuplicates(["lang", "h"])
               .mapInArrow(_count_vectors, "lang string, h bigint, counts binary").collect())
     sample.sort(key=lambda r: (r["lang"], r["h"]))
     labels = np.array([r["lang"] for r in sample])
