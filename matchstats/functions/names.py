@@ -30,7 +30,9 @@ def normalize_name(c) -> Column:
     does not fit. Null stays null; a blank value becomes ``''``.
     """
     s = strip_space(c)
-    return F.concat(F.upper(F.substr(s, F.lit(1), F.lit(1))), F.lower(F.substr(s, F.lit(2))))
+    # Some letters have two as their upper case ("ß" becomes "SS"); only the first stays upper.
+    first = F.upper(F.substr(s, F.lit(1), F.lit(1)))
+    return F.concat(F.substr(first, F.lit(1), F.lit(1)), F.lower(F.substr(first, F.lit(2))), F.lower(F.substr(s, F.lit(2))))
 
 
 def normalize_optional(c) -> Column:

@@ -54,8 +54,9 @@ def round_numbers(marks: DataFrame) -> DataFrame:
 
 
 def first_seats(seats: DataFrame) -> DataFrame:
-    """The player of each game's first entered seat."""
-    return (seats.groupBy("game_key").agg(F.min(F.struct("entry_idx", "player_name")).alias("f"))
+    """The player in entry 1 of each game, or in its smallest entry when there is no entry 1."""
+    first = F.struct((F.col("entry_idx") != 1).alias("later"), "entry_idx", "player_name")
+    return (seats.groupBy("game_key").agg(F.min(first).alias("f"))
             .select("game_key", F.col("f.player_name").alias("_first")))
 
 
@@ -77,13 +78,15 @@ def latest_overrides(life_overrides: DataFrame) -> DataFrame:
 def game_lengths(marks: DataFrame, cells: DataFrame, overrides: DataFrame) -> DataFrame:
     """Number of turns M of each game with any turn data (largest turn_seq of the three).
 
+    A game whose turns are all below 1 has none.
+
     Games without an accepted roster are kept here; every consumer joins the lengths
     with the accepted seats, which drops them.
     """
     return (marks.select("game_key", "turn_seq")
             .unionByName(cells.select("game_key", "turn_seq"))
             .unionByName(overrides.select("game_key", "turn_seq"))
-            .groupBy("game_key").agg(F.max("turn_seq").alias("turns")))
+            .groupBy("game_key").agg(F.max("turn_seq").alias("turns")).where("turns >= 1"))
 
 
 def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame,
@@ -216,6 +219,8 @@ def turn_log(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides:
     life = life_totals(seats, lengths, taken, overrides, with_entry=True)
     grid = (lengths.join(seats.select("game_key").distinct(), "game_key")
             .select("game_key", F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq"))
+            # Marks before turn 1 count in the rounds; the join with the lines drops their turns.
+            .unionByName(marks.where("turn_seq < 1").select("game_key", "turn_seq"))
             .join(marks, ["game_key", "turn_seq"], "left")
             .join(first_seats(seats), "game_key"))
     # The scan step reads the grid twice; recomputing it re-reads only two narrow

@@ -10,7 +10,8 @@ Stages and what each reads and writes:
 Every write is a whole new snapshot computed as "stored rows without the keys this
 stage produces + the rows it produces", so running a stage again (after a failure or
 on the same input) leaves the table as one run would. Game ids continue after the
-largest stored id; games already stored keep theirs.
+largest stored id; games already stored keep theirs. Corrections replace a game's stored
+rows, and a withdrawn win or a game that turns out broken is removed.
 """
 
 from __future__ import annotations
@@ -46,6 +47,13 @@ def _replace_keys(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataF
     return kept.unionByName(fresh.select(*stored.columns))
 
 
+def _replace_games(stored: DataFrame, fresh: DataFrame, covered: DataFrame, seats: DataFrame) -> DataFrame:
+    """Stored rows of seated games that this load does not cover, plus the fresh rows."""
+    kept = (stored.join(covered.select("game_key").distinct(), "game_key", "left_anti")
+            .join(seats.select("game_key").distinct(), "game_key", "left_semi").select(*stored.columns))
+    return kept.unionByName(fresh.select(*stored.columns))
+
+
 def number_new_games(stored_seats: DataFrame, accepted: DataFrame) -> DataFrame:
     """game_key -> game_id for every accepted game: stored games keep their id, new games
     continue after the largest stored id in (game_date, game_key) order."""
@@ -59,12 +67,17 @@ def number_new_games(stored_seats: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def stage_register(store: TableStore, league: League) -> DataFrame:
-    """Store new accepted seats with continued game ids, quarantine rejects, upsert players and decks."""
+    """Store accepted seats with continued game ids, quarantine rejects, upsert players and decks.
+
+    Every game on this load's rosters is replaced: a corrected game keeps its id, and one
+    that is now broken moves from the seats to the rejects.
+    """
     stored = store.read("seats", schemas.SEATS)
     ids = number_new_games(stored, league.accepted)
-    new_seats = (league.accepted.join(stored.select("game_key").distinct(), "game_key", "left_anti")
-                 .join(ids, "game_key").select(*SEAT_COLS))
-    seats = store.write("seats", stored.unionByName(new_seats), store.next_version("seats"))
+    loaded = league.accepted.select("game_key").unionByName(league.rejects.select("game_key")).distinct()
+    others = stored.join(loaded, "game_key", "left_anti").select(*SEAT_COLS)
+    fresh = league.accepted.join(ids, "game_key").select(*SEAT_COLS)
+    seats = store.write("seats", others.unionByName(fresh), store.next_version("seats"))
     rejects = _replace_keys(store.read("rejects", schemas.REJECTS).join(seats.select("game_key"), "game_key", "left_anti"),
                             league.rejects, ["game_key"])
     store.write("rejects", rejects, store.next_version("rejects"))
@@ -83,10 +96,15 @@ def _winners(seats: DataFrame, league: League) -> DataFrame:
 
 
 def stage_results(store: TableStore, league: League) -> DataFrame:
-    """Store one result per won game of the stored seats, replacing earlier results of those games."""
+    """Store one result per won game of the stored seats.
+
+    Games with finish places in this load are replaced, also when they no longer have a
+    winner, and results of games that are no longer seated go.
+    """
     seats = store.read("seats", schemas.SEATS)
     fresh = results.record_results(_winners(seats, league), league.table("game_ends"))
-    merged = _replace_keys(store.read("winners", schemas.WINNERS), fresh, ["game_key"])
+    covered = league.table("finishes").select("game_key").unionByName(fresh.select("game_key"))
+    merged = _replace_games(store.read("winners", schemas.WINNERS), fresh, covered, seats)
     return store.write("winners", merged, store.next_version("winners"))
 
 
@@ -94,7 +112,7 @@ def stage_turn_log(store: TableStore, league: League) -> DataFrame:
     """Store the turn log of the stored games, replacing earlier rows of those games."""
     seats = store.read("seats", schemas.SEATS)
     fresh = ledger.turn_log(seats, league.lengths, league.taken, league.overrides, league.marks)
-    merged = _replace_keys(store.read("turns", schemas.TURNS), fresh, ["game_key"])
+    merged = _replace_games(store.read("turns", schemas.TURNS), fresh, league.lengths, seats)
     return store.write("turns", merged, store.next_version("turns"))
 
 

@@ -23,25 +23,20 @@ _DEFAULTS = {
     "spark.ui.enabled": "false",
 }
 
-# Local runs on small data: keep shuffle outputs split into enough tasks to use every
-# core instead of letting adaptive execution merge them into one or two. A cluster keeps
-# the adaptive defaults (64 MB per partition).
-_SMALL_DATA = {
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m",
-}
-
 
-def build_session(master: str = "local[*]", app_name: str = "matchstats", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", app_name: str = "matchstats", shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs are tuned for."""
+    """Create (or reuse) a session with the settings the jobs need.
+
+    The number of shuffle partitions is left to the cluster unless given, and ``extra``
+    settings come last, so a caller's own values win.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     settings = dict(_DEFAULTS)
-    if master.startswith("local"):
-        settings.update(_SMALL_DATA)
     for key, value in settings.items():
         builder = builder.config(key, value)
-    builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()

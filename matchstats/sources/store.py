@@ -22,6 +22,12 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists in its file system; other storage errors are raised."""
+    fs, hpath, _ = _fs(spark, path)
+    return fs.exists(hpath)
+
+
 class TableStore:
     """A folder of snapshot tables shared by the stages of a load."""
 

@@ -24,6 +24,7 @@ and games whose seats changed since the last start are rebuilt from the log firs
 from __future__ import annotations
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from matchstats.plans.league import League
 from matchstats.session import fresh_folder
 from matchstats.sources import schemas
 from matchstats.sources.schemas import INPUTS
-from matchstats.sources.store import TableStore
+from matchstats.sources.store import TableStore, folder_exists
 from matchstats.streaming.sources import read_stream, run_to_end, tagged_union
 
 # Hash buckets of game_key in the raw log; a batch re-reads only the buckets it touched.
@@ -77,14 +78,27 @@ class RawLog:
         schema = T.StructType(INPUTS[name].fields + [T.StructField("_batch", T.LongType()),
                                                       T.StructField("_bucket", T.IntegerType())])
         path = self._dir(name)
-        try:
-            logged = self.spark.read.schema(schema).option("basePath", path).parquet(path)
-        except Exception:
+        if not folder_exists(self.spark, path):
             return self.spark.createDataFrame([], INPUTS[name])
+        logged = self.spark.read.schema(schema).option("basePath", path).parquet(path)
         return (logged.where((F.col("_batch") <= upto) & F.col("_bucket").isin(buckets))
                 .join(games, "game_key", "left_semi").select(*INPUTS[name].fieldNames()))
 
 
+@dataclass(frozen=True)
+class StaticSeats:
+    """A snapshot of the accepted seats, and the games that differ from the last applied one (None at first)."""
+    seats: DataFrame
+    changed: DataFrame | None
+    store: TableStore
+    version: int
+
+    def mark_applied(self) -> None:
+        """Record that all outputs now follow this snapshot."""
+        row = self.seats.sparkSession.createDataFrame([(self.version,)], "version bigint")
+        self.store.write("applied", row, self.store.next_version("applied"))
+
+
 def _replace_games(stored: DataFrame, fresh: DataFrame, games: DataFrame) -> DataFrame:
     kept = stored.join(games, "game_key", "left_anti").select(*stored.columns)
     return kept.unionByName(fresh.select(*stored.columns))
@@ -93,11 +107,12 @@ def _replace_games(stored: DataFrame, fresh: DataFrame, games: DataFrame) -> Dat
 def _keyed_rebuild(spark: SparkSession, root: str, sources: list[str], work: str,
                    rebuild: Callable[[dict[str, DataFrame], DataFrame, int], dict[str, DataFrame]],
                    outputs: dict[str, T.StructType], files_per_batch: int | None,
-                   changed_games: DataFrame | None = None) -> TableStore:
+                   static: StaticSeats | None = None) -> TableStore:
     """Run a per-game rebuild stream to the end of the available input.
 
-    ``changed_games``: games to rebuild from the logged history before streaming, used
-    when a table the job reads as static input (the rosters) changed since the last run.
+    ``static``: the seats the job reads beside its streams. Games whose seats changed since
+    they were last applied are rebuilt from the logged history before streaming, and only
+    then do the new seats count as applied, so a stop in between loses nothing.
     """
     store = TableStore(spark, f"{work}/tables")
     for table, schema in outputs.items():
@@ -114,8 +129,10 @@ def _keyed_rebuild(spark: SparkSession, root: str, sources: list[str], work: str
             store.write(table, _replace_games(previous, rows, games), store.next_version(table))
         games.unpersist()
 
-    if changed_games is not None:
-        apply(changed_games, 1 << 62)
+    if static is not None:
+        if static.changed is not None:
+            apply(static.changed, 1 << 62)
+        static.mark_applied()
     streams = {name: read_stream(spark, root, name, files_per_batch) for name in sources}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -206,23 +223,18 @@ def standings_snapshots(spark: SparkSession, root: str, work: str | None = None,
         (F.col("v") - 1).alias("batch_id"), *COUNTS.fieldNames())
 
 
-def _stored_seats(spark: SparkSession, root: str, work: str) -> tuple[DataFrame, DataFrame | None]:
-    """Accepted seats with game ids, snapshotted at each start and read per batch.
-
-    Returns the snapshot and the games whose seats or ids differ from the previous
-    start's snapshot (None on the first start), which must be rebuilt from history.
-    """
+def _stored_seats(spark: SparkSession, root: str, work: str) -> StaticSeats:
+    """Accepted seats with game ids, snapshotted at each start and read per batch."""
     league = League(spark, root)
     store = TableStore(spark, f"{work}/static")
     fresh = league.seats.select(*schemas.SEATS.fieldNames())
+    version = store.next_version("seats")
+    current = store.write("seats", fresh, version)
     changed = None
-    if store.exists("seats"):
-        old = store.read("seats", schemas.SEATS)
-        current = store.write("seats", fresh, store.next_version("seats"))
+    if store.exists("applied"):
+        old = spark.read.schema(schemas.SEATS).parquet(store.version_path("seats", store.read("applied").first()["version"]))
         changed = old.exceptAll(current).unionByName(current.exceptAll(old)).select("game_key").distinct()
-    else:
-        store.write("seats", fresh, 0)
-    return store.read("seats", schemas.SEATS), changed
+    return StaticSeats(current, changed, store, version)
 
 
 def _ledger_inputs(history: dict[str, DataFrame]):
@@ -236,15 +248,15 @@ def stream_life_totals(spark: SparkSession, root: str, work: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
     """Life totals of every seat and turn, rebuilt per touched game as turn data streams in."""
     work = _work_folder(spark, work, "stream-life")
-    seats, changed = _stored_seats(spark, root, work)
+    static = _stored_seats(spark, root, work)
 
     def rebuild(history, games, batch_id):
         lengths, taken, overrides, _ = _ledger_inputs(history)
-        ours = seats.join(games, "game_key", "left_semi")
+        ours = static.seats.join(games, "game_key", "left_semi")
         return {"life": ledger.life_totals(ours, lengths, taken, overrides)}
 
     store = _keyed_rebuild(spark, root, ["damage", "turn_marks", "life_overrides"], work, rebuild,
-                           {"life": LIFE}, files_per_batch, changed)
+                           {"life": LIFE}, files_per_batch, static)
     return store.read("life", LIFE)
 
 
@@ -252,15 +264,15 @@ def stream_turn_log(spark: SparkSession, root: str, work: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
     """The turn log, rebuilt per touched game as damage, marks and typed life stream in."""
     work = _work_folder(spark, work, "stream-turn-log")
-    seats, changed = _stored_seats(spark, root, work)
+    static = _stored_seats(spark, root, work)
 
     def rebuild(history, games, batch_id):
         lengths, taken, overrides, marks = _ledger_inputs(history)
-        ours = seats.join(games, "game_key", "left_semi")
+        ours = static.seats.join(games, "game_key", "left_semi")
         return {"turns": ledger.turn_log(ours, lengths, taken, overrides, marks)}
 
     store = _keyed_rebuild(spark, root, ["damage", "turn_marks", "life_overrides"], work, rebuild,
-                           {"turns": schemas.TURNS}, files_per_batch, changed)
+                           {"turns": schemas.TURNS}, files_per_batch, static)
     return store.read("turns", schemas.TURNS)
 
 
@@ -269,15 +281,15 @@ def stream_results(spark: SparkSession, root: str, work: str | None = None,
     """Results kept current as finish places and end-of-game forms stream in; a later save
     or correction replaces the game's result."""
     work = _work_folder(spark, work, "stream-results")
-    seats, changed = _stored_seats(spark, root, work)
+    static = _stored_seats(spark, root, work)
 
     def rebuild(history, games, batch_id):
-        ours = seats.join(games, "game_key", "left_semi")
+        ours = static.seats.join(games, "game_key", "left_semi")
         winners = results.pick_winners(results.placed_seats(ours, history["finishes"]))
         return {"winners": results.record_results(winners, history["game_ends"])}
 
     store = _keyed_rebuild(spark, root, ["finishes", "game_ends"], work, rebuild,
-                           {"winners": schemas.WINNERS}, files_per_batch, changed)
+                           {"winners": schemas.WINNERS}, files_per_batch, static)
     return store.read("winners", schemas.WINNERS)
 
 

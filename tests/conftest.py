@@ -20,7 +20,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[4]", "matchstats-tests", shuffle_partitions=4)
+    # Small partitions, so that small tables still spread over several tasks.
+    small = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1m"}
+    session = build_session("local[4]", "matchstats-tests", shuffle_partitions=4, extra=small)
     session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="matchstats-test-ckpt-"))
     yield session
     session.stop()

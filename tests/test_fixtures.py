@@ -33,14 +33,15 @@ def _finishes(spark, places):
 def small_league(spark):
     day = dt.date(2024, 3, 1)
     games = [
-        ("G0", day, [("Mark", "Gruulment", 4), ("Chris", "Treasures", 1), ("Brett", "Assassins", 2), ("Coltrin", "Elves", 3)]),
-        ("G1", day + dt.timedelta(1), [("Mark", "Gruulment", 1), ("Chris", "Elves", 2), ("Brett", "Assassins", 3)]),
-        ("G2", day + dt.timedelta(2), [("Mark", "Isshin", 2), ("Chris", "Treasures", 1)]),
-        ("G3", day + dt.timedelta(3), [("Mark", "Gruulment", 2), ("Coltrin", "Elves", 1)]),
+        ("G0", day, [("Ida", "Tidecallers", 2), ("Noor", "Ember court", 1), ("Pim", "Bramble", 3)]),
+        ("G1", day + dt.timedelta(1), [("Ida", "Tidecallers", 1), ("Noor", "Bramble", 3), ("Pim", "Bramble", 2),
+                                       ("Teo", "Ember court", 4)]),
+        ("G2", day + dt.timedelta(2), [("Ida", "Lanterns", 2), ("Noor", "Ember court", 1)]),
+        ("G3", day + dt.timedelta(3), [("Noor", "Ember court", 1), ("Teo", "Ember court", 2)]),
     ]
-    finishes = {"G0": [1, 3, 3, 4], "G1": [1, 3, 1], "G2": [None, None], "G3": [1, 2]}
-    ends = spark.createDataFrame([("G0", 8, None, "Combat", "Greg", T0), ("G1", 6, None, "Burn", None, T0),
-                                  ("G3", 11, None, "Win_con", "Win_details", T0)], INPUTS["game_ends"])
+    finishes = {"G0": [2, 1, 3], "G1": [1, 4, 1, 2], "G2": [None, None], "G3": [1, 2]}
+    ends = spark.createDataFrame([("G0", 7, None, "Mill", "Drain", T0), ("G1", 5, None, "Burn", None, T0),
+                                  ("G3", 12, None, "Win_con", "Win_details", T0)], INPUTS["game_ends"])
     done = rosters.ingest(_rosters(spark, games))
     ids = rosters.game_ids(done.accepted)
     seats = done.accepted.join(ids.select("game_key", "game_id"), "game_key")
@@ -52,33 +53,33 @@ def small_league(spark):
 
 def test_winners_follow_the_last_entered_first_place(small_league):
     got = {r.game_key: r.player_name for r in small_league["winners"].collect()}
-    assert got == {"G0": "Mark", "G1": "Brett", "G3": "Mark"}
+    assert got == {"G0": "Noor", "G1": "Pim", "G3": "Noor"}
 
 
 def test_true_win_rate_and_attendance(small_league):
     rates = {r.player_name: (r.games, r.wins, r.win_rate)
              for r in standings.player_win_rate(small_league["outcomes"]).collect()}
-    assert rates == {"Mark": (4, 2, 50.0), "Chris": (3, 0, 0.0), "Brett": (2, 1, 50.0), "Coltrin": (2, 0, 0.0)}
+    assert rates == {"Noor": (4, 2, 50.0), "Ida": (3, 0, 0.0), "Pim": (2, 1, 50.0), "Teo": (2, 0, 0.0)}
     att = {r.player_name: round(r.attendance_pct, 2)
            for r in standings.player_attendance(small_league["seats"], small_league["winners"]).collect()}
-    assert att == {"Mark": 133.33, "Chris": 100.0, "Brett": 66.67, "Coltrin": 66.67}
+    assert att == {"Noor": 133.33, "Ida": 100.0, "Pim": 66.67, "Teo": 66.67}
 
 
 def test_last_stored_rate_of_the_old_merge(small_league):
     hist = standings.attendance_history(small_league["seats"], small_league["winners"])
     last = {r.player_name: r.player_pct for r in
             hist.groupBy("player_name").agg(F.max_by("player_pct", "game_id").alias("player_pct")).collect()}
-    assert last == {"Mark": 150.0, "Chris": 100.0, "Brett": 100.0, "Coltrin": 50.0}
+    assert last == {"Noor": 150.0, "Ida": 100.0, "Pim": 100.0, "Teo": 50.0}
 
 
 def test_deck_rates_keep_owners_apart_and_average_winning_turns(small_league):
     forms = results.latest_game_ends(small_league["ends"])
     ave = {(r.deck_name, r.owner): r.turn_win_ave
            for r in standings.deck_turn_win_ave(small_league["outcomes"], forms).collect()}
-    assert ave == {("Gruulment", "Mark"): 9.5, ("Isshin", "Mark"): 0.0, ("Treasures", "Chris"): 0.0,
-                   ("Elves", "Chris"): 0.0, ("Elves", "Coltrin"): 0.0, ("Assassins", "Brett"): 6.0}
+    assert ave == {("Ember court", "Noor"): 9.5, ("Bramble", "Noor"): 0.0, ("Tidecallers", "Ida"): 0.0,
+                   ("Lanterns", "Ida"): 0.0, ("Ember court", "Teo"): 0.0, ("Bramble", "Pim"): 5.0}
     games = {(r.deck_name, r.owner): r.games for r in standings.deck_win_rate(small_league["outcomes"]).collect()}
-    assert games[("Elves", "Chris")] == 1 and games[("Elves", "Coltrin")] == 2
+    assert games[("Bramble", "Noor")] == 1 and games[("Ember court", "Teo")] == 2
 
 
 def test_vocabulary_flags_and_placeholders(small_league):
@@ -134,99 +135,96 @@ def test_broken_games_are_rejected_with_the_first_reason(spark):
 
 def test_life_ledger(spark):
     day = dt.date(2024, 1, 1)
-    seats = rosters.ingest(_rosters(spark, [("G0", day, [("Mark", "A", 4), ("Chris", "B", 1), ("Brett", "C", 2),
-                                                           ("Coltrin", "D", 3)])])).accepted
-    cells = [(1, 1, "Mark", "Chris", 5), (2, 1, "Brett", "Chris", 3), (3, 1, "Mark", "Mark", 2),
-             (4, 2, "Chris", "Chris", -4), (5, 2, "Chris", "Brett", None), (6, 3, "Coltrin", "Brett", 25),
-             (6, 3, "Coltrin", "Brett", 25), (7, 3, "Nobody", "Ghost", 9)]
+    seats = rosters.ingest(_rosters(spark, [("G0", day, [("Ida", "A", 2), ("Noor", "B", 1), ("Pim", "C", 4),
+                                                           ("Teo", "D", 3)])])).accepted
+    cells = [(1, 1, "Ida", "Noor", 5), (2, 1, "Pim", "Noor", 3), (3, 1, "Ida", "Ida", 2),
+             (4, 2, "Noor", "Noor", -4), (5, 2, "Noor", "Pim", None), (6, 3, "Teo", "Pim", 25),
+             (6, 3, "Teo", "Pim", 25), (7, 3, "Nobody", "Ghost", 9)]
     damage = spark.createDataFrame([(c, "G0", t, s, g, a, T0) for c, t, s, g, a in cells], INPUTS["damage"])
     marks = spark.createDataFrame([("G0", t, 0, None, T0) for t in (1, 2, 3, 4)], INPUTS["turn_marks"])
-    overrides = spark.createDataFrame([("G0", 3, "Brett", 20, T0)], INPUTS["life_overrides"])
+    overrides = spark.createDataFrame([("G0", 3, "Pim", 20, T0)], INPUTS["life_overrides"])
     clean = ledger.dedupe_damage(damage)
     lengths = ledger.game_lengths(marks, damage, overrides)
     life = ledger.life_totals(seats, lengths, ledger.damage_taken(clean), ledger.latest_overrides(overrides))
     got = {(r.turn_seq, r.player_name): r.life for r in life.collect()}
     expected = {1: (38, 32, 40, 40), 2: (38, 36, 40, 40), 3: (38, 36, -5, 40), 4: (38, 36, -5, 40)}
     for turn, values in expected.items():
-        for name, value in zip(["Mark", "Chris", "Brett", "Coltrin"], values):
+        for name, value in zip(["Ida", "Noor", "Pim", "Teo"], values):
             assert got[(turn, name)] == value
     lines = {r.turn_seq: r.summary for r in ledger.turn_summaries(life, seats).collect()}
-    assert lines[3] == "Mark 38, Chris 36, Brett -5, Coltrin 40"
+    assert lines[3] == "Ida 38, Noor 36, Pim -5, Teo 40"
 
 
 def test_rounds_and_active_player(spark):
     day = dt.date(2024, 1, 1)
-    seats = rosters.ingest(_rosters(spark, [("G0", day, [("Mark", "A", 1), ("Brett", "C", 2)])])).accepted
-    marks = spark.createDataFrame([("G0", 1, 0, None, T0), ("G0", 2, 1, "Brett", T0), ("G0", 3, -1, None, T0),
+    seats = rosters.ingest(_rosters(spark, [("G0", day, [("Ida", "A", 1), ("Pim", "C", 2)])])).accepted
+    marks = spark.createDataFrame([("G0", 1, 0, None, T0), ("G0", 2, 1, "Pim", T0), ("G0", 3, -1, None, T0),
                                    ("G0", 4, -1, None, T0)], INPUTS["turn_marks"])
     clean = ledger.clean_marks(marks)
     assert [r["round"] for r in ledger.round_numbers(clean).orderBy("turn_seq").collect()] == [1, 2, 1, 0]
     active = ledger.active_player(clean, seats).orderBy("turn_seq").collect()
-    assert [r.active_player for r in active] == ["Mark", "Brett", "Brett", "Brett"]
+    assert [r.active_player for r in active] == ["Ida", "Pim", "Pim", "Pim"]
 
 
-def test_statistics_screen_lines(spark):
-    """Nineteen made-up games built so Brett's lines read as on the statistics screen."""
+def test_report_lines_count_games_and_groups(spark):
+    """Thirteen made-up games in four groups of players."""
     day = dt.date(2024, 1, 1)
-    spec = [(["Brett", "Chris", "Mark"], 5, 1, "Chris"),
-            (["Brett", "Chris", "Coltrin", "Greg", "Mark"], 5, 1, "Chris"),
-            (["Brett", "Chris", "Coltrin", "Mark"], 3, 1, "Chris"),
-            (["Brett", "Chris", "Coltrin"], 5, 1, "Chris"),
-            (["Brett", "Chris", "Greg", "Mark"], 1, 0, "Greg")]
+    # Players, games in that group, how many of them Noor won, and who won the others.
+    spec = [(["Ida", "Noor"], 4, 3, "Ida"), (["Ida", "Noor", "Teo"], 6, 2, "Teo"),
+            (["Noor", "Teo"], 2, 0, "Teo"), (["Ida", "Noor", "Pim"], 1, 1, "Pim")]
     games, places, n = [], {}, 0
-    for players, count, brett_wins, other in spec:
+    for players, count, wins, other in spec:
         for i in range(count):
             key = f"P{n:03d}"
             n += 1
-            winner = "Brett" if i < brett_wins else other
+            winner = "Noor" if i < wins else other
             games.append((key, day, [(p, f"{p} deck", j + 1) for j, p in enumerate(players)]))
             places[key] = [1 if p == winner else 2 for p in players]
     seats = rosters.ingest(_rosters(spark, games)).accepted
     winners = results.pick_winners(results.placed_seats(seats, _finishes(spark, places)))
     outcomes = standings.seat_outcomes(seats, winners)
     rates = pods.pod_win_rate(outcomes, pods.game_pods(seats))
-    wanted = spark.createDataFrame([("Brett",)], "player_name string")
+    wanted = spark.createDataFrame([("Noor",)], "player_name string")
     lines = {r.line for r in pods.player_report(rates, pods.matchups(rates), wanted).collect()}
     assert lines == {
-        "Brett won 1/5 - 20.00% pod:Brett Chris Mark",
-        "Brett won 1/5 - 20.00% pod:Brett Chris Coltrin Greg Mark",
-        "Brett won 1/3 - 33.33% pod:Brett Chris Coltrin Mark",
-        "Brett won 1/5 - 20.00% pod:Brett Chris Coltrin",
-        "Brett {'Chris': '4/5', 'Mark': '3/4', 'Coltrin': '3/3', 'Greg': '1/2'}",
+        "Noor won 3/4 - 75.00% pod:Ida Noor",
+        "Noor won 2/6 - 33.33% pod:Ida Noor Teo",
+        "Noor won 1/1 - 100.00% pod:Ida Noor Pim",
+        "Noor {'Ida': '3/3', 'Teo': '1/2', 'Pim': '1/1'}",
     }
     h2h = {r.opponent: (r.wins, r.shared_games, r.pods_won, r.shared_pods)
-           for r in pods.matchups(rates).where("player_name = 'Brett'").collect()}
-    assert h2h == {"Chris": (4, 19, 4, 5), "Mark": (3, 14, 3, 4), "Coltrin": (3, 13, 3, 3), "Greg": (1, 6, 1, 2)}
+           for r in pods.matchups(rates).where("player_name = 'Noor'").collect()}
+    assert h2h == {"Ida": (6, 11, 3, 3), "Teo": (2, 8, 1, 2), "Pim": (1, 1, 1, 1)}
 
 
 def test_packed_maps_in_all_dialects(spark):
     legacy = spark.createDataFrame([
-        ("L1", dt.date(2024, 1, 1), "Greg:1,Mark:4,Brett:4,Chris:4", "{Greg: 1, Mark: 4, Brett: 3, Chris: 2}",
-         "{Najeela: 1, Exalted: 4, Shelob: 4, Enrage: 4}", T0),
+        ("L1", dt.date(2024, 1, 1), "Noor:3,Ida:1,Teo:3", "{Noor: 3, Ida: 1, Teo: 2}",
+         "{Ember court: 3, Tidecallers: 1, Bramble: 3}", T0),
         ("L2", dt.date(2024, 1, 2), "{Ann: 2, Bo: 1}", "{1:Bo, 2:Ann}", None, T0),
         ("L3", dt.date(2024, 1, 3), "Cy:1,Cy:2,", None, None, T0),
     ], INPUTS["legacy_results"])
     by_place = {(r.game_key, r.place): r.player_name for r in placements.player_by_placement(legacy).collect()}
-    assert by_place[("L1", 1)] == "Greg" and by_place[("L1", 4)] == "Mark"
-    assert by_place[("L1", 2)] is None and by_place[("L1", 3)] is None
-    tokens = {(r.game_key, r.lookup): r.token for r in placements.placement_by_player(legacy, ["brett"]).collect()}
-    assert tokens[("L1", "Brett")] == "Brett:4" and tokens[("L1", "brett")] is None
+    assert by_place[("L1", 1)] == "Ida" and by_place[("L1", 3)] == "Noor"
+    assert by_place[("L1", 2)] is None
+    tokens = {(r.game_key, r.lookup): r.token for r in placements.placement_by_player(legacy, ["teo"]).collect()}
+    assert tokens[("L1", "Teo")] == "Teo:3" and tokens[("L1", "teo")] is None
     aligned = {(r.game_key, r.player_name): (r.deck_name, r.position, r.finish_place)
                for r in placements.align_placements(legacy).collect()}
-    assert aligned == {("L1", "Greg"): ("Najeela", 1, 1), ("L1", "Mark"): ("Exalted", 4, 4),
-                       ("L1", "Brett"): ("Shelob", 3, 4), ("L1", "Chris"): ("Enrage", 2, 4),
+    assert aligned == {("L1", "Noor"): ("Ember court", 3, 3), ("L1", "Ida"): ("Tidecallers", 1, 1),
+                       ("L1", "Teo"): ("Bramble", 2, 3),
                        ("L2", "Ann"): (None, 2, 2), ("L2", "Bo"): (None, 1, 1)}
     won = {r.game_key: r.winner for r in placements.load_legacy_results(placements.align_placements(legacy), legacy).collect()}
-    assert won == {"L1": "Greg", "L2": "Bo"}
+    assert won == {"L1": "Ida", "L2": "Bo"}
 
 
 def test_packing_rejects_games_with_a_missing_place(spark):
     placed = spark.createDataFrame(
-        [("G1", 1, "Greg", 1), ("G1", 2, "Mark", 4), ("G1", 3, "Brett", 3), ("G1", 4, "Chris", 2),
-         ("G2", 1, "Greg", 1), ("G2", 2, "Chris", None)],
+        [("G1", 1, "Teo", 2), ("G1", 2, "Ida", 1), ("G1", 3, "Noor", 3),
+         ("G2", 1, "Ida", 1), ("G2", 2, "Teo", None)],
         "game_key string, entry_idx int, player_name string, finish_place int")
     got = {r.game_key: r.packed for r in placements.pack_placements(placed).collect()}
-    assert got == {"G1": "Greg:1,Mark:4,Brett:3,Chris:2,"}
+    assert got == {"G1": "Teo:2,Ida:1,Noor:3,"}
     legacy = spark.createDataFrame([("G1", dt.date(2024, 1, 1), got["G1"], None, None, T0)], INPUTS["legacy_results"])
     back = {r.player_name: r.finish_place for r in placements.align_placements(legacy).collect()}
-    assert back == {"Greg": 1, "Mark": 4, "Brett": 3, "Chris": 2}
+    assert back == {"Teo": 2, "Ida": 1, "Noor": 3}

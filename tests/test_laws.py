@@ -16,7 +16,7 @@ from matchstats.sources.tables import read_input
 from tests.helpers import assert_same_rows, spark_rows
 
 # Letters, accents, ASCII and Unicode white space (tab, newline, no-break, ideographic).
-_TEXT = st.text(alphabet=st.sampled_from(list("aAbBzZéÉñÑøØ' -") + ["\t", "\n", " ", "　"]), max_size=12)
+_TEXT = st.text(alphabet=st.sampled_from(list("aAbBzZéÉñÑøØßŉǰΐﬁ' -") + ["\t", "\n", " ", "　"]), max_size=12)
 
 
 @settings(max_examples=25, deadline=None)

@@ -80,18 +80,18 @@ def test_export_job_equals_accepted_seats(spark, small_dir):
 def test_roster_files_parse_and_reject_broken_lines(spark):
     folder = _folder("roster-files-")
     files = {
-        "0000000001.txt": 'Player, Deck, Pos\nMark, Gruulment, 4\nChris, "Treasures, big", 1\nBrett, , 2\n',
+        "0000000001.txt": 'Player, Deck, Pos\nNoor, Ember court, 2\nIda, "Tides, high", 3\nTeo, , 1\n',
         "0000000002.txt": 'Player, Deck, Pos\r\nAnn, "Say ""hi""", 1\r\nonly two, fields\r\n',
         # A made-up file whose first line is not the header.
-        "0000000003.txt": "Mark, Elves, 1\n",
+        "0000000003.txt": "Pim, Bramble, 1\n",
     }
     for name, text in files.items():
         with open(os.path.join(folder, name), "w", encoding="utf-8") as handle:
             handle.write(text)
     got = read_roster_files(spark, folder)
     rows = {(r.game_key, r.entry_idx): (r.player, r.deck, r.pos) for r in got.rows.collect()}
-    assert rows == {("0000000001", 1): ("Mark", "Gruulment", "4"), ("0000000001", 2): ("Chris", "Treasures, big", "1"),
-                    ("0000000001", 3): ("Brett", None, "2"), ("0000000002", 1): ("Ann", 'Say "hi"', "1")}
+    assert rows == {("0000000001", 1): ("Noor", "Ember court", "2"), ("0000000001", 2): ("Ida", "Tides, high", "3"),
+                    ("0000000001", 3): ("Teo", None, "1"), ("0000000002", 1): ("Ann", 'Say "hi"', "1")}
     rejects = {(r.game_key, r.entry_idx): r.reason for r in got.rejects.collect()}
     assert rejects == {("0000000002", 2): "fields", ("0000000003", 0): "header"}
 
