@@ -59,42 +59,41 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 for h in (B.join_hashes(hashes, np.uint64(1)), B.join_hashes(hashes, np.uint64(2)))]
         return hashes, doc, bounds, *[s[bounds[1:]] - s[bounds[:-1]] for s in sums]
 
-    def describe(block: B.Block, replies: list) -> Iterator[dict]:
-        _, _, bounds, low, high = sets_of(block)
-        for key, n, a, b in zip(block.rows, np.diff(bounds), low.view(np.int64), high.view(np.int64)):
-            yield {"id": key, "n": int(n), "a": int(a), "b": int(b)}
-
     def ask_copies(block: B.Block) -> B.Questions:
         _, _, _, low, high = sets_of(block)
         return B.Questions(low, (high >> np.uint64(32)).astype(np.uint32), block.ids)
 
-    def first_copies(block: B.Block, copies: list) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Shingles, documents and bounds, for the first document of each distinct set."""
+    def first_copies(block: B.Block, copies: list) -> tuple[np.ndarray, np.ndarray, tuple]:
+        """Shingles and bounds for the first document of each distinct set; size and hash of every set."""
         hashes, doc, bounds, low, high = sets_of(block)
         questions = B.Questions(low, (high >> np.uint64(32)).astype(np.uint32), block.ids)
         asked, where = B.distinct(questions)
         first = (B.read_reply(questions, copies) == 0) & (block.ids == asked.owners[where]) & (block.ids != B.NO_ID)
         keep = first[doc]
-        return hashes[keep], doc[keep], np.searchsorted(doc[keep], np.arange(len(block.rows) + 1))
+        about = np.diff(bounds), low.view(np.int64), high.view(np.int64)
+        return hashes[keep], np.searchsorted(doc[keep], np.arange(len(block.rows) + 1)), about
 
     def ask_shared(block: B.Block, copies: list) -> B.Questions:
         hashes = first_copies(block, copies)[0]
         distinct, where, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         return B.Questions(hashes, np.zeros(len(hashes), np.uint32), counts[where])
 
-    def candidates(block: B.Block, replies: list) -> Iterator[dict]:
-        hashes, doc, bounds = first_copies(block, replies[0])
+    def describe(block: B.Block, replies: list) -> Iterator[dict]:
+        """Size and hash of every document's set, with the shared shingles of those that may have a partner."""
+        hashes, bounds, about = first_copies(block, replies[0])
         distinct, where, counts = np.unique(hashes, return_inverse=True, return_counts=True)
         rarity = B.read_reply(B.Questions(hashes, np.zeros(len(hashes), np.uint32), counts[where]), replies[1])
         for i, (a, b) in enumerate(zip(bounds[:-1], bounds[1:])):
             n = int(b - a)
+            row = {"id": block.rows[i], **{name: int(values[i]) for name, values in zip("nab", about)}}
             shared = np.flatnonzero(rarity[a:b]) + a
             # A partner contains at least this many of the text's shingles.
             needed = -(-percent * n // 100)
             if n and len(shared) >= needed:
                 order = np.lexsort((hashes[shared], rarity[shared]))
                 rare = hashes[shared][order][:len(shared) - needed + 1]
-                yield {"id": block.rows[i], "n": n, "rare": rare.view(np.int64).tolist(), "shared": hashes[shared].tobytes()}
+                row |= {"rare": rare.view(np.int64).tolist(), "shared": hashes[shared].tobytes()}
+            yield row
 
     def join_parts(table: pa.Table) -> pa.Table:
         ids = np.array(table.column("id").to_pylist(), np.int64)
@@ -103,10 +102,12 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
 
     with B.stored_blocks(docs, id_col, text_col) as blocks:
-        described = stable(B.on_blocks(blocks, describe, "id bigint, n bigint, a bigint, b bigint"))
         copies = B.ask(blocks, ask_copies, B.earlier_elsewhere)
         shared = B.ask(blocks, ask_shared, _rarity, copies)
-        texts = stable(B.on_blocks(blocks, candidates, "id bigint, n bigint, rare array<bigint>, shared binary", copies, shared))
+        schema = "id bigint, n bigint, a bigint, b bigint, rare array<bigint>, shared binary"
+        rows = stable(B.on_blocks(blocks, describe, schema, copies, shared))
+    described = rows.select("id", "n", "a", "b")
+    texts = rows.where("rare IS NOT NULL").select("id", "n", "rare", "shared")
 
     probes = texts.select("id", F.explode("rare").alias("token"))
     hubs = probes.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
