@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchstats.operators import placements as ops
 from matchstats.plans.league import League
+from matchstats.sources.store import job_store
 
 
 def placement_by_player(spark: SparkSession, root: str, extra: list[str] | None = None) -> DataFrame:
@@ -23,10 +24,14 @@ def align_placements(spark: SparkSession, root: str) -> DataFrame:
     return League(spark, root).aligned
 
 
-def load_legacy_results(spark: SparkSession, root: str) -> DataFrame:
-    """Winners of legacy games, picked as for live games (the last listed of the first places)."""
+def load_legacy_results(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Winners of legacy games, picked as for live games (the last listed of the first places).
+
+    Stored as ``legacy_winners``, one row per game however often it is loaded.
+    """
     league = League(spark, root)
-    return ops.load_legacy_results(league.aligned, league.legacy)
+    return job_store(spark, store_root).replace_keys(
+        "legacy_winners", ops.load_legacy_results(league.aligned, league.legacy), league.legacy, "game_key")
 
 
 def pack_placements(spark: SparkSession, root: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Jobs of the registration screen: roster cleaning, ingest, rejects and game numbering.
 
 Each job takes a session and the folder holding the league's Parquet tables and
-returns a lazy DataFrame.
+returns a DataFrame. Jobs with a ``store_root`` write their tables there first (a new
+folder under the shared scratch area by default) and return what was stored.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from matchstats.operators import rosters as ops
 from matchstats.plans.league import League
+from matchstats.sources.store import job_store
 
 
 def normalize_rosters(spark: SparkSession, root: str) -> DataFrame:
@@ -18,14 +20,21 @@ def normalize_rosters(spark: SparkSession, root: str) -> DataFrame:
     return ops.normalize_rosters(League(spark, root).table("rosters"))
 
 
-def ingest_rosters(spark: SparkSession, root: str) -> DataFrame:
-    """One clean row per seat of each accepted game."""
-    return League(spark, root).accepted
+def ingest_rosters(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """One clean row per seat of each accepted game, stored as ``roster_seats``.
+
+    Rejected games go to ``rejects`` with their reason. Every game on these rosters
+    replaces what an earlier load stored of it in either table.
+    """
+    league, store = League(spark, root), job_store(spark, store_root)
+    store.replace_keys("rejects", league.rejects, league.table("rosters"), "game_key")
+    return store.replace_keys("roster_seats", league.accepted, league.table("rosters"), "game_key")
 
 
-def roster_rejects(spark: SparkSession, root: str) -> DataFrame:
-    """Every rejected roster game with the first rule it broke and its seat count."""
-    return League(spark, root).rejects
+def roster_rejects(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Every rejected roster game with the first rule it broke and its seat count, stored as ``rejects``."""
+    league = League(spark, root)
+    return job_store(spark, store_root).replace_keys("rejects", league.rejects, league.table("rosters"), "game_key")
 
 
 def assign_game_ids(spark: SparkSession, root: str) -> DataFrame:
@@ -56,8 +65,10 @@ def export_rosters(spark: SparkSession, root: str, folder: str | None = None) ->
     return read_exported_seats(spark, out)
 
 
-def read_rosters(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows of a folder of per-game roster text files (see ``read_roster_files`` for rejects)."""
+def read_rosters(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Rows of a folder of per-game roster text files; lines that do not parse are stored as ``roster_file_rejects``."""
     from matchstats.sources.roster_files import read_roster_files
 
-    return read_roster_files(spark, folder).rows
+    found = read_roster_files(spark, folder)
+    job_store(spark, store_root).replace("roster_file_rejects", found.rejects)
+    return found.rows

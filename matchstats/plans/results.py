@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from matchstats.operators import ledger
 from matchstats.operators import results as ops
 from matchstats.plans.league import League
+from matchstats.sources.store import job_store
 
 # Tables that carry per-game data besides the roster, in report order.
 TURN_TABLES = ["damage", "turn_marks", "life_overrides", "finishes", "game_ends"]
@@ -18,9 +19,14 @@ def pick_winners(spark: SparkSession, root: str) -> DataFrame:
     return League(spark, root).winners
 
 
-def record_results(spark: SparkSession, root: str) -> DataFrame:
-    """One result per won game: the winner joined with the end-of-game form."""
-    return League(spark, root).results
+def record_results(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """One result per won game: the winner joined with the end-of-game form, stored as ``results``.
+
+    Games with finish places in this data are replaced, so no game gets two results and
+    a withdrawn win goes.
+    """
+    league = League(spark, root)
+    return job_store(spark, store_root).replace_keys("results", league.results, league.table("finishes"), "game_key")
 
 
 def list_winners(spark: SparkSession, root: str) -> DataFrame:

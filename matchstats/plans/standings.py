@@ -1,4 +1,8 @@
-"""Jobs over player and deck standings."""
+"""Jobs over player and deck standings.
+
+Jobs with a ``store_root`` write their tables there first (a new folder under the shared
+scratch area by default) and return what was stored; earlier snapshots stay readable.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +11,7 @@ from pyspark.sql import functions as F
 
 from matchstats.operators import standings as ops
 from matchstats.plans.league import League
+from matchstats.sources.store import job_store
 
 
 def player_win_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -43,35 +48,51 @@ def attendance_history(spark: SparkSession, root: str) -> DataFrame:
     return ops.attendance_history(league.seats, league.winners)
 
 
-def refresh_standings(spark: SparkSession, root: str) -> DataFrame:
-    """Player standings: games, wins, true win rate and the legacy attendance figure."""
-    league = League(spark, root)
-    return ops.refresh_standings(league.outcomes, league.firsts)
+def refresh_standings(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Player standings: games, wins, true win rate and the legacy attendance figure.
 
+    Stored as ``standings``, with each deck's win rate and mean winning turns in ``deck_standings``.
+    """
+    league, store = League(spark, root), job_store(spark, store_root)
+    decks = ops.deck_win_rate(league.outcomes).join(
+        ops.deck_turn_win_ave(league.outcomes, league.forms), ["deck_name", "owner"])
+    store.replace("deck_standings", decks)
+    return store.replace("standings", ops.refresh_standings(league.outcomes, league.firsts))
 
-def merge_players(spark: SparkSession, root: str) -> DataFrame:
-    """Stored player standings after adding this data's seats: games add up, touched rates refresh."""
+
+def merge_players(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The player book after adding this data's seats: games add up, touched rates refresh. Stored as ``players``."""
     league = League(spark, root)
-    return ops.merge_players(league.table("player_book"), league.accepted, league.firsts)
+    return job_store(spark, store_root).replace(
+        "players", ops.merge_players(league.table("player_book"), league.accepted, league.firsts))
 
 
-def merge_decks(spark: SparkSession, root: str) -> DataFrame:
-    """Stored deck standings after adding this data's seats, keyed by deck name and owner."""
+def merge_decks(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """The deck book after adding this data's seats, keyed by deck name and owner. Stored as ``decks``."""
     league = League(spark, root)
     ave = ops.deck_turn_win_ave(league.outcomes, league.forms)
-    return ops.merge_decks(league.table("deck_book"), league.accepted, league.firsts, ave)
+    return job_store(spark, store_root).replace(
+        "decks", ops.merge_decks(league.table("deck_book"), league.accepted, league.firsts, ave))
 
 
-def append_players(spark: SparkSession, root: str) -> DataFrame:
-    """Stored player list plus newly seen players with one game and rate 0.0 (stored repeats kept)."""
-    league = League(spark, root)
-    return ops.append_players(league.table("player_book"), league.accepted)
+def append_players(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Stored player list plus newly seen players with one game and rate 0.0 (stored repeats kept).
 
+    The list is the store's ``player_list``, or the player book when nothing is stored yet.
+    """
+    league, store = League(spark, root), job_store(spark, store_root)
+    book = store.read("player_list") if store.exists("player_list") else league.table("player_book")
+    return store.replace("player_list", ops.append_players(book, league.accepted))
 
-def append_decks(spark: SparkSession, root: str) -> DataFrame:
-    """Stored deck list plus newly seen (deck, owner) pairs with one game and zero rates."""
-    league = League(spark, root)
-    return ops.append_decks(league.table("deck_book"), league.accepted)
+
+def append_decks(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Stored deck list plus newly seen (deck, owner) pairs with one game and zero rates.
+
+    The list is the store's ``deck_list``, or the deck book when nothing is stored yet.
+    """
+    league, store = League(spark, root), job_store(spark, store_root)
+    book = store.read("deck_list") if store.exists("deck_list") else league.table("deck_book")
+    return store.replace("deck_list", ops.append_decks(book, league.accepted))
 
 
 def list_players(spark: SparkSession, root: str) -> DataFrame:

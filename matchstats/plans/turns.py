@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from matchstats.operators import ledger as ops
 from matchstats.plans.league import League
+from matchstats.sources.store import job_store
 
 
-def dedupe_damage(spark: SparkSession, root: str) -> DataFrame:
-    """Damage cells with re-sent copies removed."""
-    return League(spark, root).cells
+def dedupe_damage(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Damage cells with re-sent copies removed, stored as ``damage_cells``."""
+    return job_store(spark, store_root).replace("damage_cells", League(spark, root).cells)
 
 
 def damage_taken(spark: SparkSession, root: str) -> DataFrame:
@@ -69,9 +70,10 @@ def damage_between_players(spark: SparkSession, root: str) -> DataFrame:
     return ops.damage_between_players(League(spark, root).seated_cells)
 
 
-def build_turn_log(spark: SparkSession, root: str) -> DataFrame:
-    """Round, active player and every player's life after each turn."""
-    return League(spark, root).turn_log()
+def build_turn_log(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Round, active player and every player's life after each turn, stored as ``turn_log``."""
+    league = League(spark, root)
+    return job_store(spark, store_root).replace_keys("turn_log", league.turn_log(), league.lengths, "game_key")
 
 
 def comeback_rate(spark: SparkSession, root: str) -> DataFrame:

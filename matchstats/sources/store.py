@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from matchstats.session import fresh_folder
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -80,6 +82,21 @@ class TableStore:
         df.write.mode("overwrite").parquet(self._version_dir(table, version))
         return self.spark.read.schema(df.schema).parquet(self._version_dir(table, version))
 
+    def replace(self, table: str, df: DataFrame) -> DataFrame:
+        """Commit ``df`` as the next version of ``table`` and read it back."""
+        return self.write(table, df, self.next_version(table))
+
+    def replace_keys(self, table: str, fresh: DataFrame, covered: DataFrame, key: str) -> DataFrame:
+        """Replace the stored rows of every key in ``covered`` by ``fresh``; other rows stay.
+
+        Running it again with the same rows leaves the same table. A covered key without
+        fresh rows loses its stored ones, so withdrawn rows do not linger.
+        """
+        if not self.versions(table):
+            return self.replace(table, fresh)
+        kept = self.read(table, fresh.schema).join(covered.select(key).distinct(), key, "left_anti")
+        return self.replace(table, kept.select(*fresh.columns).unionByName(fresh))
+
     def create(self, table: str, schema: T.StructType) -> None:
         """Create an empty version 0 when the table has no snapshot yet."""
         if not self.versions(table):
@@ -94,3 +111,8 @@ class TableStore:
         from pyspark.sql import functions as F
 
         return self.read(table).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(table).alias("table_name"), "rows")
+
+
+def job_store(spark: SparkSession, store_root: str | None) -> TableStore:
+    """The store a job writes to: ``store_root``, or a new folder under the shared scratch area."""
+    return TableStore(spark, store_root or fresh_folder(spark, "league-store"))

@@ -5,9 +5,10 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
-from matchstats.plans import nightly, registration, standings, turns
+from matchstats.plans import legacy, nightly, registration, standings, turns
 from matchstats.plans import results as result_jobs
 from matchstats.sources import schemas
 from matchstats.sources.roster_files import export_seats, read_exported_seats, read_roster_files
@@ -104,3 +105,31 @@ def test_store_reads_latest_committed_snapshot(spark):
     store.write("players", spark.createDataFrame([("Ann", 0.0, 2)], schemas.PLAYERS), 2)
     assert [r.games for r in store.read("players").collect()] == [2]
     assert store.versions("players") == [0, 1, 2]
+
+
+WRITING_JOBS = {
+    "roster_seats": registration.ingest_rosters, "rejects": registration.roster_rejects,
+    "results": result_jobs.record_results, "legacy_winners": legacy.load_legacy_results,
+    "damage_cells": turns.dedupe_damage, "turn_log": turns.build_turn_log,
+    "standings": standings.refresh_standings, "players": standings.merge_players, "decks": standings.merge_decks,
+    "player_list": standings.append_players, "deck_list": standings.append_decks,
+}
+
+
+@pytest.mark.parametrize("table", sorted(WRITING_JOBS))
+def test_a_second_run_stores_no_second_copy(spark, small_dir, table):
+    store_root = _folder("job-")
+    once = spark_rows(WRITING_JOBS[table](spark, small_dir, store_root))
+    WRITING_JOBS[table](spark, small_dir, store_root)
+    store = TableStore(spark, store_root)
+    assert len(store.versions(table)) == 2
+    assert_same_rows(spark_rows(store.read(table)), once, table)
+
+
+def test_replacing_keys_keeps_others_and_drops_withdrawn_rows(spark):
+    store = TableStore(spark, _folder("keys-"))
+    frame = lambda rows: spark.createDataFrame(rows, "game_key string, winner string")
+    store.replace("results", frame([("G1", "Ann"), ("G2", "Bo"), ("G3", "Cy")]))
+    # G1 is corrected, G2 no longer has a winner, G3 is not part of this load.
+    store.replace_keys("results", frame([("G1", "Zoe")]), frame([("G1", None), ("G2", None)]), "game_key")
+    assert sorted(map(tuple, store.read("results").collect())) == [("G1", "Zoe"), ("G3", "Cy")]
