@@ -249,3 +249,62 @@ def comeback_rate(life: DataFrame, outcomes: DataFrame) -> DataFrame:
            .groupBy("player_name").agg(F.count(F.lit(1)).alias("games_trailing"),
                                        F.count_if("won").alias("comebacks")))
     return agg.withColumn("comeback_rate", F.col("comebacks") * 100.0 / F.col("games_trailing"))
+
+
+def turn_pace(active: DataFrame, turn_marks: DataFrame) -> DataFrame:
+    """How long each active player's turns take, from the end of the turn before to its own end.
+
+    A turn without a logged turn just before it has no length, and lengths of 0 or less
+    are left out. Neighbours meet in a join on (game, turn), so a long game is no single task.
+    """
+    ends = turn_marks.groupBy("game_key", "turn_seq").agg(F.unix_micros(F.max("ts")).alias("_end"))
+    before = ends.select("game_key", (F.col("turn_seq") + 1).alias("turn_seq"), F.col("_end").alias("_start"))
+    length = (F.col("_end") - F.col("_start")).alias("_length")
+    turns = (ends.join(before, ["game_key", "turn_seq"]).join(active, ["game_key", "turn_seq"])
+             .select("active_player", length).where("_length > 0"))
+    return turns.groupBy(F.col("active_player").alias("player_name")).agg(
+        F.count(F.lit(1)).alias("turns"), (F.avg("_length") / 1e6).alias("avg_seconds"),
+        (F.max("_length") / 1e6).alias("longest_seconds"))
+
+
+def knockouts(life: DataFrame, seated: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """The first turn that left each player without life, and the opponent who dealt most to them in it.
+
+    Healing, self-damage and typed life totals knock nobody out: ``knocked_out_by`` is null
+    when no other seated player has a positive sum. Ties go to the smallest name.
+    """
+    first = (life.where("life <= 0").groupBy("game_key", "player_name")
+             .agg(F.min(F.struct("turn_seq", "life")).alias("f"))
+             .select("game_key", "player_name", "f.turn_seq", "f.life"))
+    hits = seated.where("source <> target AND amount > 0").select(
+        "game_key", "turn_seq", F.col("target").alias("player_name"), F.struct((-F.col("amount")).alias("a"), "source").alias("hit"))
+    hardest = (first.join(hits, ["game_key", "turn_seq", "player_name"], "left")
+               .groupBy("game_key", "player_name", "turn_seq", "life").agg(F.min("hit").alias("h")))
+    return (hardest.join(outcomes.select("game_key", "player_name", "won"), ["game_key", "player_name"])
+            .select("game_key", "player_name", "turn_seq", "life", F.col("h.source").alias("knocked_out_by"), "won"))
+
+
+def game_recaps(results: DataFrame, seats: DataFrame, turn_marks: DataFrame, totals: DataFrame,
+                life: DataFrame) -> DataFrame:
+    """One report per result: table size, playing time, damage, hardest hitter and how close it was.
+
+    ``seconds`` is null without turn marks, the life columns are null without turns, and
+    ``top_dealer`` is null when nobody dealt damage. The life grid shrinks to one row per
+    seat before it meets the results.
+    """
+    games = seats.groupBy("game_key").agg(F.max("game_date").alias("game_date"), F.count(F.lit(1)).cast("int").alias("pod_size"))
+    times = turn_marks.groupBy("game_key").agg(
+        F.floor((F.unix_micros(F.max("ts")) - F.unix_micros(F.min("ts"))) / 1000000).alias("seconds"))
+    dealer = F.when(F.col("dealt") > 0, F.struct((-F.col("dealt")).alias("d"), "player_name"))
+    damage = totals.groupBy("game_key").agg(F.sum("taken").alias("damage"), F.min(dealer).alias("_top"))
+    ends = (life.groupBy("game_key", "player_name")
+            .agg(F.max(F.struct("turn_seq", "life")).alias("_last"), F.min("life").alias("_low"))
+            .join(results.select("game_key", "winner"), "game_key"))
+    won = F.col("player_name") == F.col("winner")
+    close = ends.groupBy("game_key").agg(
+        F.max(F.when(won, F.col("_last.life"))).alias("winner_life"), F.max(F.when(won, F.col("_low"))).alias("winner_low"),
+        F.count_if(F.col("_last.life") > 0).cast("int").alias("alive"))
+    return (results.join(games, "game_key").join(damage, "game_key")
+            .join(times, "game_key", "left").join(close, "game_key", "left")
+            .select("game_id", "game_key", "game_date", "pod_size", "winner", "deck_name", "turns", "seconds", "damage",
+                    F.col("_top.player_name").alias("top_dealer"), "winner_life", "winner_low", "alive"))

@@ -253,3 +253,21 @@ def recent_form(outcomes: DataFrame, last: int = 20) -> DataFrame:
     return out.select("player_name", F.coalesce("_g", F.lit(0)).cast("int").alias("games"),
                       F.coalesce("_w", F.lit(0)).cast("int").alias("wins"),
                       percent("_w", "_g").alias("win_rate"))
+
+
+def career_standings(outcomes: DataFrame, legacy_seats: DataFrame, legacy_winners: DataFrame) -> DataFrame:
+    """Each player's games, wins and first and last day of play over live and legacy games.
+
+    Legacy seats carry ``played_on``. Seats and wins without a name are left out, and games
+    without a winner count as played.
+    """
+    live = outcomes.select("player_name", F.lit(1).alias("_live"), F.lit(0).alias("_old"),
+                           F.col("won").cast("int").alias("_won"), F.col("game_date").alias("_day"))
+    old = legacy_seats.where("player_name <> ''").select("player_name", F.lit(0), F.lit(1), F.lit(0), "played_on")
+    won = legacy_winners.where("winner <> ''").select("winner", F.lit(0), F.lit(0), F.lit(1), "played_on")
+    sums = live.union(old).union(won).groupBy("player_name").agg(
+        F.sum("_live").alias("live_games"), F.sum("_old").alias("legacy_games"), F.sum("_won").alias("wins"),
+        F.min("_day").alias("first_played"), F.max("_day").alias("last_played"))
+    return sums.select("player_name", "live_games", "legacy_games", "wins",
+                       percent(F.col("wins"), F.col("live_games") + F.col("legacy_games")).alias("win_rate"),
+                       "first_played", "last_played")

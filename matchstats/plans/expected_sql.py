@@ -559,3 +559,54 @@ trailed as (select distinct l.game_key, l.player_name from life l join lows w us
 select o.player_name, count(*) as games_trailing, count(*) filter (where o.won) as comebacks,
        count(*) filter (where o.won) * 100.0 / count(*) as comeback_rate
 from outcomes o join trailed t using (game_key, player_name) where o.finished group by o.player_name"""
+
+TURN_LENGTHS = "with active as (" + ACTIVE_PLAYERS + """),
+ends as (select game_key, turn_seq, max(ts) as ts from turn_marks group by all),
+lengths as (
+  select a.active_player as player_name, epoch_us(e.ts) - epoch_us(b.ts) as us
+  from active a join ends e using (game_key, turn_seq)
+  join ends b on b.game_key = a.game_key and b.turn_seq = a.turn_seq - 1)
+select player_name, count(*) as turns, avg(us) / 1e6 as avg_seconds, max(us) / 1e6 as longest_seconds
+from lengths where us > 0 group by player_name"""
+
+KNOCKOUTS = "with " + _RESULT_CTES + _LEDGER_ONLY + """,
+gone as (select game_key, player_name, min(turn_seq) as turn_seq from life where life <= 0 group by all),
+hits as (
+  select c.game_key, c.turn_seq, c.target as player_name, c.source, sum(coalesce(c.amount, 0)) as dealt
+  from cells c join accepted a on a.game_key = c.game_key and a.player_name = c.source
+  where c.source <> c.target group by all),
+hardest as (
+  select *, row_number() over (partition by game_key, turn_seq, player_name order by dealt desc, source) as rn
+  from hits where dealt > 0)
+select g.game_key, g.player_name, g.turn_seq, l.life, h.source as knocked_out_by, o.won
+from gone g join life l using (game_key, player_name, turn_seq)
+join outcomes o using (game_key, player_name)
+left join hardest h on h.game_key = g.game_key and h.turn_seq = g.turn_seq and h.player_name = g.player_name and h.rn = 1"""
+
+GAME_RECAPS = "with " + _RESULT_CTES + _LEDGER_ONLY + ", totals as (" + DAMAGE_PER_SEAT + """),
+sizes as (select game_key, max(game_date) as game_date, cast(count(*) as integer) as pod_size from accepted group by game_key),
+times as (select game_key, (epoch_us(max(ts)) - epoch_us(min(ts))) // 1000000 as seconds from turn_marks group by game_key)
+select r.game_id, r.game_key, s.game_date, s.pod_size, r.winner, r.deck_name, r.turns, t.seconds,
+       (select sum(taken) from totals x where x.game_key = r.game_key) as damage,
+       d.player_name as top_dealer, e.life as winner_life, w.low as winner_low, e.alive
+from results r join sizes s using (game_key) left join times t using (game_key)
+left join (select *, row_number() over (partition by game_key order by dealt desc, player_name) as rn
+           from totals where dealt > 0) d on d.game_key = r.game_key and d.rn = 1
+left join (select game_key, player_name, min(life) as low from life group by all) w
+  on w.game_key = r.game_key and w.player_name = r.winner
+left join (select l.game_key, l.player_name, l.life,
+                  cast(count(*) filter (where l.life > 0) over (partition by l.game_key) as integer) as alive
+           from life l join lengths n on n.game_key = l.game_key and n.turns = l.turn_seq) e
+  on e.game_key = r.game_key and e.player_name = r.winner"""
+
+CAREERS = "with " + _RESULT_CTES + ", old_seats as (" + ALIGNED_SEATS + "), old_wins as (" + LEGACY_WINNERS + """),
+played as (
+  select player_name, game_date as day, 1 as live, 0 as old, won::int as won from outcomes
+  union all
+  select s.player_name, l.played_on, 0, 1, (w.winner is not null)::int
+  from old_seats s join (select distinct game_key, played_on from legacy_results) l using (game_key)
+  left join old_wins w on w.game_key = s.game_key and w.winner = s.player_name
+  where s.player_name <> '')
+select player_name, sum(live) as live_games, sum(old) as legacy_games, sum(won) as wins,
+       100.0 * sum(won) / count(*) as win_rate, min(day) as first_played, max(day) as last_played
+from played group by player_name"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from matchstats.operators import placements, spelling
 from matchstats.operators import standings as ops
 from matchstats.plans.league import League
 from matchstats.sources.store import job_store
@@ -158,3 +159,24 @@ def win_streaks(spark: SparkSession, root: str) -> DataFrame:
 def recent_form(spark: SparkSession, root: str) -> DataFrame:
     """Each player's wins over their 20 most recent finished games."""
     return ops.recent_form(League(spark, root).ordered_outcomes)
+
+
+def career_standings(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Each player's career over live games and those of the older tracker.
+
+    The older games are stored as ``legacy_seats`` and ``legacy_winners``, once per game
+    however often they are loaded, and the careers count what is stored.
+    """
+    league, store = League(spark, root), job_store(spark, store_root)
+    played = league.legacy.select("game_key", "played_on").distinct()
+    seats = store.replace_keys("legacy_seats", league.aligned.join(played, "game_key"), league.legacy, "game_key")
+    winners = store.replace_keys("legacy_winners", placements.load_legacy_results(league.aligned, league.legacy),
+                                 league.legacy, "game_key")
+    return ops.career_standings(league.outcomes, seats, winners)
+
+
+def misspelled_players(spark: SparkSession, root: str) -> DataFrame:
+    """Names that are probably one person typed two ways, so that split standings can be joined."""
+    league = League(spark, root)
+    players = ops.merge_players(league.table("player_book"), league.accepted, league.firsts)
+    return spelling.misspelled_players(players, league.accepted)

@@ -80,3 +80,22 @@ def comeback_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per player: finished games in which they were lowest in life at some turn, and how many they won."""
     league = League(spark, root)
     return ops.comeback_rate(league.life, league.outcomes)
+
+
+def turn_pace(spark: SparkSession, root: str) -> DataFrame:
+    """Number, mean length and longest length of each player's turns, in seconds."""
+    league = League(spark, root)
+    return ops.turn_pace(ops.active_player(league.marks, league.accepted), league.table("turn_marks"))
+
+
+def knockouts(spark: SparkSession, root: str) -> DataFrame:
+    """Who was knocked out in which turn, by whom, and whether they still won."""
+    league = League(spark, root)
+    return ops.knockouts(league.life, league.seated_cells, league.outcomes)
+
+
+def game_recaps(spark: SparkSession, root: str) -> DataFrame:
+    """Match report of every game with a result."""
+    league = League(spark, root)
+    totals = ops.game_damage_totals(league.cells, league.accepted)
+    return ops.game_recaps(league.results, league.accepted, league.table("turn_marks"), totals, league.life)

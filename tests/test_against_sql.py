@@ -79,6 +79,10 @@ CASES = {
     "rivalries": (groups.rivalries, X.RIVALRIES),
     "favorite_pods": (groups.favorite_pods, X.MOST_PLAYED_PODS),
     "comeback_rate": (turns.comeback_rate, X.COMEBACKS),
+    "turn_pace": (turns.turn_pace, X.TURN_LENGTHS),
+    "knockouts": (turns.knockouts, X.KNOCKOUTS),
+    "game_recaps": (turns.game_recaps, X.GAME_RECAPS),
+    "career_standings": (standings.career_standings, X.CAREERS),
 }
 
 
