@@ -67,7 +67,20 @@ def number_new_games(stored_seats: DataFrame, accepted: DataFrame) -> DataFrame:
 
 
 def stage_register(store: TableStore, league: League) -> DataFrame:
-    """Store accepted seats with continued game ids, quarantine rejects, upsert players and decks.
+    """Store accepted seats with continued game ids, quarantine rejects, upsert players and decks."""
+    seats = stage_seats(store, league)
+    winners = _winners(seats, league)
+    store.write("players", standings.merge_players(league.table("player_book"), seats, winners),
+                store.next_version("players"))
+    outcomes = standings.seat_outcomes(seats, winners)
+    ave = standings.deck_turn_win_ave(outcomes, league.forms)
+    store.write("decks", standings.merge_decks(league.table("deck_book"), seats, winners, ave),
+                store.next_version("decks"))
+    return seats
+
+
+def stage_seats(store: TableStore, league: League) -> DataFrame:
+    """Store accepted seats with continued game ids and quarantine rejects.
 
     Every game on this load's rosters is replaced: a corrected game keeps its id, and one
     that is now broken moves from the seats to the rejects.
@@ -81,13 +94,6 @@ def stage_register(store: TableStore, league: League) -> DataFrame:
     rejects = _replace_keys(store.read("rejects", schemas.REJECTS).join(seats.select("game_key"), "game_key", "left_anti"),
                             league.rejects, ["game_key"])
     store.write("rejects", rejects, store.next_version("rejects"))
-    winners = _winners(seats, league)
-    store.write("players", standings.merge_players(league.table("player_book"), seats, winners),
-                store.next_version("players"))
-    outcomes = standings.seat_outcomes(seats, winners)
-    ave = standings.deck_turn_win_ave(outcomes, league.forms)
-    store.write("decks", standings.merge_decks(league.table("deck_book"), seats, winners, ave),
-                store.next_version("decks"))
     return seats
 
 

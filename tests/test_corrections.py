@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from matchstats.operators import ledger
-from matchstats.plans import nightly, results, standings, turns
+from matchstats.plans import deliveries, nightly, results, standings, turns
 from matchstats.session import build_session
 from matchstats.sources.schemas import INPUTS
 from matchstats.sources.store import TableStore
@@ -76,3 +76,23 @@ def test_turns_below_one(spark):
 def test_a_callers_settings_survive(spark):
     before = spark.conf.get("spark.sql.shuffle.partitions")
     assert build_session("local[4]").conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_a_delivery_of_one_seat_rebuilds_its_game_from_all_raw_rows(spark):
+    def delivery(seats, finishes):
+        root = _write_league(spark, seats, finishes)
+        return {name: spark.read.parquet(f"{root}/{name}.parquet") for name in deliveries.DELIVERED}
+
+    later = T0 + dt.timedelta(hours=1)
+    first = delivery([("A", 1, "Ann", "1"), ("A", 2, "Bo", "x"), ("B", 1, "Ann", "1"), ("B", 2, "Bo", "2"), ("C", 1, "Cy", "1")],
+                     [("A", 1, 1), ("B", 2, 1)])
+    # Only the broken seat of game A is sent again; game B's player turns out to be Zoe.
+    second = {name: rows.limit(0) for name, rows in first.items()}
+    second["rosters"] = spark.createDataFrame([("A", DAY, 2, "Bo", "Deck", "2", later), ("B", DAY, 2, "Zoe", "Deck", "2", later)],
+                                              INPUTS["rosters"])
+    folder = tempfile.mkdtemp(prefix="deliveries-")
+    got = {tuple(r) for r in deliveries.load_corrections(spark, first, second, folder).collect()}
+    assert got == {("seats", "A", "added"), ("rejects", "A", "removed"), ("winners", "A", "added"), ("turns", "A", "added"),
+                   ("seats", "B", "changed"), ("winners", "B", "changed"), ("turns", "B", "changed")}
+    store = TableStore(spark, folder)
+    assert {(r.game_key, r.winner) for r in store.read("winners").collect()} == {("A", "Ann"), ("B", "Zoe")}
