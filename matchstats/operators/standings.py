@@ -159,9 +159,9 @@ def decks_by_owner(decks: DataFrame, owner: str) -> DataFrame:
 
 
 def games_by_player(players: DataFrame, names: list[str]) -> DataFrame:
-    """Stored game counts of the listed names; a small list is a filter pushed to the scan."""
+    """Stored game counts of the listed names."""
     wanted = players.sparkSession.createDataFrame([(n,) for n in dict.fromkeys(names)], "name string")
-    return players.join(F.broadcast(wanted), "name", "left_semi").select("name", "games")
+    return players.join(wanted, "name", "left_semi").select("name", "games")
 
 
 def attendance_history(seats: DataFrame, winners: DataFrame) -> DataFrame:
@@ -200,11 +200,15 @@ def standings_by_month(outcomes: DataFrame) -> DataFrame:
 
 
 def deck_meta_share(seats: DataFrame) -> DataFrame:
-    """Seats per (month, deck name) and their share of the month."""
+    """Seats per (month, deck name) and their share of the month.
+
+    The month's total is an aggregate joined back, so a month's decks are never gathered in one task.
+    """
     per = (seats.where(F.col("deck_name").isNotNull())
            .groupBy(month_start("game_date").alias("month"), "deck_name").agg(F.count(F.lit(1)).alias("seats")))
-    month_total = F.sum("seats").over(Window.partitionBy("month"))
-    return per.withColumn("share", F.col("seats") / month_total)
+    totals = per.groupBy(F.col("month").alias("_month")).agg(F.sum("seats").alias("_total"))
+    return (per.join(totals, F.col("month").eqNullSafe(F.col("_month")))
+            .select("month", "deck_name", "seats", (F.col("seats") / F.col("_total")).alias("share")))
 
 
 def favorite_decks(seats: DataFrame) -> DataFrame:
