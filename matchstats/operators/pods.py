@@ -8,10 +8,11 @@ expansion is bounded by the size of one table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchstats.functions.names import percent
+from matchstats.operators.components import connected_components
 from matchstats.session import stable
 
 
@@ -150,34 +151,17 @@ def distinct_players_by_month(seats: DataFrame) -> DataFrame:
             .groupBy("month").agg(F.count(F.lit(1)).alias("players")))
 
 
-def playgroups(seats: DataFrame, cut_every: int = 4) -> DataFrame:
+def playgroups(seats: DataFrame) -> DataFrame:
     """Connected components of the player graph, labelled by their smallest player name.
 
-    Label propagation on the player-game bipartite graph: a game takes the smallest
-    label of its players, a player the smallest label of its games, until no label
-    changes (the number of rounds follows the components' diameter). No player pairs
-    are formed; every round is two aggregations and a join, and the lineage is cut
-    into the shared checkpoint folder every few rounds.
+    Each player of a game is linked with the game's smallest name, so no player pairs are
+    formed. The links are stored once, and the number of search rounds grows with the
+    logarithm of the longest chain of players.
     """
-    edges = seats.select("game_key", "player_name").distinct()
-    labels = edges.select("player_name").distinct().withColumn("label", F.col("player_name"))
-    held = None
-    rounds = 0
-    while True:
-        rounds += 1
-        game_label = edges.join(labels, "player_name").groupBy("game_key").agg(F.min("label").alias("g"))
-        proposed = edges.join(game_label, "game_key").groupBy("player_name").agg(F.min("g").alias("p"))
-        updated = (labels.join(proposed, "player_name", "left")
-                   .select("player_name", F.least("label", F.coalesce("p", "label")).alias("label"),
-                           (F.coalesce(F.col("p") < F.col("label"), F.lit(False))).alias("_changed")))
-        updated = stable(updated) if rounds % cut_every == 0 else updated.persist()
-        # A full count fills every partition of the persisted round before its parent is dropped.
-        changed = updated.where("_changed").count()
-        if held is not None:
-            held.unpersist()
-        held = updated if rounds % cut_every else None
-        labels = updated.drop("_changed")
-        if changed == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("player_name", F.col("label").alias("playgroup"), "size")
+    hub = F.min("player_name").over(Window.partitionBy("game_key"))
+    links = stable(seats.select(F.col("player_name").alias("a"), hub.alias("b")).distinct())
+    found = connected_components(links).withColumnRenamed("id", "a")
+    labels = links.select("a").distinct().join(found, "a", "left").select(
+        F.col("a").alias("player_name"), F.coalesce("component", "a").alias("playgroup"))
+    sizes = labels.groupBy("playgroup").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "playgroup").select("player_name", "playgroup", "size")

@@ -20,9 +20,21 @@ from pyspark.sql import functions as F
 
 from matchstats.session import stable
 
+# Factor tables up to this many rows (a few megabytes) are broadcast; larger ones are shuffled.
+BROADCAST_ROWS = 100_000
 FACTORS = {"player": ["player_name"], "deck": ["deck_name"], "position": ["pod_size", "order_position"]}
 
 
+def _stored(factor: DataFrame) -> DataFrame:
+    """The factor table, stored, and marked for broadcast if it is small.
+
+    Turn positions have very few distinct values, so a shuffle on them would put most
+    seats in a few tasks.
+    """
+    table = stable(factor)
+    return F.broadcast(table) if table.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS else table
+
+
 def _apply(seats: DataFrame, factors: dict[str, DataFrame]) -> DataFrame:
     """Add ``_score`` (product of the known factors, 1.0 where unknown) and ``p_win``."""
     scored = seats
@@ -52,14 +64,15 @@ def fit(train: DataFrame, prior: float = 3.0, rounds: int = 1) -> dict[str, Data
                       .select(*keys, ((F.col("_wins") + prior) / (F.col("_exp") + prior)).alias(f"_r_{name}")))
             # Each refit reads the others' latest tables; checkpointing the small factor
             # table keeps the plan from nesting all earlier rounds.
-            factors[name] = stable(fitted)
+            factors[name] = _stored(fitted)
     return factors
 
 
 def win_probability(outcomes: DataFrame, pods: DataFrame, cutoff: str = "2026-01-01",
                     prior: float = 3.0, rounds: int = 1) -> DataFrame:
     """p_win of every seat of finished games on or after ``cutoff``, learned from those before."""
-    finished = (outcomes.where(F.col("finished")).join(pods.select("game_key", "pod_size"), "game_key"))
+    finished = stable(outcomes.where(F.col("finished")).join(pods.select("game_key", "pod_size"), "game_key").select(
+        "game_key", "game_date", "entry_idx", "player_name", "deck_name", "pod_size", "order_position", "won"))
     train = finished.where(F.col("game_date") < F.lit(cutoff).cast("date"))
     held_out = finished.where(F.col("game_date") >= F.lit(cutoff).cast("date"))
     factors = fit(train, prior, rounds)

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import math
 import os
+import random
 from collections import defaultdict
 
 from pyspark.sql import functions as F
 
+from matchstats.operators import components, pods
 from matchstats.plans import groups, registration, results, turns
 from tests.conftest import data_root
 
@@ -37,6 +39,19 @@ def test_playgroups_equal_union_find(spark, small_dir):
     assert got == expected
 
 
+def test_a_long_chain_of_players_takes_few_rounds(spark, monkeypatch):
+    """500 players who each met only the next one, in shuffled order, and one who played alone."""
+    names = [f"P{i:03d}" for i in range(500)]
+    random.Random(4).shuffle(names)
+    games = [(f"g{i}", player) for i in range(499) for player in names[i:i + 2]] + [("alone", "Zoe")]
+    rounds = []
+    store = components.stable
+    monkeypatch.setattr(components, "stable", lambda df: rounds.append(1) or store(df))
+    got = pods.playgroups(spark.createDataFrame(games, "game_key string, player_name string")).collect()
+    assert {tuple(r) for r in got} == {(name, "P000", 500) for name in names} | {("Zoe", "Zoe", 1)}
+    assert len(rounds) <= 2 * math.log2(500)
+
+
 def test_exact_counts_meet_the_approximate_bounds(spark, medium_dir):
     seats = registration.ingest_rosters(spark, medium_dir)
     exact = {r.month: r.n for r in seats.groupBy(F.trunc("game_date", "month").alias("month"))
