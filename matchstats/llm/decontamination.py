@@ -18,9 +18,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchstats.session import stable
+
 WINDOW_WORDS = 10
-# Largest amount of benchmark text held by one automaton (and sent to every task).
-AUTOMATON_TEXT_BYTES = 4 << 20
+# Largest amount of benchmark text held by one automaton (and sent to every task), which
+# takes about 400 times as much memory.
+AUTOMATON_TEXT_BYTES = 1 << 20
 
 _WORD_BYTES = bytes(range(48, 58)) + bytes(range(97, 123)) + bytes(range(128, 256))
 _NORMAL = bytes(c if c in _WORD_BYTES else (c + 32 if 65 <= c <= 90 else 32) for c in range(256))
@@ -39,8 +42,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     nothing. Null or empty texts have no words. Repeated rows are kept as they are, items
     with a null id are reported as ``null``, and other columns of both inputs are ignored.
 
-    Benchmark text above ``automaton_bytes`` is split over several automata, each applied
-    in its own pass over the documents, so no task ever holds more than one part.
+    Benchmark text above ``automaton_bytes`` is split over several automata. Each is applied
+    in its own pass, with the documents stored in between, so no task ever holds more than one.
     """
     items = benchmark.select(F.coalesce(F.col(item_col).cast("string"), F.lit("null")).alias("item"),
                              F.coalesce(F.col(item_text_col), F.lit("")).alias("text")).distinct()
@@ -53,6 +56,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     for part in range(parts):
         chosen = items if parts == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
         patterns = _patterns(chosen.toLocalIterator(), window)
+        if part:
+            out = stable(out)
         out = out.mapInArrow(_scanner(patterns, keep_text=part < parts - 1), schema)
     n_hit = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
     return out.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "spans")

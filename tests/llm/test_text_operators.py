@@ -205,3 +205,20 @@ def test_main_text_of_pages(spark):
                                       near_duplicates.link_near_duplicates, mixing.mix_sources])
 def test_empty_tables_give_empty_results(corpus, operator):
     assert operator(corpus[0].limit(0)).count() == 0
+
+
+def test_empty_tables_train_and_judge_nothing(spark, corpus):
+    df, none = corpus[0], corpus[0].limit(0)
+    labels = spark.createDataFrame([], "doc_id bigint, quality int")
+    assert quality.learn_cutoffs(none, labels) == {} == quality.learn_cutoffs(df, labels)
+    assert quality.judge_quality(none, {}).count() == 0
+    untrained = language.fit_language_model(none)
+    assert {(r.lang_pred, r.score) for r in language.identify_language(df, untrained).collect()} == {("und", 0.0)}
+    assert language.identify_language(none, untrained).count() == 0
+    items = spark.createDataFrame([], "item_id int, text string")
+    assert decontamination.find_benchmark_passages(df, items).where("n_hit > 0 OR size(items) > 0").count() == 0
+    assert decontamination.find_benchmark_passages(none, items).count() == 0
+    pages = spark.createDataFrame([], "page_id int, url string, html string")
+    assert page_text.extract_main_text(pages, page_text.train_page_model(20)).count() == 0
+    turns = spark.createDataFrame([], "conv_id int, turn int, role string, text string")
+    assert chat.summarize_windows(chat.format_conversations(turns)).count() == 0
