@@ -3,7 +3,7 @@
 ``League`` reads the raw inputs of one folder with explicit schemas and exposes the
 derived frames (accepted seats, game ids, results, ...) as cached properties, so a job
 that needs several of them builds each plan once and Spark can reuse its exchanges.
-Nothing here collects data; every property is a lazy DataFrame.
+Nothing here collects data. Frames with game ids run the numbering while they are built.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from matchstats.operators import ledger, placements, pods, results, rosters, standings
+from matchstats.session import stable
 from matchstats.sources.tables import read_input
 
 
@@ -80,8 +81,8 @@ class League:
 
     @cached_property
     def ordered_outcomes(self) -> DataFrame:
-        """Seat outcomes with game ids, for reports that follow game order."""
-        return standings.seat_outcomes(self.seats, self.firsts)
+        """Seat outcomes with game ids, stored once for reports that read them several times in game order."""
+        return stable(standings.seat_outcomes(self.seats, self.firsts))
 
     @cached_property
     def pods(self) -> DataFrame:
