@@ -9,6 +9,7 @@ confirms it. Everything runs on Spark SQL functions and Spark's own feature tran
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -38,7 +39,7 @@ NOTICES = {
                  "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "cc-by-nc": ("Licensed under CC BY-NC 4.0.",
                  "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
-    "public-domain": ("This work has been released into the public domain under CC0.",),
+    "public-domain": ("This work has been released into the public domain under CC0.", "CC0"),
     "reserved": ("Copyright. All rights reserved.", "No part of this publication may be reproduced without prior written permission of the publisher"),
 }
 # Sentences with the same words that grant nothing.
@@ -51,8 +52,8 @@ OTHER_USES = (
     "His poetic license with the facts was widely noted.", "The apache helicopter returned to its base.",
     "Students at MIT released a new version of the robot.", "The work was published in the public interest.",
 )
-# Every notice has one of these words, so paragraphs without them need no prediction.
-KEYWORD = r"(?i)licen[cs]|copyright|permi(?:ssion|tted)|public domain"
+# Frequent words, which tell a notice from other text only where it has few others.
+COMMON = frozenset("a all and any are as be been by has in into is it may no not of or part the this to under use with without work you".split())
 PARAGRAPH_WORDS = 60
 VARIANTS = 40
 FEATURES = 1 << 12
@@ -80,6 +81,24 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
+def _telling_words(notice: str) -> set[str]:
+    """Words of a notice of which any text as similar as ``MIN_SIMILARITY`` has at least one."""
+    words = re.findall(r"[^\W_]+", notice.lower())
+    grams = {tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
+    told: set[str] = set()
+    for word in sorted(set(words), key=lambda w: (w in COMMON, -len(w), w)):
+        if sum(told.isdisjoint(gram) for gram in grams) < MIN_SIMILARITY * len(grams):
+            break
+        told.add(word)
+    return told
+
+
+def _may_have_notice(text: Column) -> Column:
+    """False only for texts that are too far from every known notice to need a prediction."""
+    told = sorted(set().union(*(_telling_words(text) for texts in NOTICES.values() for text in texts)))
+    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(told)})(?![\p{{L}}\p{{N}}])")
+
+
 def train_license_model(spark: SparkSession, variants: int = VARIANTS) -> LicenseModel:
     """Fit the classifier on ``variants`` copies of each notice with about an eighth of the words left out."""
     families = (UNKNOWN, *NOTICES)
@@ -87,7 +106,7 @@ def train_license_model(spark: SparkSession, variants: int = VARIANTS) -> Licens
     examples = spark.createDataFrame(known + [(text, 0.0) for text in OTHER_USES], "text string, label double")
     varied = examples.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(variants - 1)))).withColumn(
         "words", F.filter(_words(F.col("text")), lambda w, i: (F.col("variant") == 0) | (
-            F.pmod(F.xxhash64(w, i, F.col("variant")), F.lit(8)) != 0)))
+            F.pmod(F.xxhash64(w, i, F.col("variant")), F.lit(8)) != 0))).where(F.size("words") > 0)
     rows = varied.select("label", "variant", _grams(F.col("words")).alias("grams")).coalesce(1).cache()
     stages = [HashingTF(inputCol="grams", outputCol="features", numFeatures=FEATURES, binary=True),
               LogisticRegression(regParam=0.001, maxIter=40, family="multinomial")]
@@ -108,12 +127,12 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
     are read in overlapping pieces of ``PARAGRAPH_WORDS`` words. Null and empty texts have
     none. Rows that repeat an id are reported together, and other columns are ignored.
     """
-    lines = F.filter(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n", -1), lambda line: line.rlike(KEYWORD))
+    lines = F.filter(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n", -1), _may_have_notice)
 
     def pieces(line: Column) -> Column:
         words = F.split(line, r"\s+")
         starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - PARAGRAPH_WORDS // 2), F.lit(PARAGRAPH_WORDS // 2))
-        return F.filter(F.transform(starts, lambda i: F.array_join(F.slice(words, i, PARAGRAPH_WORDS), " ")), lambda p: p.rlike(KEYWORD))
+        return F.filter(F.transform(starts, lambda i: F.array_join(F.slice(words, i, PARAGRAPH_WORDS), " ")), _may_have_notice)
 
     found = docs.select(F.col(id_col).alias("id"), F.explode_outer(F.flatten(F.transform(lines, pieces))).alias("paragraph"))
     judged = model.classifier.transform(found.withColumn("grams", _grams(_words(F.coalesce("paragraph", F.lit(""))))))
