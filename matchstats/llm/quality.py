@@ -2,7 +2,7 @@
 
 Every text gets a few counts (``text_metrics``). Fixed base rules drop very short and very
 repetitive texts. Further rules compare a signal with a cutoff learned from labelled
-texts, separately per stratum (language):
+texts, separately per stratum (language; texts without one are a stratum of their own):
 
 * for each signal, cutoffs are tried from the loosest to the strictest. One is certified
   when an exact binomial test shows that it rejects at most ``max_false_rejection`` of the
@@ -11,7 +11,8 @@ texts, separately per stratum (language):
   error probability is divided by the number of strata and signals (Bonferroni), so all
   certified cutoffs hold together with probability ``1 - error``;
 * among the certified cutoffs the one with the best balance is used (bad texts caught
-  minus good texts lost, the loosest on ties), and none if it would catch almost nothing.
+  minus good texts lost, the loosest on ties), and none if it would catch almost nothing;
+* a stratum without a certified cutoff is judged by the base rules only.
 
 All of it is built from Spark SQL functions.
 """
@@ -33,9 +34,6 @@ MAX_REPEATED_PERCENT = 50
 MAX_FALSE_REJECTION = 0.05
 ERROR = 0.05
 MIN_CATCH = 0.05
-# Strata with their own cutoffs; all smaller ones share one stratum.
-MAX_STRATA = 64
-REST = ""
 # Cutoffs per signal, loosest first; a text is rejected when its signal is above.
 CUTOFFS: Mapping[str, tuple[float, ...]] = {
     "symbols_per_word": (4.0, 3.0, 2.0, 1.5, 1.0, 0.7, 0.5, 0.3, 0.2, 0.1, 0.05),
@@ -128,11 +126,11 @@ def binomial_tail(k: Column, n: Column, p: float) -> Column:
 def learn_cutoffs(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   stratum_col: str = "lang", label_col: str = "quality",
                   max_false_rejection: float = MAX_FALSE_REJECTION, error: float = ERROR,
-                  min_catch: float = MIN_CATCH) -> dict[tuple[str, str], float]:
+                  min_catch: float = MIN_CATCH) -> dict[tuple[str | None, str], float]:
     """Certified cutoff per (stratum, signal); pairs without one have no entry.
 
-    Uses every labelled text (label 1 is good, 0 is bad, null is ignored). Null strata
-    and all but the ``MAX_STRATA`` with most labels are pooled in the stratum ``""``.
+    Uses every labelled text (label 1 is good, 0 is bad, null is ignored). Texts with a
+    null stratum have cutoffs of their own, under the stratum None.
     """
     def levels(words: Column) -> Column:
         def count(m: Column) -> Column:
@@ -148,9 +146,7 @@ def learn_cutoffs(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         F.min(label_col).alias("good"))
     labelled = measured.join(known, "id").select("stratum", "good", "levels.*")
     counts = stable(labelled.groupBy("stratum", "good", *CUTOFFS).agg(F.count(F.lit(1)).alias("texts")))
-    sizes = counts.where(F.col("stratum").isNotNull()).groupBy("stratum").agg(F.sum("texts").alias("n"))
-    own = [r["stratum"] for r in sizes.orderBy(F.desc("n"), "stratum").limit(MAX_STRATA).collect()]
-    counts = counts.withColumn("stratum", F.when(F.col("stratum").isin(own), F.col("stratum")).otherwise(REST))
+    strata = counts.where(F.col("stratum").isNotNull()).select("stratum").distinct().count() + 1
     rules = F.array(*[F.struct(F.lit(name).alias("signal"), F.lit(i + 1).alias("level"), F.lit(cut).alias("cutoff"),
                                (F.col(name) >= len(cuts) - i).alias("rejected"))
                       for name, cuts in CUTOFFS.items() for i, cut in enumerate(cuts)])
@@ -159,7 +155,7 @@ def learn_cutoffs(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     tests = tried.groupBy("stratum", "signal", "level", "cutoff").agg(
         *[F.coalesce(F.sum(F.when(c, F.col("texts"))), F.lit(0)).alias(n) for n, c in
           {"good": good, "lost": good & hit, "bad": bad, "caught": bad & hit}.items()])
-    allowed = error / ((len(own) + 1) * len(CUTOFFS))
+    allowed = error / (strata * len(CUTOFFS))
     passed = (F.col("good") > 0) & (binomial_tail(F.col("lost"), F.col("good"), max_false_rejection) <= allowed)
     looser = Window.partitionBy("stratum", "signal").orderBy("level")
     certified = tests.withColumn("certified", F.min(passed).over(looser)).where("certified")
@@ -169,31 +165,32 @@ def learn_cutoffs(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     return {(r["stratum"], r["signal"]): r["cutoff"] for r in best.collect()}
 
 
-def judge_quality(docs: DataFrame, cutoffs: Mapping[tuple[str, str], float], text_col: str = "text",
+def judge_quality(docs: DataFrame, cutoffs: Mapping[tuple[str | None, str], float], text_col: str = "text",
                   stratum_col: str = "lang", min_words: int = MIN_WORDS,
                   max_repeated_percent: int = MAX_REPEATED_PERCENT) -> DataFrame:
     """``docs`` with one more column, ``verdict``: the counts, ``base_failed`` and ``kept``.
 
     Null and empty texts have no words and fail the base rules. Each row is judged on its
-    own, so repeated rows get equal verdicts.
+    own, so repeated rows get equal verdicts. Strata without cutoffs only have the base rules.
     """
-    own = sorted({stratum for stratum, _ in cutoffs} - {REST})
-    stratum = F.col(stratum_col).cast("string")
+    rows = [(stratum, tuple(cutoffs.get((stratum, signal)) for signal in CUTOFFS)) for stratum in {s for s, _ in cutoffs}]
+    table = docs.sparkSession.createDataFrame(
+        rows, f"_stratum string, _cutoffs struct<{', '.join(f'{signal}: double' for signal in CUTOFFS)}>")
+    judged = docs.join(F.broadcast(table), F.col(stratum_col).cast("string").eqNullSafe(F.col("_stratum")), "left")
 
     def measure(words: Column) -> Column:
         metrics = line_and_symbol_metrics(F.col(text_col), words) | {"n_repeat_words": repeated_words(words)}
-        return F.struct(*[c.alias(n) for n, c in metrics.items()],
-                        F.when(stratum.isin(own), stratum).otherwise(REST).alias("stratum"))
+        return F.struct(*[c.alias(n) for n, c in metrics.items()])
 
     def verdict(m: Column) -> Column:
         signals = _signals(m["n_words"], m["word_chars"], m["n_symbols"], m["lines"])
         failed = (m["n_words"] < min_words) | (100 * m["n_repeat_words"] > max_repeated_percent * m["n_words"])
         rejected = F.lit(False)
-        for (name, signal), cutoff in sorted(cutoffs.items()):
-            rejected = rejected | ((m["stratum"] == name) & (signals[signal] > cutoff))
+        for signal in CUTOFFS:
+            rejected = rejected | F.coalesce(signals[signal] > F.col("_cutoffs")[signal], F.lit(False))
         return F.struct(m["n_words"].alias("n_words"), m["word_chars"].alias("word_chars"),
                         m["n_symbols"].alias("n_symbols"), m["lines"]["repeated"].alias("n_dup_lines"),
                         m["n_repeat_words"].alias("n_repeat_words"), failed.alias("base_failed"),
                         (~failed & ~rejected).alias("kept"))
 
-    return docs.withColumn("verdict", _let(_let(words_of(F.col(text_col)), measure), verdict))
+    return judged.withColumn("verdict", _let(_let(words_of(F.col(text_col)), measure), verdict)).drop("_stratum", "_cutoffs")
