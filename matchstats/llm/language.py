@@ -51,9 +51,10 @@ def fit_language_model(labelled: DataFrame, text_col: str = "text", lang_col: st
     """
     rows = labelled.select(F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    # Thinning by hash, at a rate per language, leaves about twice the sample to sort.
+    # Thinning by hash, at a rate per language, leaves about twice the sample to sort. Copies
+    # of a text share its hash, so the rate follows from the number of different texts.
     hashed = rows.withColumn("h", F.xxhash64("text"))
-    counts = {r["lang"]: r["n"] for r in hashed.groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = {r["lang"]: r["n"] for r in hashed.select("lang", "h").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n")).collect()}
     near = F.lit(False)
     for lang, n in counts.items():
         rate = int(np.ceil(min(1.0, 2.0 * per_language / n) * (1 << 20)))
