@@ -12,6 +12,8 @@ BLOCKS = frozenset("""address article aside blockquote body dd details dialog di
 form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split())
 # Elements whose content is never text of the page.
 HIDDEN = frozenset("script style head title template noscript iframe object svg canvas select option textarea button datalist".split())
+# Elements that can stand in a page's head; any other start tag, or text, ends a head that is still open.
+HEAD = frozenset("head html base link meta noscript script style template title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Opening one of these ends an open element of the same group (HTML allows leaving out the end tag).
 _IMPLIED = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
@@ -49,6 +51,8 @@ class PageReader(HTMLParser):
         self.order = 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.hidden == ["head"] and tag not in HEAD:
+            self.hidden.clear()
         if self.hidden:
             if tag in HIDDEN and tag not in VOID:
                 self.hidden.append(tag)
@@ -96,6 +100,8 @@ class PageReader(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.hidden == ["head"] and data.strip():
+            self.hidden.clear()
         if not self.hidden:
             self.text.append(data)
             if self.links:
