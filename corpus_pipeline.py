@@ -2,6 +2,7 @@
 
 ``STAGES`` lists the stages in order. Each takes (spark, docs, root), where ``root`` holds
 the labels and benchmark tables, and returns a DataFrame; ``run`` stores it and hands it on.
+Ids may repeat or be null: stages tell rows apart by a key of their own.
 """
 
 from __future__ import annotations
@@ -10,9 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchstats.llm import decontamination, mixing, near_duplicates, quality, substring_dedup
-from matchstats.session import fresh_folder
+from matchstats.session import fresh_folder, stable
 from matchstats.sources.tables import table_path
 
+ROW_KEY = "_row_key"
+
+
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a unique number for each row in the order of the ids, null ids last."""
+    order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text").asc()]
+    ordered = docs.repartitionByRange(*order).sortWithinPartitions(*order)
+    return stable(ordered.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that pass the quality rules."""
@@ -21,23 +31,36 @@ def keep_good_texts(spark: SparkSession, docs: DataFrame, root: str) -> DataFram
 
 
 def keep_one_near_copy(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near-copies."""
-    linked = near_duplicates.link_near_duplicates(docs)
-    return docs.join(linked.where("component_id = doc_id").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest id of each group of near-copies.
+
+    Of rows that repeat an id only one takes part. Rows with a null id are documents of
+    their own that come after all others.
+    """
+    keyed = with_row_keys(docs)
+    own = F.when(F.col("doc_id").isNull(), F.col(ROW_KEY)).alias("own")
+    firsts = keyed.groupBy("doc_id", own).agg(F.min(ROW_KEY).alias(ROW_KEY)).select(ROW_KEY)
+    linked = near_duplicates.link_near_duplicates(keyed.join(firsts, ROW_KEY, "left_semi"), ROW_KEY)
+    kept = linked.where(F.col("component_id") == F.col(ROW_KEY)).select(ROW_KEY)
+    return keyed.join(kept, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """All documents without the passages that earlier ones already have; emptied ones go."""
-    left = substring_dedup.remove_repeated_passages(docs).where("n_removed = 0 OR n_removed < n_words")
-    texts = left.select("doc_id", "text", F.length("text").alias("left_chars"))
-    joined = docs.drop("text").join(texts, "doc_id")
+    """All rows without the passages that earlier ones already have; emptied ones go.
+
+    Rows that repeat an id are separate texts, and rows with a null id come last.
+    """
+    keyed = with_row_keys(docs)
+    left = substring_dedup.remove_repeated_passages(keyed, ROW_KEY).where("n_removed = 0 OR n_removed < n_words")
+    texts = left.select(ROW_KEY, "text", F.length("text").alias("left_chars"))
+    joined = keyed.drop("text").join(texts, ROW_KEY)
     return joined.withColumn("n_chars", F.col("left_chars").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without any benchmark passage."""
-    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(table_path(root, "benchmark")))
-    return docs.join(found.where(~decontamination.contaminated()).select("doc_id"), "doc_id", "left_semi")
+    """Rows without any benchmark passage, each judged by its own text whatever its id."""
+    keyed = with_row_keys(docs)
+    found = decontamination.find_benchmark_passages(keyed, spark.read.parquet(table_path(root, "benchmark")), id_col=ROW_KEY)
+    return keyed.join(found.where(~decontamination.contaminated()).select(ROW_KEY), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 
@@ -35,3 +37,18 @@ def test_each_stage_removes_what_it_should_and_keeps_the_rest(spark, tmp_path):
     # The passage that 104 shares with an earlier document is cut, and the rest of it stays.
     assert {r.doc_id: r.size for r in order} == {i: 120 for i in clean} | {104: 60}
     assert len(order) == 21
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_rows_with_repeated_or_null_ids_pass_each_stage(spark, tmp_path, name, stage):
+    rng = random.Random(4)
+    texts = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(80)) for _ in range(6)]
+    rows = [(i, "s", "en", text, len(text)) for i, text in zip([1, 2, 2, 2, None, None], texts)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, source string, lang string, text string, n_chars int")
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("q", "nothing of this")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left = stage(spark, docs, str(tmp_path))
+    if name == "mixing":
+        left = left.where("copy = 0")
+    ids = sorted((r.doc_id for r in left.collect()), key=lambda i: (i is None, i))
+    assert ids == ([1, 2, None, None] if name == "near_duplicates" else [1, 2, 2, 2, None, None])
