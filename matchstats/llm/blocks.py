@@ -50,7 +50,7 @@ class Block:
 
 @dataclass(frozen=True)
 class Questions:
-    """Hashes to ask about: a key, a check of the rest of the piece, and the asking document."""
+    """Hashes to ask about: a key, a check (32 or 64 bits) of the rest of the piece, and the asking document."""
     keys: np.ndarray
     checks: np.ndarray
     owners: np.ndarray
@@ -94,7 +94,7 @@ def ask(blocks: DataFrame, question: Callable[..., Questions], decide: Callable[
 
     def answer(table: pa.Table) -> pa.Table:
         columns = [table.column(n).to_pylist() for n in ("keys", "checks", "owners")]
-        parts = [Questions(_unplanes(k, np.uint64), _unplanes(c, np.uint32), _unplanes(o, np.int64)) for k, c, o in zip(*columns)]
+        parts = [Questions(_unplanes(k, np.uint64), _unplanes(c, np.dtype(f"u{8 * len(c) // len(k)}")), _unplanes(o, np.int64)) for k, c, o in zip(*columns)]
         joined = Questions(*[np.concatenate([getattr(p, f) for p in parts]) for f in ("keys", "checks", "owners")])
         values = np.split(decide(joined).astype(np.uint8), np.cumsum([len(p.keys) for p in parts])[:-1])
         packed = pa.array([pa.compress(v.tobytes(), "zstd", asbytes=True) for v in values], pa.binary())

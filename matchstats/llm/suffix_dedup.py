@@ -89,7 +89,7 @@ def _runs(block: B.Block, at: int, length: int) -> tuple[np.ndarray, np.ndarray,
     codes = np.frombuffer(block.data, np.uint8)[at:at + B.SLICE + length - 1]
     if len(codes) < length:
         none = np.zeros(0, np.int64)
-        return none.astype(np.uint64), none.astype(np.uint32), none, none
+        return none.astype(np.uint64), none.astype(np.uint64), none, none
     short = B.window_hashes(_BYTES[codes], half)
     smallest = _sliding_min(short, half + 1)
     starts = np.arange(at, at + len(smallest))
@@ -102,7 +102,8 @@ def _runs(block: B.Block, at: int, length: int) -> tuple[np.ndarray, np.ndarray,
     first, last = first[keep], last[keep]
     whole = B.join_hashes(B.join_hashes(short[first], short[first + half]), B.join_hashes(short[last], short[last + half]))
     whole = B.join_hashes(whole, (last - first).astype(np.uint64))
-    return smallest[first], (whole >> np.uint64(32)).astype(np.uint32), first + at, last + at
+    # A very common smallest piece leaves the check alone to tell runs apart, so it keeps all 64 bits.
+    return smallest[first], whole, first + at, last + at
 
 
 def _questions(block: B.Block, starts: np.ndarray, length: int) -> B.Questions:
