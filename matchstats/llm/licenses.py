@@ -54,6 +54,8 @@ OTHER_USES = (
 )
 # Frequent words, which tell a notice from other text only where it has few others.
 COMMON = frozenset("a all and any are as be been by has in into is it may no not of or part the this to under use with without work you".split())
+# Signs that open a comment line in source files, with the space around them.
+COMMENT_SIGNS = r"(?m)^[ \t\r#*/;%<>!|-]+"
 PARAGRAPH_WORDS = 60
 VARIANTS = 40
 FEATURES = 1 << 12
@@ -81,22 +83,31 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _telling_words(notice: str) -> set[str]:
-    """Words of a notice of which any text as similar as ``MIN_SIMILARITY`` has at least one."""
+def _telling_words(notice: str) -> set[tuple[str, ...]]:
+    """Words and word pairs of a notice of which any text as similar as ``MIN_SIMILARITY`` has at least one.
+
+    Rare words come first, then pairs, and short or common words only where nothing else is left.
+    """
     words = re.findall(r"[^\W_]+", notice.lower())
     grams = {tuple(words[i:i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)}
-    told: set[str] = set()
-    for word in sorted(set(words), key=lambda w: (w in COMMON, -len(w), w)):
-        if sum(told.isdisjoint(gram) for gram in grams) < MIN_SIMILARITY * len(grams):
+    frequent = {(w,) for w in words if w in COMMON or len(w) < 4}
+    told: set[tuple[str, ...]] = set()
+    left = grams
+    for part in sorted((g for g in grams if len(g) < 3), key=lambda g: (g in frequent, len(g), -len("".join(g)), g)):
+        if len(left) < MIN_SIMILARITY * len(grams):
             break
-        told.add(word)
+        rest = {g for g in left if all(g[i:i + len(part)] != part for i in range(len(g)))}
+        if len(rest) < len(left):
+            told.add(part)
+            left = rest
     return told
 
 
 def _may_have_notice(text: Column) -> Column:
     """False only for texts that are too far from every known notice to need a prediction."""
-    told = sorted(set().union(*(_telling_words(text) for texts in NOTICES.values() for text in texts)))
-    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{'|'.join(told)})(?![\p{{L}}\p{{N}}])")
+    told = set().union(*(_telling_words(text) for texts in NOTICES.values() for text in texts))
+    parts = "|".join(r"[^\p{L}\p{N}]+".join(part) for part in sorted(told))
+    return F.lower(text).rlike(rf"(?<![\p{{L}}\p{{N}}])(?:{parts})(?![\p{{L}}\p{{N}}])")
 
 
 def train_license_model(spark: SparkSession, variants: int = VARIANTS) -> LicenseModel:
@@ -123,21 +134,31 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
     """One row per id of ``docs``: the sorted ``families`` found, and the ``notices`` behind them.
 
     A notice has its family, probability, similarity (the share of words and word pairs of
-    the closest known notice that it contains) and text. Paragraphs are lines; longer ones
-    are read in overlapping pieces of ``PARAGRAPH_WORDS`` words. Null and empty texts have
-    none. Rows that repeat an id are reported together, and other columns are ignored.
+    the closest known notice that it contains) and text. Lines are judged on their own, and
+    paragraphs of several lines also as a whole, as notices are often wrapped; comment signs
+    at line starts do not count. Long ones are read in overlapping pieces of
+    ``PARAGRAPH_WORDS`` words. A piece of a paragraph is left out if it only repeats a notice
+    found on one of its lines. Null and empty texts have none. Rows that repeat an id are
+    reported together, and other columns are ignored.
     """
-    lines = F.filter(F.split(F.coalesce(F.col(text_col).cast("string"), F.lit("")), "\n", -1), _may_have_notice)
-
-    def pieces(line: Column) -> Column:
-        words = F.split(line, r"\s+")
+    def pieces(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(words) - PARAGRAPH_WORDS // 2), F.lit(PARAGRAPH_WORDS // 2))
-        return F.filter(F.transform(starts, lambda i: F.array_join(F.slice(words, i, PARAGRAPH_WORDS), " ")), _may_have_notice)
-
-    found = docs.select(F.col(id_col).alias("id"), F.explode_outer(F.flatten(F.transform(lines, pieces))).alias("paragraph"))
+        return F.transform(starts, lambda i: F.array_join(F.slice(words, i, PARAGRAPH_WORDS), " "))
+
+    def candidates(parts: Column, wrapped: bool) -> Column:
+        words = F.transform(F.filter(parts, _may_have_notice), lambda part: F.split(F.trim(part), r"\s+"))
+        return F.transform(F.filter(F.flatten(F.transform(words, pieces)), _may_have_notice),
+                           lambda piece: F.struct(piece.alias("paragraph"), F.lit(wrapped).alias("wrapped")))
+
+    text = F.col(text_col).cast("string")
+    plain = docs.select(F.col(id_col).alias("id"), F.when(_may_have_notice(text), F.regexp_replace(text, COMMENT_SIGNS, "")).alias("plain"))
+    plain = plain.withColumn("plain", F.coalesce("plain", F.lit("")))
+    paragraphs = F.filter(F.split("plain", r"\n{2,}", -1), lambda p: F.trim(p, F.lit("\n")).contains("\n"))
+    found = plain.select("id", F.explode_outer(F.concat(
+        candidates(F.split("plain", "\n", -1), False), candidates(paragraphs, True))).alias("part")).select("id", "part.*")
     judged = model.classifier.transform(found.withColumn("grams", _grams(_words(F.coalesce("paragraph", F.lit(""))))))
     chances = F.slice(vector_to_array("probability"), 2, len(model.families))
-    best = judged.select("id", "paragraph", "grams", F.array_max(chances).alias("probability"), F.element_at(
+    best = judged.select("id", "paragraph", "wrapped", "grams", F.array_max(chances).alias("probability"), F.element_at(
         F.array(*map(F.lit, model.families[1:])), F.array_position(chances, F.array_max(chances)).cast("int")).alias("family"))
     similarity = F.lit(0.0)
     for family, texts in NOTICES.items():
@@ -146,5 +167,9 @@ def find_licenses(docs: DataFrame, model: LicenseModel, id_col: str = "doc_id",
         similarity = F.when(F.col("family") == family, F.greatest(*shares, F.lit(0.0))).otherwise(similarity)
     sure = (F.col("probability") >= model.min_probability) & (F.col("similarity") >= MIN_SIMILARITY) & F.col("paragraph").isNotNull()
     notice = F.when(sure, F.struct("family", "probability", "similarity", F.col("paragraph").alias("text")))
-    return (best.withColumn("similarity", similarity).groupBy("id").agg(F.sort_array(F.collect_list(notice)).alias("notices"))
+    on_lines, in_paragraphs = (F.collect_list(F.when(c, notice)) for c in (~F.col("wrapped"), F.col("wrapped")))
+    all_found = best.withColumn("similarity", similarity).groupBy("id").agg(on_lines.alias("lines"), in_paragraphs.alias("wrapped"))
+    known_lines = F.array_distinct(F.transform("lines", lambda n: F.struct(n["family"], n["text"])))
+    new = F.filter("wrapped", lambda n: ~F.exists("known", lambda k: (k["family"] == n["family"]) & n["text"].contains(k["text"])))
+    return (all_found.withColumn("known", known_lines).withColumn("notices", F.sort_array(F.concat("lines", new)))
             .select(F.col("id").alias(id_col), F.array_distinct("notices.family").alias("families"), "notices"))

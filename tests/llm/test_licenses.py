@@ -31,3 +31,22 @@ def test_every_known_notice_is_found(families_of):
 def test_other_uses_of_the_words_are_no_notices(families_of):
     assert families_of(["All seats were reserved by noon.", "He has the right to reserve all rooms.", "Send it in cc by noon.",
                         "The file is part of the public record."]) == [[]] * 4
+
+
+def test_notices_wrapped_over_several_comment_lines(families_of):
+    bsd = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions
+are met:"""
+    gpl = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version."""
+    texts = [notice if sign is None else "\n".join(sign + line for line in ["", *notice.split("\n"), "", "import os"])
+             for notice in (bsd, gpl) for sign in (None, "# ", " * ", "// ")]
+    assert families_of(texts) == [["bsd"]] * 4 + [["gpl"]] * 4
+
+
+def test_a_notice_on_one_line_is_listed_once(spark):
+    docs = spark.createDataFrame([(1, "Some text.\nReleased under the MIT License.\nMore text.")], "doc_id int, text string")
+    notices = licenses.find_licenses(docs, licenses.train_license_model(spark)).first().notices
+    assert [n.text for n in notices] == ["Released under the MIT License."]
