@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchstats.llm import (decontamination, language, licenses, mixing, near_duplicates, page_text, quality, substring_dedup,
+from matchstats.llm import (byte_pairs, decontamination, language, licenses, mixing, near_duplicates, page_text, quality, substring_dedup,
                             suffix_dedup)
 from matchstats.sources.tables import table_path
 
 HELD_OUT_OF = 5
+VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -75,3 +78,15 @@ def page_text_report(spark: SparkSession, root: str) -> DataFrame:
     """Main text of each web page."""
     found = page_text.extract_main_text(_read(spark, root, "pages"), page_text.train_page_model())
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def token_report(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Tokens of each document as digests, and the digest of the text that they decode to.
+
+    ``tokenizers`` is the folder of vocabulary files, by default that of TOKENIZER_DIR.
+    """
+    vocabulary = byte_pairs.read_vocabulary(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
+    encoded = byte_pairs.encode_texts(_read(spark, root, "documents"), vocabulary)
+    decoded = byte_pairs.decode_tokens(byte_pairs.pack_tokens(encoded), vocabulary)
+    return decoded.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
