@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from matchstats.llm import (byte_pairs, decontamination, language, licenses, mixing, near_duplicates, page_text, quality, substring_dedup,
-                            suffix_dedup)
+from matchstats.llm import (byte_pairs, decontamination, language, licenses, mixing, near_duplicates, page_text, quality,
+                            ranked_search, substring_dedup, suffix_dedup, whitening)
 from matchstats.sources.tables import table_path
 
 HELD_OUT_OF = 5
@@ -90,3 +90,18 @@ def token_report(spark: SparkSession, root: str, tokenizers: str | None = None)
     decoded = byte_pairs.decode_tokens(byte_pairs.pack_tokens(encoded), vocabulary)
     return decoded.select("doc_id", F.size("tokens").cast("bigint").alias("n_tokens"), F.sha2("packed", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def search_report(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that rank highest for each benchmark item."""
+    return ranked_search.search_documents(_read(spark, root, "documents"), _read(spark, root, "benchmark"))
+
+
+def whitening_report(spark: SparkSession, root: str) -> DataFrame:
+    """The four leading whitened components of each embedding, with the fit's size and quality."""
+    scaled = whitening.scaled_vectors(_read(spark, root, "embeddings"))
+    fitted = whitening.fit_whitening(scaled)
+    shares = F.array(*[F.lit(float(v / fitted.total)) for v in fitted.variances]).cast("array<double>")
+    return whitening.whiten(scaled, fitted).select(
+        F.col("id").alias("vec_id"), "component", F.lit(fitted.n).cast("bigint").alias("n"), "deviation", "whitened",
+        F.get(shares, F.col("component") - 1).alias("explained"), F.lit(fitted.identity_error).alias("identity_error"))
