@@ -89,16 +89,17 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id"
 
 def decode_tokens(encoded: DataFrame, vocabulary: Vocabulary, tokens_col: str = "tokens", out: str = "decoded") -> DataFrame:
     """``encoded`` with the bytes that its tokens stand for as column ``out`` (binary)."""
-    def decode(tokens: list[int]) -> Iterator[tuple]:
-        yield tokens, b"".join([vocabulary.tokens[i] for i in tokens])
+    def decode(tokens: np.ndarray) -> Iterator[tuple]:
+        words = vocabulary.tokens
+        yield tokens, b"".join([words[i] for i in tokens.tolist()])
 
     return _map_rows(encoded, [tokens_col], decode, f"`{tokens_col}` array<int>, `{out}` binary")
 
 
 def pack_tokens(encoded: DataFrame, tokens_col: str = "tokens", out: str = "packed") -> DataFrame:
     """``encoded`` with its tokens as little-endian unsigned 32-bit integers end to end as column ``out`` (binary)."""
-    def pack(tokens: list[int]) -> Iterator[tuple]:
-        yield tokens, np.array(tokens, "<u4").tobytes()
+    def pack(tokens: np.ndarray) -> Iterator[tuple]:
+        yield tokens, tokens.astype("<u4").tobytes()
 
     return _map_rows(encoded, [tokens_col], pack, f"`{tokens_col}` array<int>, `{out}` binary")
 
@@ -119,10 +120,17 @@ def _map_rows(rows: DataFrame, reads: list[str], work: Callable[..., Iterator[tu
         for batch in batches:
             for begin in range(0, batch.num_rows, _SLICE_ROWS):
                 part = batch.slice(begin, _SLICE_ROWS)
-                values = zip(*[part.column(name).to_pylist() for name in reads])
+                values = zip(*[_values(part.column(name)) for name in reads])
                 made = [(row, new_row) for row, value in enumerate(values) for new_row in work(*value)]
                 kept = part.select([f.name for f in others]).take(pa.array([row for row, _ in made], pa.int64()))
                 columns = [pa.array([new_row[i] for _, new_row in made], f.type) for i, f in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays([*kept.columns, *columns], names=[*kept.schema.names, *kinds.names])
 
     return rows.mapInArrow(run, StructType([*others, *new.fields]))
+
+
+def _values(column: pa.Array) -> list:
+    """The values of a column, with lists as numpy arrays."""
+    if not pa.types.is_list(column.type):
+        return column.to_pylist()
+    return [np.asarray(v.values) for v in column]

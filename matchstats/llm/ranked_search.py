@@ -1,7 +1,7 @@
 """Ranked search: the documents that score highest for each of many queries.
 
 A first pass counts how many documents hold each query term. In the second pass every
-document folds the impacts of its terms into a hashed sketch of coordinatewise maxima. A
+document folds the impacts of its terms into hashed sketches of coordinatewise maxima. A
 query looks its terms up there, which can only overstate the document's score. Documents
 are then scored exactly in descending order of this bound, until it falls below the score
 that a document needs to be among the best.
@@ -160,8 +160,7 @@ def _searcher(queries: Queries, statistics: Statistics, top: int, slice_bytes: i
             lengths = [statistics.length_factor(terms.total()) for terms in counts]
             bounds = np.empty((len(counts), len(lists)), np.int64)
             for row, (terms, m) in enumerate(zip(counts, lengths)):
-                sketch = _sketch(terms, m)
-                bounds[row] = np.add.reduceat(factors * sketch[hashes & (len(sketch) - 1)], queries.starts)
+                bounds[row] = np.add.reduceat(factors * _look_up(_sketches(terms, m), hashes), queries.starts)
             for q in np.flatnonzero((bounds >= needed).any(axis=0)):
                 for row in np.argsort(-bounds[:, q], kind="stable"):
                     if bounds[row, q] < needed[q]:
@@ -187,12 +186,20 @@ def _impact(count, length_factor: int):
     return 1000000000 * count // (1000 * count + 8 * length_factor)
 
 
-def _sketch(terms: Counter, length_factor: int) -> np.ndarray:
-    """The largest impact among the terms of each hash, at least four places per distinct term."""
-    sketch = np.zeros(1 << (4 * len(terms)).bit_length(), np.int64)
-    places = np.fromiter(map(hash, terms), np.int64, len(terms)) & (len(sketch) - 1)
-    np.maximum.at(sketch, places, _impact(np.fromiter(terms.values(), np.int64, len(terms)), length_factor))
-    return sketch
+def _sketches(terms: Counter, length_factor: int) -> np.ndarray:
+    """The largest impact among the terms of each hash, for two hashes, with at least 16 places per distinct term."""
+    hashes = np.fromiter(map(hash, terms), np.int64, len(terms))
+    impacts = _impact(np.fromiter(terms.values(), np.int64, len(terms)), length_factor)
+    sketches = np.zeros((2, 1 << (16 * len(terms)).bit_length()), np.int32)
+    for sketch, places in zip(sketches, (hashes, hashes >> 32)):
+        np.maximum.at(sketch, places & (len(sketch) - 1), impacts.astype(np.int32))
+    return sketches
+
+
+def _look_up(sketches: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """An upper bound of the impact of each hashed term."""
+    last = sketches.shape[1] - 1
+    return np.minimum(sketches[0][hashes & last], sketches[1][(hashes >> 32) & last])
 
 
 def _slices(batches: Iterator[pa.RecordBatch], slice_bytes: int) -> Iterator[tuple[list, list[Counter]]]:

@@ -7,6 +7,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -73,5 +74,6 @@ def test_empty_tables(spark, tables):
 
 def test_sketches_never_understate_an_impact():
     terms = collections.Counter({str(i).encode(): i + 1 for i in range(500)})
-    sketch = ranked_search._sketch(terms, 90)
-    assert all(sketch[hash(t) & (len(sketch) - 1)] >= ranked_search._impact(n, 90) for t, n in terms.items())
+    bounds = ranked_search._look_up(ranked_search._sketches(terms, 90), np.array([hash(t) for t in terms]))
+    exact = [ranked_search._impact(n, 90) for n in terms.values()]
+    assert (bounds >= exact).all() and (bounds == exact).mean() > 0.9
