@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from matchstats.session import stable
 
@@ -38,11 +38,12 @@ _REPLY_SCHEMA = "share int, block string, reply binary"
 
 @dataclass(frozen=True)
 class Block:
-    """The texts of some documents: UTF-8 bytes end to end, with ids (null: ``NO_ID``) and end offsets."""
+    """The texts of some documents: UTF-8 bytes end to end, with ids (null: ``NO_ID``), end offsets and each row's other columns."""
     rows: list
     ids: np.ndarray
     ends: np.ndarray
     data: bytes
+    others: Sequence[dict] = ()
 
     def text(self, i: int) -> bytes:
         return self.data[self.ends[i - 1] if i else 0:self.ends[i]]
@@ -57,13 +58,18 @@ class Questions:
 
 
 @contextmanager
-def stored_blocks(docs: DataFrame, id_col: str, text_col: str, block_bytes: int = BLOCK_BYTES):
-    """Pack ``docs`` into a table of blocks, and drop that table at the end."""
+def stored_blocks(docs: DataFrame, id_col: str, text_col: str, keep: Sequence[str] = (), block_bytes: int = BLOCK_BYTES):
+    """Pack ``docs`` with the columns ``keep`` into a table of blocks, and drop that table at the end."""
     spark = docs.sparkSession
     name = f"text_blocks_{uuid.uuid4().hex}"
     source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"))
     shares = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    packed = source.mapInArrow(_packer(block_bytes), _BLOCK_SCHEMA)
+    schema = StructType.fromDDL(_BLOCK_SCHEMA)
+    if keep:
+        source = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).cast("string").alias("text"),
+                             F.struct(*keep).alias("others"))
+        schema = schema.add("others", ArrayType(source.schema["others"].dataType))
+    packed = source.mapInArrow(_packer(block_bytes, to_arrow_schema(schema)), schema)
     packed.write.option("compression", "none").bucketBy(shares, "block").saveAsTable(name)
     try:
         yield spark.table(name)
@@ -121,7 +127,7 @@ def read_reply(questions: Questions, replies: list) -> np.ndarray:
     return values[inverse]
 
 
-def on_blocks(blocks: DataFrame, work: Callable[..., Iterator[dict]], schema: str, *replies: DataFrame) -> DataFrame:
+def on_blocks(blocks: DataFrame, work: Callable[..., Iterator[dict]], schema: str | StructType, *replies: DataFrame) -> DataFrame:
     """Rows that ``work(block, replies)`` yields for every block; a missing ``block`` field gets its name.
 
     The table's bucketing lets the joins with the replies leave the text in place.
@@ -130,7 +136,9 @@ def on_blocks(blocks: DataFrame, work: Callable[..., Iterator[dict]], schema: st
     joined = blocks
     for i, reply in enumerate(replies):
         joined = joined.join(reply.select("block", F.col("replies").alias(f"r{i}")).hint("shuffle_hash"), "block", "left")
-    wanted, rounds = _arrow_schema(schema), len(replies)
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    wanted, rounds, keeps = to_arrow_schema(schema), len(replies), "others" in schema.names
+    joined = joined if keeps else joined.drop("others")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -139,7 +147,8 @@ def on_blocks(blocks: DataFrame, work: Callable[..., Iterator[dict]], schema: st
                 ids = batch.column("ids")[row].as_py()
                 ends = np.cumsum(np.frombuffer(batch.column("sizes")[row].as_py(), np.int64))
                 data = pa.decompress(batch.column("data")[row].as_py(), int(ends[-1]), "zstd", asbytes=True) if ends[-1] else b""
-                block = Block(ids, np.array([NO_ID if i is None else i for i in ids], np.int64), ends, data)
+                others = batch.column("others")[row].as_py() if keeps else ()
+                block = Block(ids, np.array([NO_ID if i is None else i for i in ids], np.int64), ends, data, others)
                 got = [[{**r, "shares": shares} for r in (batch.column(f"r{i}")[row].as_py() or [])] for i in range(rounds)]
                 rows = [{"block": name, **r} for r in work(block, got)]
                 if rows:
@@ -202,30 +211,28 @@ def table_of_hashes(name: str, size: int = 256) -> np.ndarray:
     return np.frombuffer(raw, np.uint64)
 
 
-def _packer(block_bytes: int):
+def _packer(block_bytes: int, schema: pa.Schema):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([("block", pa.string()), ("n_bytes", pa.int64()), ("ids", pa.list_(pa.int64())),
-                            ("sizes", pa.binary()), ("data", pa.binary())])
-
-        def block(ids: list, texts: list[bytes]) -> pa.RecordBatch:
+        def block(ids: list, texts: list[bytes], others: list) -> pa.RecordBatch:
             sizes = np.array([len(t) for t in texts], np.int64)
             data = pa.compress(b"".join(texts), "zstd", asbytes=True)
             # Named by content, so that a task that runs again writes the same block.
             name = hashlib.blake2b(sizes.tobytes() + repr(ids).encode() + data, digest_size=16).hexdigest()
-            return pa.RecordBatch.from_pylist([{"block": name, "n_bytes": int(sizes.sum()), "ids": ids,
-                                                "sizes": sizes.tobytes(), "data": data}], schema=schema)
+            row = {"block": name, "n_bytes": int(sizes.sum()), "ids": ids, "sizes": sizes.tobytes(), "data": data, "others": others}
+            return pa.RecordBatch.from_pylist([{n: row[n] for n in schema.names}], schema=schema)
 
-        ids, texts, size = [], [], 0
+        ids, texts, others, size = [], [], [], 0
         for batch in batches:
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
+            columns = batch.column(2).to_pylist() if batch.num_columns > 2 else [None] * batch.num_rows
+            for key, value, other in zip(batch.column(0).to_pylist(), batch.column(1), columns):
                 text = (value.as_py() or "").encode("utf-8", "replace")
                 if ids and size + len(text) > block_bytes:
-                    yield block(ids, texts)
-                    ids, texts, size = [], [], 0
-                ids.append(key), texts.append(text)
+                    yield block(ids, texts, others)
+                    ids, texts, others, size = [], [], [], 0
+                ids.append(key), texts.append(text), others.append(other)
                 size += len(text)
         if ids:
-            yield block(ids, texts)
+            yield block(ids, texts, others)
     return pack
 
 
@@ -263,7 +270,3 @@ def _planes(values: np.ndarray) -> bytes:
 def _unplanes(raw: bytes, kind: type) -> np.ndarray:
     width = np.dtype(kind).itemsize
     return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
-
-
-def _arrow_schema(schema: str) -> pa.Schema:
-    return to_arrow_schema(StructType.fromDDL(schema))

@@ -11,7 +11,7 @@ and digits separates words; all other characters are word characters.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -32,15 +32,16 @@ _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                             id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id",
-                            item_text_col: str = "text", automaton_bytes: int = AUTOMATON_TEXT_BYTES) -> DataFrame:
-    """One row per row of ``docs``: its id, ``n_words``, ``n_hit``, ``items`` and ``spans``.
+                            item_text_col: str = "text", automaton_bytes: int = AUTOMATON_TEXT_BYTES,
+                            keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs``: its id, ``n_words``, ``n_hit``, ``items``, ``spans`` and the columns ``keep``.
 
     ``n_hit`` counts the document words inside any occurrence of a benchmark window,
     ``items`` lists the ids (as strings, sorted) of the items whose windows occur, and
     ``spans`` gives the hit passages as code point offsets [start, end) in the original
     text. An item shorter than a window is one window; an item without words matches
     nothing. Null or empty texts have no words. Repeated rows are kept as they are, items
-    with a null id are reported as ``null``, and other columns of both inputs are ignored.
+    with a null id are reported as ``null``, and all other columns are ignored.
 
     Benchmark text above ``automaton_bytes`` is split over several automata. Each is applied
     in its own pass, with the documents stored in between, so no task ever holds more than one.
@@ -51,7 +52,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     parts = max(1, -(-total // automaton_bytes))
     out = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
                       F.lit(0).cast("bigint").alias("n_words"), F.array().cast("array<string>").alias("items"),
-                      F.array().cast(_SPANS).alias("words"), F.array().cast(_SPANS).alias("spans"))
+                      F.array().cast(_SPANS).alias("words"), F.array().cast(_SPANS).alias("spans"),
+                      F.struct(F.lit(True).alias("_"), *keep).alias("others"))
     schema = out.schema
     for part in range(parts):
         chosen = items if parts == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
@@ -60,7 +62,8 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
             out = stable(out)
         out = out.mapInArrow(_scanner(patterns, keep_text=part < parts - 1), schema)
     n_hit = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
-    return out.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "spans")
+    return out.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "spans",
+                      *[F.col("others")[name].alias(name) for name in keep])
 
 
 def contaminated(n_hit: Column | str = "n_hit") -> Column:
@@ -107,7 +110,7 @@ def _scanner(patterns: dict[str, list[str]], keep_text: bool):
             kept = texts if keep_text else pa.nulls(len(texts), texts.type)
             arrays = [batch.column("id"), kept, pa.array(counts, pa.int64())]
             arrays += [pa.array(columns[name], batch.schema.field(name).type) for name in ("items", "words", "spans")]
-            yield pa.RecordBatch.from_arrays(arrays, names=["id", "text", "n_words", "items", "words", "spans"])
+            yield pa.RecordBatch.from_arrays([*arrays, batch.column("others")], names=batch.schema.names)
     return scan
 
 

@@ -9,11 +9,13 @@ form the maximal repeats.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchstats.llm import blocks as B
 from matchstats.session import stable
@@ -36,15 +38,15 @@ class Words:
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                             window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per row of ``docs``: id, ``n_words``, ``n_removed`` and the remaining text.
+                             window: int = WINDOW_WORDS, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per row of ``docs``: id, ``n_words``, ``n_removed``, the remaining text and the columns ``keep``.
 
     A word goes if it lies in a window of ``window`` consecutive words that also starts in
     a document with a smaller id; repeats inside one document stay. Words are runs of
     characters other than ASCII white space, compared as they are. Text around a removed
-    passage is joined by one space, and a text without repeats stays as it is (null stays
-    null). Ids are integers; null ids come after all others, and rows with equal ids never
-    remove each other's text. Other columns are ignored.
+    passage is joined by one space, and a text without repeats stays as it is; null becomes
+    empty. Ids are integers; null ids come after all others, and rows with equal ids never
+    remove each other's text. Columns not in ``keep`` are ignored.
     """
     anchor = (window + 1) // 2
 
@@ -88,13 +90,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
                 offset = block.ends[i - 1] if i else 0
                 first, last = B.runs(~gone[a:b])
                 text = b" ".join(text[words.start[a + f] - offset:words.end[a + e - 1] - offset] for f, e in zip(first, last))
-            yield {id_col: key, "n_words": int(b - a), "n_removed": removed, text_col: text.decode("utf-8")}
+            yield {"id": key, "n_words": int(b - a), "n_removed": removed, "text": text.decode("utf-8"),
+                   "others": block.others[i] if keep else None}
 
-    with B.stored_blocks(docs, id_col, text_col) as blocks:
+    with B.stored_blocks(docs, id_col, text_col, keep) as blocks:
         anchors = B.ask(blocks, lambda block: probes(block)[2], _judge_anchors)
         passages = B.ask(blocks, lambda block, replies: candidates(block, replies)[2], B.earlier_elsewhere, anchors)
-        schema = f"`{id_col}` bigint, n_words bigint, n_removed bigint, `{text_col}` string"
-        return stable(B.on_blocks(blocks, cut, schema, anchors, passages))
+        schema = StructType.fromDDL("id bigint, n_words bigint, n_removed bigint, text string")
+        if keep:
+            schema = schema.add("others", docs.select(F.struct(*keep).alias("others")).schema["others"].dataType)
+        left = stable(B.on_blocks(blocks, cut, schema, anchors, passages))
+    return left.select(F.col("id").alias(id_col), "n_words", "n_removed", F.col("text").alias(text_col),
+                       *[F.col("others")[name].alias(name) for name in keep])
 
 
 def words_of(block: B.Block) -> Words:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 
@@ -37,6 +38,8 @@ def test_each_stage_removes_what_it_should_and_keeps_the_rest(spark, tmp_path):
     # The passage that 104 shares with an earlier document is cut, and the rest of it stays.
     assert {r.doc_id: r.size for r in order} == {i: 120 for i in clean} | {104: 60}
     assert len(order) == 21
+    assert {r.doc_id: r.text for r in order} == {i: " ".join(w) for i, w in clean.items()} | {
+        104: " ".join(planted[104][:60])}
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
@@ -52,3 +55,21 @@ def test_rows_with_repeated_or_null_ids_pass_each_stage(spark, tmp_path, name, s
         left = left.where("copy = 0")
     ids = sorted((r.doc_id for r in left.collect()), key=lambda i: (i is None, i))
     assert ids == ([1, 2, None, None] if name == "near_duplicates" else [1, 2, 2, 2, None, None])
+
+
+@pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
+def test_clashing_names_long_texts_and_empty_tables(spark, tmp_path, name, stage):
+    rng = random.Random(9)
+    texts = [" ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)) for n in (90, 60000, 70)]
+    rows = [(i, "s", "en", text, len(text), f"v{i}") for i, text in enumerate(texts)]
+    columns = "doc_id bigint, source string, lang string, text string, n_chars int, verdict string"
+    clashing = ["n_words", "n_hit", "key", "row", "id", "others", "component_id", "_stratum", "left_chars", "block", "number"]
+    docs = spark.createDataFrame(rows, columns).select("*", *[F.lit(c).alias(c) for c in clashing])
+    spark.createDataFrame([], "doc_id bigint, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([("q", "nothing of this")], "item_id string, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    left, none = stage(spark, docs, str(tmp_path)), stage(spark, docs.limit(0), str(tmp_path))
+    if name == "mixing":
+        assert {(r.doc_id, r.text) for r in left.collect()} == set(enumerate(texts))
+    else:
+        assert left.columns == docs.columns and sorted(map(tuple, left.collect())) == sorted(map(tuple, docs.collect()))
+    assert none.count() == 0
