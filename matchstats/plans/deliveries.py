@@ -2,11 +2,13 @@
 
 A correction may bring only one seat of a game, so raw rows are kept, and each delivery
 rebuilds the games it touches from everything delivered for them so far. Other games stay
-as they are stored. A delivery has a number; loading the same one again replaces it.
+as they are stored. A delivery has a number. Loading that number again replaces its former
+rows, also for games that it no longer holds, and withdrawing it takes them all back.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from matchstats.plans import nightly
 from matchstats.plans.league import League
 from matchstats.session import stable
 from matchstats.sources.schemas import INPUTS
-from matchstats.sources.store import TableStore
+from matchstats.sources.store import TableStore, folder_exists
 
 DELIVERED = ["rosters", "damage", "turn_marks", "life_overrides", "finishes", "game_ends"]
 # Name in the report -> stored table. ``roster_seats`` are the seats with their date and without an id.
@@ -36,9 +38,10 @@ class TouchedGames(League):
 
 def load_delivery(store: TableStore, delivery: dict[str, DataFrame], number: int) -> None:
     """Keep the delivery's raw rows and bring the stored seats, rejects, winners, turns and standings up to date."""
+    former = [_delivered(store, name, number).select("game_key") for name in DELIVERED]
+    touched = stable(reduce(DataFrame.union, [*former, *[delivery[name].select("game_key") for name in DELIVERED]]).distinct())
     for name in DELIVERED:
         delivery[name].write.mode("overwrite").parquet(f"{store.root}/raw/{name}/delivery={number}")
-    touched = stable(reduce(DataFrame.union, [delivery[name].select("game_key") for name in DELIVERED]).distinct())
 
     def so_far(name: str) -> DataFrame:
         rows = store.spark.read.schema(INPUTS[name]).parquet(f"{store.root}/raw/{name}")
@@ -46,12 +49,25 @@ def load_delivery(store: TableStore, delivery: dict[str, DataFrame], number: int
 
     league = TouchedGames(store.spark, {name: so_far(name) for name in DELIVERED})
     store.replace_keys("roster_seats", league.accepted, touched, "game_key")
-    nightly.stage_seats(store, league)
-    nightly.stage_results(store, league)
-    nightly.stage_turn_log(store, league)
+    nightly.stage_seats(store, league, touched)
+    nightly.stage_results(store, league, touched)
+    nightly.stage_turn_log(store, league, touched)
     nightly.stage_standings(store, league)
 
 
+def withdraw_delivery(store: TableStore, number: int) -> None:
+    """Bring the stored tables to what they would be without the delivery; doing it twice changes nothing more."""
+    load_delivery(store, {name: store.spark.createDataFrame([], INPUTS[name]) for name in DELIVERED}, number)
+
+
+def _delivered(store: TableStore, name: str, number: int) -> DataFrame:
+    """The raw rows that a delivery has brought so far, if any."""
+    path = f"{store.root}/raw/{name}/delivery={number}"
+    if not folder_exists(store.spark, path):
+        return store.spark.createDataFrame([], INPUTS[name])
+    return store.spark.read.schema(INPUTS[name]).parquet(path)
+
+
 def changed_games(before: DataFrame, after: DataFrame) -> DataFrame:
     """Games whose rows differ: (game_key, change), with change 'added', 'removed' or 'changed'. Game ids don't count."""
     rows = (before.drop("game_id").withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0))
@@ -68,8 +84,22 @@ def load_corrections(spark: SparkSession, first: dict[str, DataFrame], second: d
     """Load two deliveries one after the other; report each game whose stored rows the second one changed."""
     store = nightly.open_store(spark, store_root)
     load_delivery(store, first, 1)
+    return _changes(store, lambda: load_delivery(store, second, 2))
+
+
+def load_and_withdraw(spark: SparkSession, loaded: dict[int, dict[str, DataFrame]], faulty: int,
+                      store_root: str | None = None) -> DataFrame:
+    """Load numbered deliveries, take one of them back, and report each game whose stored rows that changed."""
+    store = nightly.open_store(spark, store_root)
+    for number, delivery in loaded.items():
+        load_delivery(store, delivery, number)
+    return _changes(store, lambda: withdraw_delivery(store, faulty))
+
+
+def _changes(store: TableStore, step: Callable[[], None]) -> DataFrame:
+    """Run ``step`` and report (table_name, game_key, change) for the games whose stored rows it changed."""
     old = {table: store.read(table) for table in REPORTED.values()}
-    load_delivery(store, second, 2)
+    step()
     return reduce(DataFrame.union, [
         changed_games(old[table], store.read(table)).select(F.lit(name).alias("table_name"), "game_key", "change")
         for name, table in REPORTED.items()])

@@ -7,11 +7,10 @@ Stages and what each reads and writes:
 3. turn log: stored ``seats`` + damage, marks and typed life -> ``turns``
 4. standings: stored ``seats`` + stored ``winners`` -> ``standings``, ``deck_standings``
 
-Every write is a whole new snapshot computed as "stored rows without the keys this
-stage produces + the rows it produces", so running a stage again (after a failure or
-on the same input) leaves the table as one run would. Game ids continue after the
-largest stored id; games already stored keep theirs. Corrections replace a game's stored
-rows, and a withdrawn win or a game that turns out broken is removed.
+Tables of games are stored in parts, and a load writes only the parts that hold its games,
+replacing their rows. So running a stage again (after a failure or on the same input)
+leaves the table as one run would. Game ids continue after the largest stored id; games
+already stored keep theirs. A withdrawn win or a game that turns out broken is removed.
 """
 
 from __future__ import annotations
@@ -41,19 +40,6 @@ def open_store(spark: SparkSession, store_root: str | None) -> TableStore:
     return store
 
 
-def _replace_keys(stored: DataFrame, fresh: DataFrame, keys: list[str]) -> DataFrame:
-    """Stored rows whose keys the fresh rows do not carry, plus the fresh rows."""
-    kept = stored.join(fresh.select(*keys).distinct(), keys, "left_anti").select(*stored.columns)
-    return kept.unionByName(fresh.select(*stored.columns))
-
-
-def _replace_games(stored: DataFrame, fresh: DataFrame, covered: DataFrame, seats: DataFrame) -> DataFrame:
-    """Stored rows of seated games that this load does not cover, plus the fresh rows."""
-    kept = (stored.join(covered.select("game_key").distinct(), "game_key", "left_anti")
-            .join(seats.select("game_key").distinct(), "game_key", "left_semi").select(*stored.columns))
-    return kept.unionByName(fresh.select(*stored.columns))
-
-
 def number_new_games(stored_seats: DataFrame, accepted: DataFrame) -> DataFrame:
     """game_key -> game_id for every accepted game: stored games keep their id, new games
     continue after the largest stored id in (game_date, game_key) order."""
@@ -79,47 +65,48 @@ def stage_register(store: TableStore, league: League) -> DataFrame:
     return seats
 
 
-def stage_seats(store: TableStore, league: League) -> DataFrame:
+def stage_seats(store: TableStore, league: League, covered: DataFrame | None = None) -> DataFrame:
     """Store accepted seats with continued game ids and quarantine rejects.
 
-    Every game on this load's rosters is replaced: a corrected game keeps its id, and one
-    that is now broken moves from the seats to the rejects.
+    Every game on this load's rosters (or in ``covered``) is replaced: a corrected game
+    keeps its id, and one that is now broken moves from the seats to the rejects.
     """
-    stored = store.read("seats", schemas.SEATS)
-    ids = number_new_games(stored, league.accepted)
-    loaded = league.accepted.select("game_key").unionByName(league.rejects.select("game_key")).distinct()
-    others = stored.join(loaded, "game_key", "left_anti").select(*SEAT_COLS)
-    fresh = league.accepted.join(ids, "game_key").select(*SEAT_COLS)
-    seats = store.write("seats", others.unionByName(fresh), store.next_version("seats"))
-    rejects = _replace_keys(store.read("rejects", schemas.REJECTS).join(seats.select("game_key"), "game_key", "left_anti"),
-                            league.rejects, ["game_key"])
-    store.write("rejects", rejects, store.next_version("rejects"))
+    ids = number_new_games(store.read("seats", schemas.SEATS), league.accepted)
+    loaded = covered if covered is not None else league.table("rosters")
+    seats = store.replace_keys("seats", league.accepted.join(ids, "game_key").select(*SEAT_COLS), loaded, "game_key")
+    store.replace_keys("rejects", league.rejects, loaded, "game_key")
     return seats
 
 
+def _broken(store: TableStore, league: League) -> DataFrame:
+    """Games on this load's rosters that are quarantined."""
+    return store.read_keys("rejects", schemas.REJECTS, league.table("rosters"), "game_key").select("game_key")
+
+
 def _winners(seats: DataFrame, league: League) -> DataFrame:
     return results.pick_winners(results.placed_seats(seats, league.table("finishes")))
 
 
-def stage_results(store: TableStore, league: League) -> DataFrame:
+def stage_results(store: TableStore, league: League, covered: DataFrame | None = None) -> DataFrame:
     """Store one result per won game of the stored seats.
 
-    Games with finish places in this load are replaced, also when they no longer have a
-    winner, and results of games that are no longer seated go.
+    Games with finish places in this load (or in ``covered``) are replaced, also when they
+    no longer have a winner, and results of games that are now broken go.
     """
-    seats = store.read("seats", schemas.SEATS)
-    fresh = results.record_results(_winners(seats, league), league.table("game_ends"))
-    covered = league.table("finishes").select("game_key").unionByName(fresh.select("game_key"))
-    merged = _replace_games(store.read("winners", schemas.WINNERS), fresh, covered, seats)
-    return store.write("winners", merged, store.next_version("winners"))
-
-
-def stage_turn_log(store: TableStore, league: League) -> DataFrame:
-    """Store the turn log of the stored games, replacing earlier rows of those games."""
-    seats = store.read("seats", schemas.SEATS)
+    if covered is None:
+        covered = league.table("finishes").select("game_key").unionByName(_broken(store, league))
+    seats = store.read_keys("seats", schemas.SEATS, covered, "game_key")
+    return store.replace_keys("winners", results.record_results(_winners(seats, league), league.table("game_ends")),
+                              covered, "game_key")
+
+
+def stage_turn_log(store: TableStore, league: League, covered: DataFrame | None = None) -> DataFrame:
+    """Store the turn log of the stored games, replacing the games with turns in this load (or in ``covered``)."""
+    if covered is None:
+        covered = league.lengths.select("game_key").unionByName(_broken(store, league))
+    seats = store.read_keys("seats", schemas.SEATS, covered, "game_key")
     fresh = ledger.turn_log(seats, league.lengths, league.taken, league.overrides, league.marks)
-    merged = _replace_games(store.read("turns", schemas.TURNS), fresh, league.lengths, seats)
-    return store.write("turns", merged, store.next_version("turns"))
+    return store.replace_keys("turns", fresh, covered, "game_key")
 
 
 def stage_standings(store: TableStore, league: League) -> DataFrame:

@@ -96,3 +96,68 @@ def test_a_delivery_of_one_seat_rebuilds_its_game_from_all_raw_rows(spark):
                    ("seats", "B", "changed"), ("winners", "B", "changed"), ("turns", "B", "changed")}
     store = TableStore(spark, folder)
     assert {(r.game_key, r.winner) for r in store.read("winners").collect()} == {("A", "Ann"), ("B", "Zoe")}
+
+
+def _files(spark, folder, table):
+    """Current files of a stored table and when they were written."""
+    paths = [path.removeprefix("file://") for path in TableStore(spark, folder).read(table).inputFiles()]
+    return {(path, os.stat(path).st_mtime_ns) for path in paths}
+
+
+def test_a_correction_of_one_game_rewrites_only_its_part(spark):
+    games = [f"G{i}" for i in range(40)]
+    seats = [(g, i, p, str(i)) for g in games for i, p in ((1, "Ann"), (2, "Bo"))]
+    folder = tempfile.mkdtemp(prefix="parts-")
+    store = TableStore(spark, folder, part_rows=10)
+    first = _delivery(spark, seats, [(g, 1, 1) for g in games])
+    deliveries.load_delivery(store, first, 1)
+    before = {table: _files(spark, folder, table) for table in ("seats", "winners", "turns")}
+    assert all(len(files) >= 4 for table, files in before.items() if table != "turns")
+    correction = {name: rows.limit(0) for name, rows in first.items()} | {
+        "rosters": spark.createDataFrame([("G7", DAY, 1, "Zoe", "Deck", "1", T0 + dt.timedelta(hours=1))], INPUTS["rosters"])}
+    deliveries.load_delivery(store, correction, 2)
+    for table in ("seats", "winners"):
+        gone = before[table] - _files(spark, folder, table)
+        assert len(gone) == 1, table
+    winners = {r.game_key: r.winner for r in store.read("winners").collect()}
+    assert winners == dict.fromkeys(games, "Ann") | {"G7": "Zoe"}
+
+    # A replaced delivery loses its former rows, also for games that it no longer holds.
+    again = correction | {"rosters": correction["rosters"].limit(0)}
+    deliveries.load_delivery(store, again, 2)
+    assert {r.winner for r in store.read("winners").collect()} == {"Ann"}
+    assert "Zoe" not in {r.player_name for r in store.read("seats").collect()}
+
+
+def test_parts_double_as_a_table_grows(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="growing-"), part_rows=5)
+    frame = lambda keys: spark.createDataFrame([(k, str(k)) for k in keys], "game_key int, v string")
+    for begin in range(0, 60, 12):
+        store.replace_keys("t", frame(range(begin, begin + 12)), frame(range(begin, begin + 12)), "game_key")
+        assert sorted(r.game_key for r in store.read("t").collect()) == list(range(begin + 12))
+    assert len(store._part_list("t", max(store.versions("t")))) > 6
+    store.replace_keys("t", frame([]), frame(range(60)), "game_key")
+    assert store.read("t").count() == 0 and store.read("t").columns == ["game_key", "v"]
+    got = store.read_keys("t", frame([]).schema, frame([3]), "game_key")
+    assert got.count() == 0
+
+
+def test_a_withdrawn_delivery_leaves_no_trace(spark):
+    one = _delivery(spark, [("A", 1, "Ann", "1"), ("A", 2, "Bo", "2"), ("C", 1, "Cy", "1")], [("A", 1, 1), ("C", 1, 1)])
+    two = _delivery(spark, [("A", 3, "Bo", "3"), ("B", 1, "Dee", "1")], [("B", 1, 1)])
+    folder = tempfile.mkdtemp(prefix="withdrawn-")
+    got = {tuple(r) for r in deliveries.load_and_withdraw(spark, {1: one, 2: two}, 2, folder).collect()}
+    assert got == {("seats", "A", "added"), ("rejects", "A", "removed"), ("winners", "A", "added"), ("turns", "A", "added"),
+                   ("seats", "B", "removed"), ("winners", "B", "removed"), ("turns", "B", "removed")}
+    store, alone = TableStore(spark, folder), TableStore(spark, tempfile.mkdtemp(prefix="alone-"))
+    deliveries.load_delivery(alone, one, 1)
+    for _ in range(2):
+        for table in ("seats", "rejects", "winners", "turns", "standings"):
+            rows = [sorted(map(tuple, s.read(table).drop("game_id").collect())) for s in (store, alone)]
+            assert rows[0] == rows[1], table
+        deliveries.withdraw_delivery(store, 2)
+
+
+def _delivery(spark, seats, finishes):
+    root = _write_league(spark, seats, finishes)
+    return {name: spark.read.parquet(f"{root}/{name}.parquet") for name in deliveries.DELIVERED}
