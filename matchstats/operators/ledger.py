@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchstats.functions.vocab import STARTING_LIFE
-from matchstats.operators.scans import prefix_scan
+from matchstats.operators.scans import SCAN_BLOCK, prefix_scan
 
 
 def dedupe_damage(damage: DataFrame) -> DataFrame:
@@ -90,30 +90,51 @@ def game_lengths(marks: DataFrame, cells: DataFrame, overrides: DataFrame) -> Da
 
 
 def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame,
-                with_entry: bool = False) -> DataFrame:
+                with_entry: bool = False, block: int = SCAN_BLOCK) -> DataFrame:
     """Life of every seat after every turn: start at 40, a typed value replaces it, damage lowers it.
 
-    With C(t) the damage taken so far and o the last turn <= t with a typed value v,
-    life(t) = v + C(o - 1) - C(t), or 40 - C(t) when nothing was typed; both terms are
-    prefix scans per (game, player). ``with_entry`` keeps each seat's entry_idx, so line
-    builders need not join the seats again.
+    Life only moves in turns with damage or a typed value, so only those turns are scanned,
+    and each result is then repeated up to the next change. A seat's turns are cut into
+    blocks of ``block``: a window scans each block on its own, and only games longer than
+    one block need what the blocks before left behind (the damage since the last typed
+    value, and that value). ``with_entry`` keeps each seat's entry_idx, so line builders
+    need not join the seats again.
     """
-    grid = (seats.select("game_key", "player_name", "entry_idx").join(lengths, "game_key")
-            .select("game_key", "player_name", "entry_idx",
-                    F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq")))
-    hits = taken.select("game_key", "turn_seq", F.col("target").alias("player_name"), "damage_taken")
-    filled = (grid.join(hits, ["game_key", "turn_seq", "player_name"], "left")
-              .join(overrides, ["game_key", "turn_seq", "player_name"], "left")
-              .withColumn("_hit", F.coalesce("damage_taken", F.lit(0)).cast("bigint"))
-              .drop("damage_taken"))
-    anchor = F.when(F.col("override").isNotNull(), F.col("override") + F.col("_lost") - F.col("_hit"))
-    # Two scan steps read the grid four times; checkpointing it once keeps the joins
-    # and the roster ingest above it from running four times.
-    scanned = prefix_scan(filled, ["game_key", "player_name"], "turn_seq",
-                          sums={"_lost": "_hit"}, steps=[{"_anchor": ("last", anchor)}], materialize=True)
-    life = F.coalesce("_anchor", F.lit(STARTING_LIFE)) - F.col("_lost")
+    changes = (taken.select("game_key", "turn_seq", F.col("target").alias("player_name"), "damage_taken")
+               .join(overrides, ["game_key", "turn_seq", "player_name"], "full")
+               .where("turn_seq >= 1")
+               .select("game_key", "player_name", F.floor((F.col("turn_seq") - 1) / block).alias("_blk"),
+                       F.col("turn_seq").alias("_from"), F.coalesce("damage_taken", F.lit(0)).alias("_hit"), "override"))
+    # Each block opens with a row that comes before its first turn.
+    opening = (seats.select("game_key", "player_name", "entry_idx").join(lengths, "game_key")
+               .withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("turns") - 1) / block))))
+               .select("game_key", "player_name", "_blk", (F.col("_blk") * block).cast("int").alias("_from"),
+                       F.lit(0).cast("bigint").alias("_hit"), F.lit(None).cast("bigint").alias("override"),
+                       "entry_idx", "turns"))
+    keys = ["game_key", "player_name", "_blk"]
+    rows = (opening.unionByName(changes, allowMissingColumns=True)
+            .where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).repartition(*keys))
+    order = Window.partitionBy(*keys).orderBy("_from")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    typed = F.when(F.col("override").isNotNull(), F.col("override") + F.col("_lost") - F.col("_hit"))
+    scanned = (rows.select(*keys, "_from", "_hit", "override", F.sum("_hit").over(upto).alias("_lost"),
+                           F.first("entry_idx").over(upto).alias("entry_idx"), F.first("turns").over(upto).alias("turns"),
+                           F.lead("_from").over(order).alias("_next"))
+               .withColumn("_typed", F.last(typed, ignorenulls=True).over(upto))
+               # Nobody seated under that name: the block has no opening row.
+               .where(F.col("entry_idx").isNotNull()))
+    ends = scanned.where(F.col("_next").isNull() & (F.col("turns") > block))
+    before = Window.partitionBy("game_key", "player_name", "entry_idx").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    carried = (ends.withColumn("_sum", F.coalesce(F.sum("_lost").over(before), F.lit(0)))
+               .withColumn("_base", F.last(F.col("_typed") + F.col("_sum"), ignorenulls=True).over(before))
+               .select(*keys, (F.coalesce("_base", F.lit(STARTING_LIFE)) - F.col("_sum")).alias("_start")))
+    life = F.coalesce("_typed", "_start", F.lit(STARTING_LIFE)) - F.col("_lost")
+    first = F.greatest(F.col("_from"), (F.col("_blk") * block + 1).cast("int"))
+    last = F.coalesce(F.col("_next") - 1, F.least(F.col("turns"), ((F.col("_blk") + 1) * block).cast("int")))
     extra = ["entry_idx"] if with_entry else []
-    return scanned.select("game_key", "turn_seq", "player_name", life.cast("bigint").alias("life"), *extra)
+    return (scanned.join(carried, keys, "left").where(first <= last)
+            .select("game_key", F.explode(F.sequence(first, last)).alias("turn_seq"), "player_name",
+                    life.cast("bigint").alias("life"), *extra))
 
 
 def turn_summaries(life: DataFrame, seats: DataFrame) -> DataFrame:

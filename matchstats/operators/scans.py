@@ -54,8 +54,7 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], seq: str,
                 sums: Mapping[str, Column | str] | None = None,
                 lasts: Mapping[str, Column | str] | None = None,
                 block: int = SCAN_BLOCK,
-                steps: Sequence[Mapping[str, tuple[str, Column]]] | None = None,
-                materialize: bool = False) -> DataFrame:
+                steps: Sequence[Mapping[str, tuple[str, Column]]] | None = None) -> DataFrame:
     """Add running aggregates over rows of the same ``keys`` ordered by ``seq``.
 
     ``sums``: output name -> value; the output is the sum of the value over rows with
@@ -67,19 +66,13 @@ def prefix_scan(df: DataFrame, keys: Sequence[str], seq: str,
     All steps share one exchange on (keys, block). Rows must be unique per keys + seq,
     and keys must not be null (callers filter null keys first).
 
-    Each step reads its partitioned input twice (rows and block totals), and the two
-    reads get different pushed-down projections and filters, so Spark computes the
-    input once per read. Where the input is expensive (many joins upstream), pass
-    ``materialize``: the partitioned input is checkpointed once into the shared folder,
-    keeping its partitioning, and every read scans that.
+    Each step reads its partitioned input twice (rows and block totals).
     """
     first = {n: ("sum", v) for n, v in (sums or {}).items()}
     first.update({n: ("last", v) for n, v in (lasts or {}).items()})
     all_steps = ([first] if first else []) + [dict(s) for s in (steps or [])]
     keys = list(keys)
     base = df.withColumn("_blk", F.floor(F.col(seq) / F.lit(block))).repartition(*keys, "_blk")
-    if materialize:
-        base = stable(base)
     for step in all_steps:
         base = _scan_step(base, keys, seq, step)
     return base.drop("_blk")

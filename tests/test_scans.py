@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from matchstats.operators.ledger import life_totals
 from matchstats.operators.scans import dense_order_ids, prefix_scan
 
 
@@ -51,3 +52,27 @@ def test_dense_ids_follow_the_sort_order(spark, partitions):
 def test_dense_ids_of_nothing(spark):
     df = spark.createDataFrame([], "key string, day int")
     assert dense_order_ids(df, ["day", "key"], "gid").count() == 0
+
+
+@pytest.mark.parametrize("block", [1, 3, 8, 1024])
+def test_life_equals_a_turn_by_turn_loop_in_games_longer_than_a_block(spark, block):
+    rng = random.Random(block)
+    turns, names = {"g1": 30, "g2": 8, "g3": 1}, ["Ann", "Bo", "Cy"]
+    seats = [(g, n, i) for g in turns for i, n in enumerate(names, 1)]
+    # Turns below 1 and players nobody seated change nothing.
+    cells = {(g, rng.randint(-1, m), rng.choice([*names, "Nobody"])): rng.randint(-4, 9) for g, m in turns.items() for _ in range(m)}
+    typed = {(g, rng.randint(0, m), rng.choice([*names, "Nobody"])): rng.randint(-5, 60) for g, m in turns.items() for _ in range(m // 5)}
+    got = life_totals(spark.createDataFrame(seats, "game_key string, player_name string, entry_idx int"),
+                      spark.createDataFrame(list(turns.items()), "game_key string, turns int"),
+                      spark.createDataFrame([(*k, v) for k, v in cells.items()],
+                                            "game_key string, turn_seq int, target string, damage_taken bigint"),
+                      spark.createDataFrame([(*k, v) for k, v in typed.items()],
+                                            "game_key string, turn_seq int, player_name string, override bigint"),
+                      with_entry=True, block=block)
+    expected = []
+    for game, name, entry in seats:
+        life = 40
+        for turn in range(1, turns[game] + 1):
+            life = typed.get((game, turn, name), life) - cells.get((game, turn, name), 0)
+            expected.append((game, turn, name, life, entry))
+    assert sorted(map(tuple, got.collect())) == sorted(expected)
