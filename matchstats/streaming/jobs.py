@@ -2,23 +2,21 @@
 
 Two patterns:
 
-* ``stream_damage_taken`` is a plain stateful streaming aggregation: re-sent cells are
-  dropped by streaming de-duplication on ``cell_id`` (its state keeps every id, as a
-  copy may arrive at any time), sums per (game, turn, target) are kept in the state
-  store, and each micro-batch's changed sums are upserted into a snapshot table.
-* The other jobs depend on a whole game at once (ingest checks every seat, life
-  totals carry from turn to turn). Each micro-batch appends its raw rows to a log
-  partitioned by a hash bucket of game_key and by batch id, then rebuilds only the
-  games it touched from their full history with the same batch operators the batch
-  jobs use, and replaces those games in the output snapshots. Reading history prunes
-  to the touched buckets, and the result equals the batch job whatever the arrival
-  order, lateness or repetition of rows.
-
-Every output write is a new snapshot version whose content depends only on the logged
-history, so a micro-batch retried after a failure writes the same rows again; the
-stream checkpoint makes a restart continue with the next unread files. The rosters,
-read as a static table by the turn and result streams, are snapshotted at each start,
-and games whose seats changed since the last start are rebuilt from the log first.
+* Turn data adds up: damage per turn and target is a sum, and of typed life totals, ticks
+  and round presses one counts per turn. ``TurnFacts`` keeps those values in Spark's state
+  store, without copies of re-sent cells, and each micro-batch writes just the values it
+  changed. Life totals and turn lines follow from the newest values when they are read, so
+  a late hit costs one row and not a rewrite of all later turns.
+* Rosters and results depend on a whole game at once (ingest checks every seat). Each
+  micro-batch appends its raw rows to a log partitioned by a hash bucket of game_key and by
+  batch id, then rebuilds only the games it touched with the same batch operators the batch
+  jobs use, and replaces those games in the stored outputs.
+
+Either way the result equals the batch job whatever the arrival order, lateness or
+repetition of rows. What a micro-batch writes depends only on the input up to it, so a
+retry after a failure writes the same rows again; the stream checkpoint makes a restart
+continue with the next unread files. Games whose seats changed since the last start are
+brought up to date at the next one.
 """
 
 from __future__ import annotations
@@ -26,13 +24,13 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from matchstats.operators import ledger, results, rosters
 from matchstats.plans.league import League
-from matchstats.session import fresh_folder
+from matchstats.session import fresh_folder, stable
 from matchstats.sources import schemas
 from matchstats.sources.schemas import INPUTS
 from matchstats.sources.store import TableStore, folder_exists
@@ -44,13 +42,8 @@ LOG_BUCKETS = 64
 ACCEPTED = T.StructType([T.StructField(c, t) for c, t in [
     ("game_key", T.StringType()), ("game_date", T.DateType()), ("entry_idx", T.IntegerType()),
     ("player_name", T.StringType()), ("deck_name", T.StringType()), ("order_position", T.IntegerType())]])
-LIFE = T.StructType([T.StructField("game_key", T.StringType()), T.StructField("turn_seq", T.IntegerType()),
-                     T.StructField("player_name", T.StringType()), T.StructField("life", T.LongType())])
-TAKEN = T.StructType([T.StructField("game_key", T.StringType()), T.StructField("turn_seq", T.IntegerType()),
-                      T.StructField("target", T.StringType()), T.StructField("damage_taken", T.LongType())])
 COUNTS = T.StructType([T.StructField("kind", T.StringType()), T.StructField("name", T.StringType()),
                        T.StructField("owner", T.StringType()), T.StructField("games", T.LongType())])
-SNAPSHOTS = T.StructType([T.StructField("batch_id", T.LongType()), *COUNTS.fields])
 
 
 def _bucket(col: str = "game_key") -> F.Column:
@@ -99,9 +92,85 @@ class StaticSeats:
         self.store.write("applied", row, self.store.next_version("applied"))
 
 
-def _replace_games(stored: DataFrame, fresh: DataFrame, games: DataFrame) -> DataFrame:
-    kept = stored.join(games, "game_key", "left_anti").select(*stored.columns)
-    return kept.unionByName(fresh.select(*stored.columns))
+class BatchLog:
+    """A folder with one Parquet folder per micro-batch; a retried batch replaces its own."""
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def write(self, rows: DataFrame, batch_id: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.root}/_batch={batch_id}")
+
+    def has(self, batch_id: int) -> bool:
+        return folder_exists(self.spark, f"{self.root}/_batch={batch_id}/_SUCCESS")
+
+    def read(self) -> DataFrame:
+        """All written rows, with the number of their batch in ``_batch``."""
+        schema = T.StructType([*self.schema.fields, T.StructField("_batch", T.LongType())])
+        if not folder_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.root).parquet(self.root)
+
+
+class TurnFacts:
+    """What is known of each turn, kept by a stateful stream over damage, turn marks and typed life totals.
+
+    A fact is keyed by its input table, game, turn and player (null for turn marks). Cells
+    re-sent with the same ``cell_id`` count once, however late the copy comes. Every
+    micro-batch writes the current values of the facts that it changed; the newest wins.
+    """
+
+    KEYS = ["_source", "game_key", "turn_seq", "player_name"]
+    VALUES = {"damage_taken": "bigint", "typed": "struct<ts:timestamp,low:bigint>", "round_delta": "int", "selected_player": "string"}
+
+    def __init__(self, spark: SparkSession, root: str, work: str, sources: list[str], files_per_batch: int | None):
+        schema = T.StructType.fromDDL("_source string, game_key string, turn_seq int, player_name string, "
+                                      + ", ".join(f"{name} {kind}" for name, kind in self.VALUES.items()))
+        self.log = BatchLog(spark, f"{work}/turn-facts", schema)
+        streams = {name: read_stream(spark, root, name, files_per_batch) for name in sources}
+        shaped = {
+            "damage": lambda df: df.dropDuplicates(["cell_id"]).select(
+                "game_key", "turn_seq", F.col("target").alias("player_name"),
+                F.coalesce("amount", F.lit(0)).cast("bigint").alias("damage_taken")),
+            "turn_marks": lambda df: df.select("game_key", "turn_seq", "round_delta", "selected_player"),
+            # Of several typed values the latest counts, then the smallest.
+            "life_overrides": lambda df: df.select(
+                "game_key", "turn_seq", "player_name", F.struct("ts", (-F.col("life").cast("bigint")).alias("low")).alias("typed")),
+        }
+        rows = tagged_union({name: shaped[name](df) for name, df in streams.items()})
+        for name, kind in self.VALUES.items():
+            if name not in rows.columns:
+                rows = rows.withColumn(name, F.lit(None).cast(kind))
+        facts = rows.groupBy(*self.KEYS).agg(
+            F.sum("damage_taken").alias("damage_taken"),
+            *[F.max(name).alias(name) for name in self.VALUES if name != "damage_taken"])
+        run_to_end(facts, self.log.write, f"{work}/turn-facts-checkpoint", output_mode="update")
+
+    def current(self, games: DataFrame | None = None) -> DataFrame:
+        """The newest value of every fact, or of those of some games."""
+        rows = self.log.read()
+        if games is not None:
+            rows = rows.join(games, "game_key", "left_semi")
+        newest = F.max_by(F.struct(*self.VALUES), "_batch").alias("v")
+        return rows.groupBy(*self.KEYS).agg(newest).select(*self.KEYS, "v.*")
+
+    def damage_taken(self, games: DataFrame | None = None) -> DataFrame:
+        return self.current(games).where("_source = 'damage'").select(
+            "game_key", "turn_seq", F.col("player_name").alias("target"), "damage_taken")
+
+    def ledger(self, games: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """Turns per game, damage taken and typed life totals, as the life ledger takes them."""
+        # Any value of a fact names its turn, so lengths need not find the newest.
+        rows = self.log.read() if games is None else self.log.read().join(games, "game_key", "left_semi")
+        lengths = rows.groupBy("game_key").agg(F.max("turn_seq").alias("turns")).where("turns >= 1")
+        typed = self.current(games).where("_source = 'life_overrides'").select(
+            "game_key", "turn_seq", "player_name", (-F.col("typed.low")).alias("override"))
+        return lengths, self.damage_taken(games), typed
+
+    def marks(self, games: DataFrame | None = None) -> DataFrame:
+        return self.current(games).where("_source = 'turn_marks'").select("game_key", "turn_seq", "round_delta", "selected_player")
 
 
 def _keyed_rebuild(spark: SparkSession, root: str, sources: list[str], work: str,
@@ -125,8 +194,7 @@ def _keyed_rebuild(spark: SparkSession, root: str, sources: list[str], work: str
         history = {name: log.history(name, games, buckets, upto) for name in sources}
         fresh = rebuild(history, games, upto)
         for table, rows in fresh.items():
-            previous = store.read(table, outputs[table])
-            store.write(table, _replace_games(previous, rows, games), store.next_version(table))
+            store.replace_keys(table, rows.select(*outputs[table].fieldNames()), games, "game_key")
         games.unpersist()
 
     if static is not None:
@@ -172,55 +240,53 @@ def _counts(seats: DataFrame) -> DataFrame:
     return players.unionByName(decks)
 
 
-def _standings_stream(spark: SparkSession, root: str, work: str, files_per_batch: int | None) -> TableStore:
-    """Rosters stream that also keeps game counts per player and per (deck, owner).
+def _standings_stream(spark: SparkSession, root: str, work: str, files_per_batch: int | None) -> BatchLog:
+    """Rosters stream that also logs how each micro-batch moved the game counts.
 
-    Counts move by deltas: the rebuilt seats of the touched games count +1, the seats
-    those games had before count -1, so a re-upload or an exact repeat changes nothing
-    and a corrected deck moves its game. The count table is written as version
-    ``batch id + 1``; a retried batch finds its version committed and does not apply
-    its delta twice, and the versions form the series of snapshots.
+    The rebuilt seats of the touched games count +1, the seats those games had before
+    count -1, so a re-upload or an exact repeat changes nothing and a corrected deck moves
+    its game. A batch writes only the counts it moved. When it is retried after its moves
+    were written, they stay as they are: the stored seats may have changed since.
     """
+    moves = BatchLog(spark, f"{work}/count-moves", COUNTS)
     store = TableStore(spark, f"{work}/tables")
-    store.create("counts", COUNTS)
 
     def rebuild(history, games, batch_id):
         done = rosters.ingest(history["rosters"])
-        if not store.exists("counts", batch_id + 1):
-            previous = store.read("accepted", ACCEPTED).join(games, "game_key", "left_semi")
-            delta = (_counts(done.accepted)
-                     .unionByName(_counts(previous).withColumn("games", -F.col("games"))))
-            counts = (store.read("counts", COUNTS).unionByName(delta)
-                      .groupBy("kind", "name", "owner").agg(F.sum("games").cast("bigint").alias("games"))
-                      .where(F.col("games") != 0))
-            store.write("counts", counts, batch_id + 1)
+        if not moves.has(batch_id):
+            previous = store.read_keys("accepted", ACCEPTED, games, "game_key")
+            both = _counts(done.accepted).unionByName(_counts(previous).withColumn("games", -F.col("games")))
+            moves.write(both.groupBy("kind", "name", "owner").agg(F.sum("games").cast("bigint").alias("games"))
+                        .where("games <> 0"), batch_id)
         return {"accepted": done.accepted, "rejects": done.rejects}
 
-    return _keyed_rebuild(spark, root, ["rosters"], work, rebuild,
-                          {"accepted": ACCEPTED, "rejects": schemas.REJECTS}, files_per_batch)
+    _keyed_rebuild(spark, root, ["rosters"], work, rebuild,
+                   {"accepted": ACCEPTED, "rejects": schemas.REJECTS}, files_per_batch)
+    return moves
 
 
 def stream_standings(spark: SparkSession, root: str, work: str | None = None,
                      files_per_batch: int | None = None) -> DataFrame:
     """Game counts per player and per (deck, owner), kept current as uploads arrive."""
-    store = _standings_stream(spark, root, _work_folder(spark, work, "stream-standings"), files_per_batch)
-    return store.read("counts", COUNTS)
+    moves = _standings_stream(spark, root, _work_folder(spark, work, "stream-standings"), files_per_batch)
+    return (moves.read().groupBy("kind", "name", "owner").agg(F.sum("games").cast("bigint").alias("games"))
+            .where("games <> 0"))
 
 
 def standings_snapshots(spark: SparkSession, root: str, work: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """The count table as it stood after each micro-batch: batch_id, kind, name, owner, games."""
-    store = _standings_stream(spark, root, _work_folder(spark, work, "stream-snapshots"), files_per_batch)
-    committed = [v for v in store.versions("counts") if v > 0]
-    if not committed:
-        return spark.createDataFrame([], SNAPSHOTS)
-    # One read of the table folder, with the version folder as a partition column, so
-    # the plan stays the same size however many micro-batches there were.
-    folder = store.table_path("counts")
-    versions = T.StructType(COUNTS.fields + [T.StructField("v", T.LongType())])
-    every = spark.read.schema(versions).option("basePath", folder).parquet(folder)
-    return every.where(F.col("v").isin(committed)).select(
-        (F.col("v") - 1).alias("batch_id"), *COUNTS.fieldNames())
+    """The count table as it stood after each micro-batch: batch_id, kind, name, owner, games.
+
+    A count holds from the batch that moved it to the one before its next move.
+    """
+    moves = _standings_stream(spark, root, _work_folder(spark, work, "stream-snapshots"), files_per_batch).read()
+    # Micro-batches are numbered without gaps.
+    newest = moves.agg(F.max("_batch")).scalar()
+    order = Window.partitionBy("kind", "name", "owner").orderBy("_batch")
+    held = moves.select("kind", "name", "owner", "_batch", F.sum("games").over(order).alias("games"),
+                        F.lead("_batch").over(order).alias("_next")).where("games <> 0")
+    return held.select(F.explode(F.sequence("_batch", F.coalesce(F.col("_next") - 1, newest))).alias("batch_id"),
+                       *COUNTS.fieldNames())
 
 
 def _stored_seats(spark: SparkSession, root: str, work: str) -> StaticSeats:
@@ -237,43 +303,35 @@ def _stored_seats(spark: SparkSession, root: str, work: str) -> StaticSeats:
     return StaticSeats(current, changed, store, version)
 
 
-def _ledger_inputs(history: dict[str, DataFrame]):
-    cells = ledger.dedupe_damage(history["damage"])
-    lengths = ledger.game_lengths(history["turn_marks"], history["damage"], history["life_overrides"])
-    return (lengths, ledger.damage_taken(cells), ledger.latest_overrides(history["life_overrides"]),
-            ledger.clean_marks(history["turn_marks"]))
+TURN_TABLES = ["damage", "turn_marks", "life_overrides"]
 
 
 def stream_life_totals(spark: SparkSession, root: str, work: str | None = None,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Life totals of every seat and turn, rebuilt per touched game as turn data streams in."""
-    work = _work_folder(spark, work, "stream-life")
-    static = _stored_seats(spark, root, work)
-
-    def rebuild(history, games, batch_id):
-        lengths, taken, overrides, _ = _ledger_inputs(history)
-        ours = static.seats.join(games, "game_key", "left_semi")
-        return {"life": ledger.life_totals(ours, lengths, taken, overrides)}
-
-    store = _keyed_rebuild(spark, root, ["damage", "turn_marks", "life_overrides"], work, rebuild,
-                           {"life": LIFE}, files_per_batch, static)
-    return store.read("life", LIFE)
+    """Life totals of every seat and turn, from the turn facts kept while turn data streams in."""
+    facts = TurnFacts(spark, root, _work_folder(spark, work, "stream-life"), TURN_TABLES, files_per_batch)
+    return ledger.life_totals(League(spark, root).accepted, *facts.ledger())
 
 
 def stream_turn_log(spark: SparkSession, root: str, work: str | None = None,
                     files_per_batch: int | None = None) -> DataFrame:
-    """The turn log, rebuilt per touched game as damage, marks and typed life stream in."""
+    """The turn log, stored as ``turns``: a run replaces the games that its turn data or new seats changed."""
     work = _work_folder(spark, work, "stream-turn-log")
     static = _stored_seats(spark, root, work)
-
-    def rebuild(history, games, batch_id):
-        lengths, taken, overrides, marks = _ledger_inputs(history)
-        ours = static.seats.join(games, "game_key", "left_semi")
-        return {"turns": ledger.turn_log(ours, lengths, taken, overrides, marks)}
-
-    store = _keyed_rebuild(spark, root, ["damage", "turn_marks", "life_overrides"], work, rebuild,
-                           {"turns": schemas.TURNS}, files_per_batch, static)
-    return store.read("turns", schemas.TURNS)
+    facts = TurnFacts(spark, root, work, TURN_TABLES, files_per_batch)
+    store = TableStore(spark, f"{work}/tables")
+    done = store.read("written").first()["upto"] if store.exists("written") else -1
+    newest = facts.log.read().agg(F.max("_batch")).first()[0]
+    games = facts.log.read().where(F.col("_batch") > done).select("game_key")
+    if static.changed is not None:
+        games = games.union(static.changed)
+    games = stable(games.distinct())
+    ours = static.seats.join(games, "game_key", "left_semi")
+    fresh = ledger.turn_log(ours, *facts.ledger(games), facts.marks(games))
+    turns = store.replace_keys("turns", fresh.select(*schemas.TURNS.fieldNames()), games, "game_key")
+    store.replace("written", spark.createDataFrame([(done if newest is None else newest,)], "upto bigint"))
+    static.mark_applied()
+    return turns
 
 
 def stream_results(spark: SparkSession, root: str, work: str | None = None,
@@ -295,22 +353,5 @@ def stream_results(spark: SparkSession, root: str, work: str | None = None,
 
 def stream_damage_taken(spark: SparkSession, root: str, work: str | None = None,
                         files_per_batch: int | None = None) -> DataFrame:
-    """Per-turn damage taken, kept by a stateful streaming aggregation over de-duplicated cells."""
-    work = _work_folder(spark, work, "stream-damage")
-    store = TableStore(spark, f"{work}/tables")
-    store.create("taken", TAKEN)
-    cells = read_stream(spark, root, "damage", files_per_batch).dropDuplicates(["cell_id"])
-    sums = cells.groupBy("game_key", "turn_seq", "target").agg(
-        F.sum(F.coalesce("amount", F.lit(0))).cast("bigint").alias("damage_taken"))
-    keys = ["game_key", "turn_seq", "target"]
-
-    def handle(changed: DataFrame, batch_id: int) -> None:
-        # Update mode hands over the current sums of the keys this batch changed, so
-        # replacing those keys is the same whether or not the batch is a retry.
-        previous = store.read("taken", TAKEN)
-        kept = previous.join(changed.select(*keys), keys, "left_anti").select(*TAKEN.fieldNames())
-        merged = kept.unionByName(changed.select(*TAKEN.fieldNames()))
-        store.write("taken", merged, store.next_version("taken"))
-
-    run_to_end(sums, handle, f"{work}/checkpoint", output_mode="update")
-    return store.read("taken", TAKEN)
+    """Damage taken per game, turn and target, kept in the state store while cells stream in."""
+    return TurnFacts(spark, root, _work_folder(spark, work, "stream-damage"), ["damage"], files_per_batch).damage_taken()

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 from matchstats.sources.schemas import INPUTS
 from matchstats.sources.tables import table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -52,8 +55,15 @@ def run_to_end(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     """Process everything available now, batch by batch, then stop.
 
     The checkpoint records which files each batch read, so a restart after a stop
-    continues with the next batch instead of reprocessing or skipping input.
+    continues with the next batch instead of reprocessing or skipping input. State is kept
+    on the executors' disks (RocksDB), so it may outgrow their memory.
     """
-    query = (df.writeStream.foreachBatch(handler).outputMode(output_mode)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    query.awaitTermination()
+    conf = df.sparkSession.conf
+    before = conf.get(STATE_STORE, None)
+    conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        query = (df.writeStream.foreachBatch(handler).outputMode(output_mode)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        query.awaitTermination()
+    finally:
+        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
