@@ -82,6 +82,13 @@ def win_probability(spark: SparkSession, root: str) -> DataFrame:
     return predict(league.outcomes, league.pods)
 
 
+def deck_strength(spark: SparkSession, root: str) -> DataFrame:
+    """Strong deck or strong pilot: each deck's strength after allowing for who played it and against whom."""
+    from matchstats.operators.strength import deck_strength as strength
+
+    return strength(League(spark, root).outcomes)
+
+
 def deck_win_rate_by_position(spark: SparkSession, root: str) -> DataFrame:
     """Does a deck win more from some seats: win rate by deck name, table size and position."""
     league = League(spark, root)
