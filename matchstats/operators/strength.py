@@ -14,10 +14,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchstats.operators.prediction import BROADCAST_ROWS
-from matchstats.session import stable
+from matchstats.session import fresh_folder, stable
 
 # Earlier steps from which the search learns how the slope bends.
-HISTORY = 6
+HISTORY = 10
 
 
 def _per_name(seats: DataFrame, *sums: Column) -> DataFrame:
@@ -42,9 +42,10 @@ def _surplus(seats: DataFrame, values: DataFrame, small: bool) -> DataFrame:
 
 
 def _direction(dots: np.ndarray, past: int) -> np.ndarray:
-    """Weights of the columns s0.., y0.., g in the next step (limited-memory BFGS on their dot products).
+    """Weights of the search's columns in the next step (limited-memory BFGS on their dot products).
 
-    s0 is the newest step and y0 the fall of the gradient along it.
+    The columns are the ``past`` last steps, newest first, then the fall of the gradient
+    along each, then the gradient.
     """
     weights = np.zeros(2 * past + 1)
     weights[-1] = 1.0
@@ -60,7 +61,7 @@ def _direction(dots: np.ndarray, past: int) -> np.ndarray:
     return weights
 
 
-def deck_strength(outcomes: DataFrame, tolerance: float = 0.005, max_steps: int = 500) -> DataFrame:
+def deck_strength(outcomes: DataFrame, tolerance: float = 0.009, max_steps: int = 500) -> DataFrame:
     """Seats, wins and strength of each deck name over finished games; 0 is average.
 
     Because of the squared penalty, no value is farther from the exact maximum than the
@@ -74,41 +75,60 @@ def deck_strength(outcomes: DataFrame, tolerance: float = 0.005, max_steps: int
     state = stable(_per_name(even, F.count(F.lit(1)).alias("seats"), F.sum("won").cast("bigint").alias("wins"),
                              F.sqrt(1 + F.sum(F.col("_p") * (1 - F.col("_p")))).alias("unit"), F.sum(F.col("won") - F.col("_p")).alias("surplus"))
                    .select("kind", "name", "seats", "wins", "unit", F.lit(0.0).alias("value"), (F.col("surplus") / F.col("unit")).alias("g")))
-    past, length = 0, 1.0
-    names, gradient, dots = _measure(state, past)
-    for _ in range(max_steps):
+    steps, length = [], 1.0
+    names, gradient, dots = _measure(state, np.zeros((0, 0)), steps)
+    for number in range(max_steps):
         if gradient <= tolerance:
             return state.where("kind = 'deck'").select(F.col("name").alias("deck_name"), "seats", "wins", F.col("value").alias("strength"))
+        past = len(steps)
         weights = _direction(dots, past)
-        step = sum(F.col(c) * F.lit(float(w * length)) for c, w in zip(_columns(past), weights, strict=True))
-        moved = state.withColumn("_step", step).withColumn("_old", F.col("g")).withColumn("value", F.col("value") + F.col("_step") / F.col("unit"))
+        step = F.expr(" + ".join(f"({w * length:.17e}D) * {c}" for c, w in zip(_columns(steps), weights, strict=True)))
+        # Stored, as the new values are read three times.
+        moved = _written(state.withColumn("_step", step).withColumn("value", F.expr("value + _step / unit")).withColumnRenamed("g", "_old"))
         kept = min(past, HISTORY - 1)
         slope = (F.col("surplus") - F.col("value")) / F.col("unit")
-        new = stable(moved.join(_surplus(seats, moved, names <= BROADCAST_ROWS), ["kind", "name"]).select(
+        new = _written(moved.join(_surplus(seats, moved, names <= BROADCAST_ROWS), ["kind", "name"]).select(
             "kind", "name", "seats", "wins", "unit", "value", slope.alias("g"),
-            F.col("_step").alias("s0"), (F.col("_old") - slope).alias("y0"),
-            *[F.col(f"{c}{i}").alias(f"{c}{i + 1}") for c in "sy" for i in range(kept)]))
-        _, new_gradient, new_dots = _measure(new, kept + 1)
+            F.col("_step").alias(f"s{number}"), (F.col("_old") - slope).alias(f"y{number}"), *_columns(steps[:kept])[:-1]))
+        older = [*range(kept), *range(past, past + kept)]
+        _, new_gradient, new_dots = _measure(new, dots[np.ix_(older, older)], [number, *steps[:kept]])
         # The slope along the step was s.(g + y) and is now s.g: well below 0, it went too far.
         after, bend = new_dots[0, -1], new_dots[0, kept + 1]
         if after < -0.9 * (after + bend):
             length /= 2
             continue
-        state, past, length, gradient, dots = new, kept + 1, 1.0, new_gradient, new_dots
+        state, steps, length, gradient, dots = new, [number, *steps[:kept]], 1.0, new_gradient, new_dots
     raise RuntimeError(f"strengths are still up to {gradient} from the maximum after {max_steps} steps")
 
 
-def _columns(past: int) -> list[str]:
-    return [f"{c}{i}" for c in "sy" for i in range(past)] + ["g"]
+def _written(df: DataFrame) -> DataFrame:
+    """The rows, stored in a new folder of the shared scratch area.
 
+    A checkpoint would hand down what the optimizer inferred about its columns; over many
+    steps that grows until planning takes longer than the work.
+    """
+    folder = fresh_folder(df.sparkSession, "strengths")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _columns(steps: list[int]) -> list[str]:
+    return [f"{c}{number}" for c in "sy" for number in steps] + ["g"]
 
-def _measure(state: DataFrame, past: int) -> tuple[int, float, np.ndarray]:
-    """Number of names, length of the gradient, and dot products of the search's columns."""
-    columns = _columns(past)
-    pairs = [(i, j) for i in range(len(columns)) for j in range(i + 1)]
-    row = state.agg(F.count(F.lit(1)), F.sqrt(F.sum(F.pow(F.col("g") * F.col("unit"), 2))),
-                    *[F.sum(F.col(columns[i]) * F.col(columns[j])) for i, j in pairs]).first()
+
+def _measure(state: DataFrame, known: np.ndarray, steps: list[int]) -> tuple[int, float, np.ndarray]:
+    """Number of names, length of the gradient, and dot products of the search's columns.
+
+    ``known`` holds the products among the older steps, so only those with the newest step
+    and the gradient are summed.
+    """
+    columns, past = _columns(steps), len(steps)
     dots = np.zeros((len(columns), len(columns)))
+    older = [*range(1, past), *range(past + 1, 2 * past)]
+    dots[np.ix_(older, older)] = known
+    pairs = [(i, j) for i in range(len(columns)) if i not in older for j in range(len(columns)) if j in older or j <= i]
+    row = state.agg(F.count(F.lit(1)), F.expr("sqrt(sum(g * unit * g * unit))"),
+                    *[F.expr(f"sum({columns[i]} * {columns[j]})") for i, j in pairs]).first()
     for (i, j), value in zip(pairs, row[2:], strict=True):
         dots[i, j] = dots[j, i] = value or 0.0
     return row[0], row[1] or 0.0, dots
