@@ -8,9 +8,10 @@ import tempfile
 import pytest
 
 from matchstats.plans import results
+from matchstats.sources.schemas import INPUTS
 from matchstats.streaming import jobs
 from tests.helpers import assert_same_rows, spark_rows
-from tests.test_corrections import _write_league
+from tests.test_corrections import T0, _write_league
 
 PLACES = [("A", 1, 1), ("A", 2, 2)]
 
@@ -46,3 +47,17 @@ def test_an_unreadable_log_stops_the_stream(spark):
         handle.write(b"not parquet")
     with pytest.raises(Exception, match="(?i)parquet"):
         log.history("finishes", games, [0], 1).collect()
+
+
+def test_a_late_hit_writes_one_value_and_a_repeated_one_none(spark):
+    root, work = tempfile.mkdtemp(prefix="tiny-turns-"), tempfile.mkdtemp(prefix="tiny-work-")
+
+    def deliver(*cells):
+        rows = [(i, "A", turn, "Ann", "Bo", amount, T0) for i, turn, amount in cells]
+        spark.createDataFrame(rows, INPUTS["damage"]).coalesce(1).write.mode("append").parquet(os.path.join(root, "damage.parquet"))
+        taken = jobs.stream_damage_taken(spark, root, work)
+        written = spark.read.parquet(os.path.join(work, "turn-facts")).groupBy("_batch").count().collect()
+        return {(r.turn_seq, r.damage_taken) for r in taken.collect()}, sorted((r["_batch"], r["count"]) for r in written)
+
+    assert deliver((1, 1, 5), (2, 2, 3), (3, 3, 1)) == ({(1, 5), (2, 3), (3, 1)}, [(0, 3)])
+    assert deliver((4, 2, 4), (1, 1, 5)) == ({(1, 5), (2, 7), (3, 1)}, [(0, 3), (1, 1)])
