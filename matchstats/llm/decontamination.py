@@ -1,9 +1,13 @@
 """Finding benchmark passages inside training documents.
 
-All windows of ``window`` consecutive words of the benchmark items go into one
-Aho-Corasick automaton, and every document is scanned once. Word positions of the
-matches are mapped back to code point offsets in the original text, so a caller can cut
-the passages or drop the documents.
+One Aho-Corasick automaton holds the benchmark, and every document is scanned once. Word
+positions of the matches are mapped back to code point offsets in the original text, so a
+caller can cut the passages or drop the documents.
+
+The automaton reads word numbers, not characters. Of an item it holds every second half
+window, since each window of consecutive words contains one of these pieces whole. Where a
+piece occurs, the windows around it are compared with the item's own, word by word. So an
+item costs memory for each word, not for each window.
 
 Normalisation, for both sides: A-Z become a-z; every ASCII character other than letters
 and digits separates words; all other characters are word characters.
@@ -12,21 +16,26 @@ and digits separates words; all other characters are word characters.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import lru_cache
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchstats.llm import blocks as B
 from matchstats.session import stable
 
 WINDOW_WORDS = 10
-# Largest amount of benchmark text held by one automaton (and sent to every task), which
-# takes about 400 times as much memory.
-AUTOMATON_TEXT_BYTES = 1 << 20
+# Largest amount of benchmark text held by one automaton, which every Python worker builds once.
+AUTOMATON_TEXT_BYTES = 24 << 20
 
 _WORD_BYTES = bytes(range(48, 58)) + bytes(range(97, 123)) + bytes(range(128, 256))
 _NORMAL = bytes(c if c in _WORD_BYTES else (c + 32 if 65 <= c <= 90 else 32) for c in range(256))
+# Stands for every word that no item has.
+_OTHER_WORD = "\0\0"
 _SPANS = "array<struct<start:bigint,end:bigint>>"
 
 
@@ -57,10 +66,10 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     schema = out.schema
     for part in range(parts):
         chosen = items if parts == 1 else items.where(F.pmod(F.xxhash64("item", "text"), F.lit(parts)) == part)
-        patterns = _patterns(chosen.toLocalIterator(), window)
+        texts = tuple(sorted((row["item"], row["text"]) for row in chosen.toLocalIterator()))
         if part:
             out = stable(out)
-        out = out.mapInArrow(_scanner(patterns, keep_text=part < parts - 1), schema)
+        out = out.mapInArrow(_scanner(texts, window, keep_text=part < parts - 1), schema)
     n_hit = F.aggregate("words", F.lit(0).cast("bigint"), lambda total, s: total + s["end"] - s["start"])
     return out.select(F.col("id").alias(id_col), "n_words", n_hit.alias("n_hit"), "items", "spans",
                       *[F.col("others")[name].alias(name) for name in keep])
@@ -75,26 +84,94 @@ def _words(text: str) -> list[bytes]:
     return text.encode("utf-8", "replace").translate(_NORMAL).split()
 
 
-def _patterns(items: Iterator, window: int) -> dict[str, list[str]]:
-    """Window text (bytes shown as latin-1, framed by spaces) to the items containing it."""
-    found: dict[str, set[str]] = {}
-    for item in items:
-        words = _words(item["text"])
-        for start in range(max(1, len(words) - window + 1) if words else 0):
-            key = b" " + b" ".join(words[start:start + window]) + b" "
-            found.setdefault(key.decode("latin-1"), set()).add(item["item"])
-    return {key: sorted(ids) for key, ids in found.items()}
-
+@dataclass(frozen=True)
+class _Benchmark:
+    """Items in word numbers: two letters stand for a word, and ``words`` holds both as one integer.
 
-def _scanner(patterns: dict[str, list[str]], keep_text: bool):
+    ``hashes``, ``starts`` and ``owners`` list the windows by rising hash. ``short`` has the
+    items of less than a window, by their letters.
+    """
+    window: int
+    names: list[str]
+    letters: dict[bytes, str]
+    automaton: Any
+    short: dict[str, list[int]]
+    words: np.ndarray
+    hashes: np.ndarray
+    starts: np.ndarray
+    owners: np.ndarray
+
+    def find(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, set[str]]:
+        """Starts and ends of all windows that occur in ``words``, and the items that they are from."""
+        text = "".join([self.letters.get(word, _OTHER_WORD) for word in words])
+        hits = np.array(list(self.automaton.iter(text)) if self.names else [], np.int64).reshape(-1, 2)
+        ends, sizes = (hits[:, 0] + 1) // 2, hits[:, 1]
+        whole = [(a, b, self.short[text[2 * a:2 * b]]) for a, b in zip((ends - sizes).tolist(), ends.tolist())
+                 if text[2 * a:2 * b] in self.short] if self.short else []
+        near = ends[sizes == _piece(self.window)][:, None] - np.arange(_piece(self.window), self.window + 1)
+        near = np.unique(near[(near >= 0) & (near <= len(words) - self.window)])
+        owners = {i for _, _, items in whole for i in items}
+        if len(near):
+            numbers = _numbers(text)
+            hashes = B.window_hashes(numbers.astype(np.uint64), self.window)[near]
+            first, last = (np.searchsorted(self.hashes, hashes, side) for side in ("left", "right"))
+            places = np.repeat(first - np.cumsum(last - first) + (last - first), last - first) + np.arange((last - first).sum())
+            near = np.repeat(near, last - first)
+            inside = np.arange(self.window)
+            same = (numbers[near[:, None] + inside] == self.words[self.starts[places][:, None] + inside]).all(1)
+            near = near[same]
+            owners |= set(self.owners[places[same]].tolist())
+        starts = np.concatenate((near, np.array([a for a, _, _ in whole], np.int64)))
+        ends = np.concatenate((near + self.window, np.array([b for _, b, _ in whole], np.int64)))
+        return starts, ends, {self.names[i] for i in owners}
+
+
+def _piece(window: int) -> int:
+    """Words of the pieces in the automaton: every window contains one that starts at a multiple of this."""
+    return (window + 1) // 2
+
+
+def _numbers(letters: str) -> np.ndarray:
+    return np.frombuffer(letters.encode("utf-16-le"), np.uint32)
+
+
+@lru_cache(maxsize=1)
+def _load(items: tuple[tuple[str, str], ...], window: int) -> _Benchmark:
+    """Build the automaton; a Python worker keeps it for its next tasks."""
+    import ahocorasick
+
+    known = sorted({word for _, text in items for word in _words(text)})
+    # First and second letters differ, so that a match can't start inside a word. Few of each keep the steps fast.
+    base = int(len(known) ** 0.5) + 1
+    letters = {word: chr(1 + i // base) + chr(1 + base + i % base) for i, word in enumerate(known)}
+    automaton, short, size = ahocorasick.Automaton(ahocorasick.STORE_INTS), {}, _piece(window)
+    texts, starts, owners, total = [], [], [], 0
+    for i, (_, text) in enumerate(items):
+        words = _words(text)
+        coded = "".join([letters[word] for word in words])
+        if 0 < len(words) < window:
+            automaton.add_word(coded, len(words))
+            short.setdefault(coded, []).append(i)
+        elif words:
+            for at in range(0, len(words) - size + 1, size):
+                automaton.add_word(coded[2 * at:2 * (at + size)], size)
+            starts.append(np.arange(total, total + len(words) - window + 1))
+            owners.append(np.full(len(starts[-1]), i))
+            texts.append(coded)
+            total += len(words)
+    if known:
+        automaton.make_automaton()
+    numbers = _numbers("".join(texts))
+    places = np.concatenate([np.zeros(0, np.int64), *starts])
+    hashes = B.window_hashes(numbers.astype(np.uint64), window)[places] if len(places) else np.zeros(0, np.uint64)
+    order = np.argsort(hashes, kind="stable")
+    return _Benchmark(window, [name for name, _ in items] if known else [], letters, automaton, short, numbers,
+                      hashes[order], places[order], np.concatenate([np.zeros(0, np.int64), *owners])[order])
+
+
+def _scanner(items: tuple[tuple[str, str], ...], window: int, keep_text: bool):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import ahocorasick
-
-        automaton = ahocorasick.Automaton()
-        for key, ids in patterns.items():
-            automaton.add_word(key, (len(key), ids))
-        if patterns:
-            automaton.make_automaton()
+        benchmark = _load(items, window)
         for batch in batches:
             texts = batch.column("text")
             columns = {name: batch.column(name).to_pylist() for name in ("items", "words", "spans")}
@@ -103,10 +180,9 @@ def _scanner(patterns: dict[str, list[str]], keep_text: bool):
                 text = value.as_py() or ""
                 words = _words(text)
                 counts.append(len(words))
-                joined = (b" " + b" ".join(words) + b" ").decode("latin-1")
-                hits = list(automaton.iter(joined)) if patterns and words else []
-                if hits:
-                    _add_hits(text, joined, hits, row, columns)
+                starts, ends, found = benchmark.find(words)
+                if found:
+                    _add_hits(text, len(words), starts, ends, found, row, columns)
             kept = texts if keep_text else pa.nulls(len(texts), texts.type)
             arrays = [batch.column("id"), kept, pa.array(counts, pa.int64())]
             arrays += [pa.array(columns[name], batch.schema.field(name).type) for name in ("items", "words", "spans")]
@@ -114,25 +190,21 @@ def _scanner(patterns: dict[str, list[str]], keep_text: bool):
     return scan
 
 
-def _add_hits(text: str, joined: str, hits: list, row: int, columns: dict[str, list]) -> None:
+def _add_hits(text: str, n_words: int, starts: np.ndarray, ends: np.ndarray, found: set[str], row: int,
+              columns: dict[str, list]) -> None:
     """Merge one document's matches into its items, word ranges and text spans."""
-    ends = np.array([end for end, _ in hits])
-    starts = ends - np.array([length for _, (length, _) in hits]) + 1
-    gaps = np.flatnonzero(np.frombuffer(joined.encode("latin-1"), np.uint8) == 32)
-    steps = np.zeros(len(gaps), np.int64)
-    np.add.at(steps, np.searchsorted(gaps, starts), 1)
-    np.add.at(steps, np.searchsorted(gaps, ends), -1)
+    steps = np.zeros(n_words + 1, np.int64)
+    np.add.at(steps, starts, 1)
+    np.add.at(steps, ends, -1)
     covered = np.cumsum(steps)[:-1] > 0
     for span in columns["words"][row]:
         covered[span["start"]:span["end"]] = True
-    edges = np.flatnonzero(np.diff(np.concatenate(([0], covered.view(np.int8), [0]))))
-    first, last = edges[::2], edges[1::2]
+    first, last = B.runs(covered)
 
     raw = text.encode("utf-8", "replace")
-    inside = np.frombuffer(raw.translate(_NORMAL), np.uint8) != 32
-    bounds = np.flatnonzero(np.diff(np.concatenate(([0], inside.view(np.int8), [0]))))
+    bounds, ends = B.runs(np.frombuffer(raw.translate(_NORMAL), np.uint8) != 32)
     code_points = np.concatenate(([0], np.cumsum((np.frombuffer(raw, np.uint8) & 0xC0) != 0x80)))
-    begin, end = code_points[bounds[::2][first]], code_points[bounds[1::2][last - 1]]
+    begin, end = code_points[bounds[first]], code_points[ends[last - 1]]
     columns["words"][row] = [{"start": int(a), "end": int(b)} for a, b in zip(first, last)]
     columns["spans"][row] = [{"start": int(a), "end": int(b)} for a, b in zip(begin, end)]
-    columns["items"][row] = sorted({i for _, (_, ids) in hits for i in ids} | set(columns["items"][row]))
+    columns["items"][row] = sorted(found | set(columns["items"][row]))
