@@ -7,9 +7,12 @@
 3. Each family is joined with itself through signature trees. A node holds the OR of its
    texts' token bitmaps and their size range. Two nodes are compared only if that leaves
    room for enough overlap and their texts aren't all linked already; at the leaves the
-   exact similarity decides.
+   exact similarity decides. Trees hold texts of similar size, so a few long texts don't
+   widen the bitmaps of many short ones.
 
-Large families are cut into parts, and every two parts are joined in a task of their own.
+A large family is first compared with its earliest text, each row once. Most texts of a
+family of near-copies link there, and two of those need no comparison. The others are
+joined with all texts of similar size, in parts that are tasks of their own.
 """
 
 from __future__ import annotations
@@ -95,12 +98,6 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                 row |= {"rare": rare.view(np.int64).tolist(), "shared": hashes[shared].tobytes()}
             yield row
 
-    def join_parts(table: pa.Table) -> pa.Table:
-        ids = np.array(table.column("id").to_pylist(), np.int64)
-        sets = [np.frombuffer(s, np.uint64) for s in table.column("shared").to_pylist()]
-        links = _tree_join(ids, np.array(table.column("n").to_pylist(), np.int64), sets, percent)
-        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([y for _, y in links], pa.int64())})
-
     with B.stored_blocks(docs, id_col, text_col) as blocks:
         copies = B.ask(blocks, ask_copies, B.earlier_elsewhere)
         shared = B.ask(blocks, ask_shared, _rarity, copies)
@@ -113,12 +110,7 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hubs = probes.groupBy("token").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last")
     families = connected_components(probes.join(hubs, "token").select(F.col("id").alias("a"), F.col("hub").alias("b")).distinct())
     members = stable(texts.drop("rare").join(families.withColumnRenamed("component", "family"), "id"))
-    parts = members.groupBy("family").agg(F.ceil(F.sum("n") / F.lit(part_shingles)).cast("int").alias("parts"))
-    cut = members.join(parts, "family").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
-    pairs = cut.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "family", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "id", "n", "shared")
-    links = pairs.groupBy("family", "p", "q").applyInArrow(join_parts, "a bigint, b bigint")
-    component = connected_components(links)
+    component = connected_components(_link_families(members, percent, part_shingles))
 
     known = described.where("n > 0 AND id IS NOT NULL")
     first = known.groupBy("n", "a", "b").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("texts"))
@@ -133,6 +125,65 @@ def link_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          F.when(F.col("id").isNotNull(), F.coalesce("component", "id")).alias("component_id"))
 
 
+def _link_families(members: DataFrame, percent: int, part_shingles: int) -> DataFrame:
+    """Links (a, b) that connect all similar texts within each family."""
+    link_schema = "a bigint, b bigint"
+    about = members.groupBy("family").agg(F.ceil(F.sum("n") / F.lit(part_shingles)).cast("int").alias("parts"), F.min("id").alias("lead"))
+    sized = members.join(about, "family")
+
+    def join_family(table: pa.Table) -> pa.Table:
+        texts = _Texts(table, percent)
+        texts.join_all()
+        return texts.found()
+
+    def join_lead(table: pa.Table) -> pa.Table:
+        texts = _Texts(table, percent)
+        is_lead = np.array(table.column("is_lead").to_pylist(), bool)
+        lead = int(np.flatnonzero(is_lead)[0])
+        linked = pa.array([texts.similar(lead, i) for i in range(len(is_lead))], pa.bool_())
+        return table.drop_columns(["part", "is_lead"]).append_column("linked", linked).filter(pa.array(~is_lead))
+
+    def join_cells(table: pa.Table) -> pa.Table:
+        texts = _Texts(table, percent)
+        texts.assume_linked(np.flatnonzero(table.column("linked").to_pylist()))
+        one, two, alone = (np.flatnonzero(np.array(table.column("side").to_pylist()) == side) for side in ("one", "two", "alone"))
+        if len(alone):
+            texts.join_all()
+        elif len(one) and len(two):
+            texts.search(one, two, within=False)
+        return texts.found()
+
+    small = sized.where("parts = 1").select("family", "id", "n", "shared").groupBy("family").applyInArrow(join_family, link_schema)
+
+    columns = ["family", "lead", "id", "n", "shared"]
+    large = sized.where("parts > 1")
+    rows = large.select(*columns, F.pmod(F.xxhash64("id"), F.col("parts")).cast("int").alias("part"), F.lit(False).alias("is_lead"))
+    leads = large.where("id = lead").select(*columns, F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"), F.lit(True).alias("is_lead"))
+    compared = stable(rows.union(leads).groupBy("family", "part").applyInArrow(
+        join_lead, "family bigint, lead bigint, id bigint, n bigint, shared binary, linked boolean"))
+    to_lead = compared.where("linked AND id <> lead").select(F.col("lead").alias("a"), F.col("id").alias("b"))
+
+    # Cells hold texts of one size band; only texts of the same or the next band can be similar.
+    banded = compared.withColumn("band", F.floor(F.log("n") / F.lit(_band_width(percent))))
+    kind = ["family", "band", "linked"]
+    counts = banded.groupBy(kind).agg(F.ceil(F.sum("n") / F.lit(part_shingles)).cast("int").alias("parts"))
+    placed = banded.join(counts, kind).withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")).cast("int"))
+    cells = counts.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "family", "band", F.struct("band", "linked", "part").alias("cell"))
+    partners = cells.select("family", F.explode(F.array("band", F.col("band") - 1)).alias("band"), F.col("cell").alias("other"))
+    pairs = cells.join(partners, ["family", "band"]).where("cell <= other AND NOT (cell.linked AND other.linked)").withColumn(
+        "pair", F.to_json(F.struct("cell", "other")))
+    sides = pairs.select("family", "pair", "cell.*", F.when(F.col("cell") == F.col("other"), "alone").otherwise("one").alias("side")).union(
+        pairs.where("cell <> other").select("family", "pair", "other.*", F.lit("two").alias("side")))
+    cross = placed.join(sides, [*kind, "part"]).select("family", "pair", "id", "n", "shared", "linked", "side")
+    return small.union(to_lead).union(cross.groupBy("family", "pair").applyInArrow(join_cells, link_schema))
+
+
+def _band_width(percent: int) -> float:
+    """Step of the logarithm of sizes by which similar texts differ at most; a little more, for rounding."""
+    return float(np.log(100 / min(percent, 99))) + 1e-9
+
+
 def _shingles(hashes: np.ndarray, doc: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all windows of ``words`` words, and of the whole text where it is shorter."""
     count = len(doc) - words + 1
@@ -180,66 +231,91 @@ class _Groups:
         self.parent[self.find(y)] = self.find(x)
 
 
-def _tree_join(ids: np.ndarray, sizes: np.ndarray, sets: list[np.ndarray],
-               percent: int) -> list[tuple[int, int]]:
-    """Links that connect every two texts whose similarity is high enough (a spanning forest)."""
-    groups, links = _Groups(len(ids)), []
+class _Texts:
+    """Texts of one task, and the links found so far: a forest that connects what is similar."""
+
+    def __init__(self, table: pa.Table, percent: int) -> None:
+        self.ids = np.array(table.column("id").to_pylist(), np.int64)
+        self.sizes = np.array(table.column("n").to_pylist(), np.int64)
+        self.sets = [np.frombuffer(s, np.uint64) for s in table.column("shared").to_pylist()]
+        self.percent, self.groups, self.links = percent, _Groups(len(self.ids)), []
+
+    def found(self) -> pa.Table:
+        return pa.table({name: pa.array([int(self.ids[link[side]]) for link in self.links], pa.int64()) for side, name in enumerate("ab")})
+
+    def assume_linked(self, texts: np.ndarray) -> None:
+        for other in texts[1:]:
+            self.groups.join(texts[0], other)
 
-    def compare(x: int, y: int) -> None:
-        if groups.find(x) == groups.find(y) or 100 * min(sizes[x], sizes[y]) < percent * max(sizes[x], sizes[y]):
-            return
-        both = np.concatenate((sets[x], sets[y]))
+    def similar(self, x: int, y: int) -> bool:
+        sizes = self.sizes[x], self.sizes[y]
+        if 100 * min(sizes) < self.percent * max(sizes):
+            return False
+        both = np.concatenate((self.sets[x], self.sets[y]))
         both.sort(kind="stable")
         common = int(np.count_nonzero(both[1:] == both[:-1]))
-        if 100 * common >= percent * (sizes[x] + sizes[y] - common):
-            groups.join(x, y)
-            links.append((int(ids[x]), int(ids[y])))
-
-    # The smallest id is often the original of the others; linking with it first saves most comparisons.
-    start = int(np.argmin(ids))
-    for other in range(len(ids)):
-        compare(start, other)
-    labels = np.array([groups.find(i) for i in range(len(ids))])
-    order = np.lexsort((sizes, labels))
-    words = 1 << max(0, int(np.ceil(np.log2(max(len(s) for s in sets) * 2 / 64))))
-    maps = np.zeros((len(ids), words), np.uint64)
-    for i, member in enumerate(order):
-        bits = sets[member] % np.uint64(words * 64)
-        np.bitwise_or.at(maps[i], (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
-    spare = np.array([len(sets[m]) for m in order]) - np.bitwise_count(maps).sum(1, dtype=np.int64)
-
-    nodes: dict[tuple[int, int], tuple] = {}
-
-    def node(a: int, b: int) -> tuple:
-        """OR of the bitmaps, smallest and largest size, most colliding tokens, and the common label or -1."""
-        if (a, b) not in nodes:
-            if b - a == 1:
-                m = order[a]
-                nodes[a, b] = (maps[a], sizes[m], sizes[m], spare[a], labels[m])
+        return 100 * common >= self.percent * (sum(sizes) - common)
+
+    def compare(self, x: int, y: int) -> None:
+        if self.groups.find(x) != self.groups.find(y) and self.similar(x, y):
+            self.groups.join(x, y)
+            self.links.append((x, y))
+
+    def join_all(self) -> None:
+        # The smallest id is often the original of the others; linking with it first saves most comparisons.
+        start = int(np.argmin(self.ids))
+        for other in range(len(self.ids)):
+            self.compare(start, other)
+        bands = np.floor(np.log(self.sizes) / _band_width(self.percent))
+        order = np.argsort(bands, kind="stable")
+        values, starts = np.unique(bands[order], return_index=True)
+        parts = dict(zip(values, np.split(order, starts[1:])))
+        for band, part in parts.items():
+            self.search(part, parts.get(band + 1, part[:0]), within=True)
+
+    def search(self, one: np.ndarray, two: np.ndarray, within: bool) -> None:
+        """Link the texts ``one`` with ``two``, and with each other if ``within``."""
+        labels = np.array([self.groups.find(i) for i in range(len(self.ids))])
+        order = np.concatenate([part[np.lexsort((self.sizes[part], labels[part]))] for part in (one, two)])
+        lengths = np.array([len(self.sets[m]) for m in order])
+        words = 1 << max(0, int(np.ceil(np.log2(lengths.max() * 2 / 64))))
+        maps = np.zeros((len(order), words), np.uint64)
+        for i, member in enumerate(order):
+            bits = self.sets[member] % np.uint64(words * 64)
+            np.bitwise_or.at(maps[i], (bits >> np.uint64(6)).astype(np.int64), np.uint64(1) << (bits & np.uint64(63)))
+        spare = lengths - np.bitwise_count(maps).sum(1, dtype=np.int64)
+        sizes, percent, find, nodes = self.sizes, self.percent, self.groups.find, {}
+
+        def node(a: int, b: int) -> tuple:
+            """OR of the bitmaps, smallest and largest size, most colliding tokens, and the common label or -1."""
+            if (a, b) not in nodes:
+                if b - a == 1:
+                    m = order[a]
+                    nodes[a, b] = (maps[a], sizes[m], sizes[m], spare[a], labels[m])
+                else:
+                    left, right = node(a, (a + b) // 2), node((a + b) // 2, b)
+                    nodes[a, b] = (left[0] | right[0], min(left[1], right[1]), max(left[2], right[2]),
+                                   max(left[3], right[3]), left[4] if left[4] == right[4] else -1)
+            return nodes[a, b]
+
+        first, second = (0, len(one)), (len(one), len(order))
+        stack = ([(first, first)] if within else []) + ([(first, second)] if len(two) else [])
+        while stack:
+            one, two = stack.pop()
+            x, y = node(*one), node(*two)
+            if x[4] >= 0 and y[4] >= 0 and find(x[4]) == find(y[4]):
+                continue
+            if 100 * x[2] < percent * y[1] or 100 * y[2] < percent * x[1]:
+                continue
+            room = int(np.bitwise_count(x[0] & y[0]).sum()) + min(x[3], y[3])
+            if (100 + percent) * room < percent * (x[1] + y[1]):
+                continue
+            halves = [[(a, (a + b) // 2), ((a + b) // 2, b)] if b - a > 1 else [(a, b)] for a, b in (one, two)]
+            if one == two:
+                if one[1] - one[0] > 1:
+                    left, right = halves[0]
+                    stack += [(left, right), (left, left), (right, right)]
+            elif one[1] - one[0] == 1 and two[1] - two[0] == 1:
+                self.compare(order[one[0]], order[two[0]])
             else:
-                left, right = node(a, (a + b) // 2), node((a + b) // 2, b)
-                nodes[a, b] = (left[0] | right[0], min(left[1], right[1]), max(left[2], right[2]),
-                               max(left[3], right[3]), left[4] if left[4] == right[4] else -1)
-        return nodes[a, b]
-
-    stack = [((0, len(ids)), (0, len(ids)))]
-    while stack:
-        one, two = stack.pop()
-        x, y = node(*one), node(*two)
-        if x[4] >= 0 and y[4] >= 0 and groups.find(x[4]) == groups.find(y[4]):
-            continue
-        if 100 * x[2] < percent * y[1] or 100 * y[2] < percent * x[1]:
-            continue
-        room = int(np.bitwise_count(x[0] & y[0]).sum()) + min(x[3], y[3])
-        if (100 + percent) * room < percent * (x[1] + y[1]):
-            continue
-        halves = [[(a, (a + b) // 2), ((a + b) // 2, b)] if b - a > 1 else [(a, b)] for a, b in (one, two)]
-        if one == two:
-            if one[1] - one[0] > 1:
-                left, right = halves[0]
-                stack += [(left, right), (left, left), (right, right)]
-        elif one[1] - one[0] == 1 and two[1] - two[0] == 1:
-            compare(order[one[0]], order[two[0]])
-        else:
-            stack += [(p, q) for p in halves[0] for q in halves[1]]
-    return links
+                stack += [(p, q) for p in halves[0] for q in halves[1]]

@@ -1,0 +1,59 @@
+"""Families of similar texts: long texts with many excerpts, and large families in several parts."""
+
+import random
+
+import numpy as np
+import pyarrow as pa
+import pytest
+
+from matchstats.llm import near_duplicates
+
+
+def _edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
+    copy = list(words)
+    for _ in range(edits):
+        copy[rng.randrange(len(copy))] = f"new{rng.random()}"
+    return copy
+
+
+def _components(texts: list[list[str]]) -> dict[int, int]:
+    sets = [{tuple(t[k:k + 5]) for k in range(len(t) - 4)} for t in texts]
+    label = list(range(len(texts)))
+    for _ in texts:
+        before = list(label)
+        for a in range(len(sets)):
+            for b in range(a):
+                if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                    label[a] = label[b] = min(label[a], label[b])
+        if label == before:
+            break
+    return dict(enumerate(label))
+
+
+@pytest.mark.parametrize("part", [1000, 10 ** 6])
+def test_chains_of_edits_and_excerpts(spark, part):
+    rng = random.Random(7)
+    source = [f"w{i}" for i in range(400)]
+    texts = [source]
+    # Later copies drift away from the first text, and excerpts of all lengths share its words.
+    for _ in range(40):
+        texts.append(_edited(rng, rng.choice(texts), 5))
+    for _ in range(40):
+        start = rng.randrange(300)
+        texts.append(source[start:start + rng.randint(20, 390)])
+    rng.shuffle(texts)
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = near_duplicates.link_near_duplicates(df, part_shingles=part).collect()
+    assert {r.doc_id: r.component_id for r in got} == _components(texts)
+
+
+def test_one_long_text_does_not_widen_the_bitmaps_of_short_ones(monkeypatch):
+    widest = []
+    zeros = np.zeros
+    monkeypatch.setattr(np, "zeros", lambda shape, *a: widest.append(np.prod(shape)) or zeros(shape, *a))
+    long = np.arange(200_000, dtype=np.uint64)
+    sets = [long] + [long[i * 50:i * 50 + 60] for i in range(3000)] + [long[:60]]
+    table = pa.table({"id": range(len(sets)), "n": [len(s) for s in sets], "shared": [s.tobytes() for s in sets]})
+    texts = near_duplicates._Texts(table, 80)
+    texts.join_all()
+    assert texts.found().to_pylist() == [{"a": 1, "b": 3001}] and max(widest) < 20_000
