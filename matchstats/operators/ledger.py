@@ -1,10 +1,9 @@
 """The turn ledger: damage, life totals, round counter, active player and the damage grid.
 
-Damage is the largest input. It is de-duplicated by cell id with map-side partial
-aggregation, then reduced to one row per (game, turn, target) before it meets the
-seats, so joins see per-turn sums rather than raw cells. Running values per game
-(rounds, active player, life) use the blocked prefix scan, so a very long game is
-spread over many tasks.
+The turn tables are the largest inputs. Their rows are dealt out by game and block of
+turns (column ``_blk``), and copies, sums and running values are worked out where the rows
+then lie, so they move once or twice in all. Neighbouring rows of a game stay together,
+which keeps what is moved small, and a very long game is spread over many tasks.
 """
 
 from __future__ import annotations
@@ -16,20 +15,30 @@ from matchstats.functions.vocab import STARTING_LIFE
 from matchstats.operators.scans import SCAN_BLOCK, prefix_scan
 
 
-def dedupe_damage(damage: DataFrame) -> DataFrame:
+def _block(block: int = SCAN_BLOCK) -> F.Column:
+    """Number of the block that holds a row's turn; turns below 1 go with the first block."""
+    return F.greatest(F.lit(0), F.floor((F.col("turn_seq") - 1) / block)).cast("bigint")
+
+
+def _with_block(df: DataFrame, *keys: str) -> list[str]:
+    """``keys``, and the block of turns if ``df`` has it: rows already dealt out by it then stay where they are."""
+    return [*keys, *(["_blk"] if "_blk" in df.columns else [])]
+
+
+def dedupe_damage(damage: DataFrame, with_block: bool = False) -> DataFrame:
     """One row per cell id.
 
     Copies of a cell are identical rows, so removing repeated rows keeps exactly one
-    per cell id; as a grouping on every column it runs as a hash aggregate with
-    map-side combining, so a cell re-sent many times collapses before the shuffle.
+    per cell id. ``with_block`` keeps the block of turns by which the rows are dealt out.
     """
-    return damage.distinct()
+    cells = damage.withColumn("_blk", _block()).repartition("game_key", "_blk").distinct()
+    return cells if with_block else cells.drop("_blk")
 
 
 def damage_taken(cells: DataFrame) -> DataFrame:
     """Column sums of each turn's damage grid: life lost per (game, turn, target)."""
-    return cells.groupBy("game_key", "turn_seq", "target").agg(
-        F.sum(F.coalesce("amount", F.lit(0))).cast("bigint").alias("damage_taken"))
+    return cells.groupBy(*_with_block(cells, "game_key", "turn_seq", "target")).agg(
+        F.sum(F.coalesce("amount", F.lit(0))).cast("bigint").alias("damage_taken")).drop("_blk")
 
 
 def biggest_hits(taken: DataFrame, top: int = 100) -> DataFrame:
@@ -42,8 +51,9 @@ def biggest_hits(taken: DataFrame, top: int = 100) -> DataFrame:
 
 def clean_marks(turn_marks: DataFrame) -> DataFrame:
     """One turn-mark row per (game_key, turn_seq); rows sharing that key are copies."""
-    return turn_marks.groupBy("game_key", "turn_seq").agg(
-        F.max("round_delta").alias("round_delta"), F.max("selected_player").alias("selected_player"))
+    dealt = turn_marks.withColumn("_blk", _block()).repartition("game_key", "_blk")
+    return dealt.groupBy("game_key", "_blk", "turn_seq").agg(
+        F.max("round_delta").alias("round_delta"), F.max("selected_player").alias("selected_player")).drop("_blk")
 
 
 def round_numbers(marks: DataFrame) -> DataFrame:
@@ -89,60 +99,126 @@ def game_lengths(marks: DataFrame, cells: DataFrame, overrides: DataFrame) -> Da
             .groupBy("game_key").agg(F.max("turn_seq").alias("turns")).where("turns >= 1"))
 
 
-def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame,
-                with_entry: bool = False, block: int = SCAN_BLOCK) -> DataFrame:
-    """Life of every seat after every turn: start at 40, a typed value replaces it, damage lowers it.
+def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame,
+               marks: DataFrame | None = None, block: int = SCAN_BLOCK) -> DataFrame:
+    """Life of every seat as spans of turns, ``_first`` to ``_last``, in which it stays the same.
 
-    Life only moves in turns with damage or a typed value, so only those turns are scanned,
-    and each result is then repeated up to the next change. A seat's turns are cut into
-    blocks of ``block``: a window scans each block on its own, and only games longer than
-    one block need what the blocks before left behind (the damage since the last typed
-    value, and that value). ``with_entry`` keeps each seat's entry_idx, so line builders
-    need not join the seats again.
+    Life starts at 40, a typed value replaces it and damage lowers it. It only moves in turns
+    with damage or a typed value, so only those are scanned. A game's turns are cut into blocks
+    of ``block``: a window scans each block on its own, and only games longer than one block
+    need what the blocks before left behind (the damage since the last typed value, and that value).
+
+    With ``marks``, each block also has spans without a player: round presses so far (``_pressed``)
+    and the last ticked player (``_ticked``).
     """
-    changes = (taken.select("game_key", "turn_seq", F.col("target").alias("player_name"), "damage_taken")
-               .join(overrides, ["game_key", "turn_seq", "player_name"], "full")
-               .where("turn_seq >= 1")
-               .select("game_key", "player_name", F.floor((F.col("turn_seq") - 1) / block).alias("_blk"),
-                       F.col("turn_seq").alias("_from"), F.coalesce("damage_taken", F.lit(0)).alias("_hit"), "override"))
+    blk = _block(block).alias("_blk")
+    moves = [
+        taken.where("turn_seq >= 1 AND target IS NOT NULL").select(
+            "game_key", blk, F.col("target").alias("player_name"), F.col("turn_seq").alias("_from"), F.col("damage_taken").alias("_hit")),
+        overrides.where("turn_seq >= 1 AND player_name IS NOT NULL").select(
+            "game_key", blk, "player_name", F.col("turn_seq").alias("_from"), "override"),
+    ]
     # Each block opens with a row that comes before its first turn.
-    opening = (seats.select("game_key", "player_name", "entry_idx").join(lengths, "game_key")
+    seated = seats.where("player_name IS NOT NULL").select("game_key", "player_name", "entry_idx", *[c for c in ["game_id"] if c in seats.columns])
+    opening = (seated.join(lengths, "game_key")
                .withColumn("_blk", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("turns") - 1) / block))))
-               .select("game_key", "player_name", "_blk", (F.col("_blk") * block).cast("int").alias("_from"),
-                       F.lit(0).cast("bigint").alias("_hit"), F.lit(None).cast("bigint").alias("override"),
-                       "entry_idx", "turns"))
-    keys = ["game_key", "player_name", "_blk"]
-    rows = (opening.unionByName(changes, allowMissingColumns=True)
-            .where(" AND ".join(f"{key} IS NOT NULL" for key in keys)).repartition(*keys))
+               .withColumn("_from", (F.col("_blk") * block).cast("int")))
+    if marks is not None:
+        opening = opening.withColumn("player_name", F.explode(F.array("player_name", F.lit(None).cast("string"))))
+        # Marks before turn 1 count in the rounds, and their last tick holds.
+        moves.append(marks.select(
+            "game_key", blk, F.lit(None).cast("string").alias("player_name"), F.greatest("turn_seq", F.lit(0)).alias("_from"),
+            F.col("round_delta").cast("bigint").alias("_hit"),
+            F.when(F.col("selected_player").isNotNull(), F.struct("turn_seq", "selected_player")).alias("_tick")))
+    rows = opening
+    for moved in moves:
+        rows = rows.unionByName(moved, allowMissingColumns=True)
+    keys = ["game_key", "_blk", "player_name"]
+    carried_along = [c for c in ["entry_idx", "turns", "game_id"] if c in rows.columns]
+    tick = F.max("_tick") if marks is not None else F.lit(None).cast("struct<turn_seq:int,selected_player:string>")
+    merged = (rows.where("game_key IS NOT NULL").repartition("game_key", "_blk").groupBy(*keys, "_from")
+              .agg(F.coalesce(F.sum("_hit"), F.lit(0)).alias("_hit"), F.max("override").alias("override"), tick.alias("_tick"),
+                   *[F.max(c).alias(c) for c in carried_along]))
     order = Window.partitionBy(*keys).orderBy("_from")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     typed = F.when(F.col("override").isNotNull(), F.col("override") + F.col("_lost") - F.col("_hit"))
-    scanned = (rows.select(*keys, "_from", "_hit", "override", F.sum("_hit").over(upto).alias("_lost"),
-                           F.first("entry_idx").over(upto).alias("entry_idx"), F.first("turns").over(upto).alias("turns"),
-                           F.lead("_from").over(order).alias("_next"))
+    scanned = (merged.select(*keys, "_from", "_hit", "override", F.sum("_hit").over(upto).alias("_lost"),
+                             F.last("_tick", ignorenulls=True).over(upto).alias("_tick"), F.lead("_from").over(order).alias("_next"),
+                             *[F.first(c).over(upto).alias(c) for c in carried_along])
                .withColumn("_typed", F.last(typed, ignorenulls=True).over(upto))
                # Nobody seated under that name: the block has no opening row.
-               .where(F.col("entry_idx").isNotNull()))
+               .where("entry_idx IS NOT NULL"))
     ends = scanned.where(F.col("_next").isNull() & (F.col("turns") > block))
-    before = Window.partitionBy("game_key", "player_name", "entry_idx").orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("game_key", "player_name", *[c for c in carried_along if c != "turns"]).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    start = F.coalesce("_base", F.lit(STARTING_LIFE)) - F.col("_sum")
+    # One row per block, so that the join leaves the scanned rows where they are.
     carried = (ends.withColumn("_sum", F.coalesce(F.sum("_lost").over(before), F.lit(0)))
                .withColumn("_base", F.last(F.col("_typed") + F.col("_sum"), ignorenulls=True).over(before))
-               .select(*keys, (F.coalesce("_base", F.lit(STARTING_LIFE)) - F.col("_sum")).alias("_start")))
-    life = F.coalesce("_typed", "_start", F.lit(STARTING_LIFE)) - F.col("_lost")
+               .withColumn("_earlier", F.last("_tick", ignorenulls=True).over(before))
+               .groupBy("game_key", "_blk").agg(
+                   F.map_from_entries(F.collect_list(F.when(F.col("player_name").isNotNull(), F.struct("player_name", start)))).alias("_starts"),
+                   F.max(F.when(F.col("player_name").isNull(), F.col("_sum"))).alias("_sum"),
+                   F.max(F.when(F.col("player_name").isNull(), F.col("_earlier"))).alias("_earlier")))
+    life = F.coalesce("_typed", F.try_element_at("_starts", F.col("player_name")), F.lit(STARTING_LIFE)) - F.col("_lost")
     first = F.greatest(F.col("_from"), (F.col("_blk") * block + 1).cast("int"))
     last = F.coalesce(F.col("_next") - 1, F.least(F.col("turns"), ((F.col("_blk") + 1) * block).cast("int")))
-    extra = ["entry_idx"] if with_entry else []
-    return (scanned.join(carried, keys, "left").where(first <= last)
-            .select("game_key", F.explode(F.sequence(first, last)).alias("turn_seq"), "player_name",
-                    life.cast("bigint").alias("life"), *extra))
+    logged = [(F.coalesce("_sum", F.lit(0)) + F.col("_lost")).alias("_pressed"),
+              F.coalesce("_tick", "_earlier")["selected_player"].alias("_ticked")] if marks is not None else []
+    return (scanned.join(carried, ["game_key", "_blk"], "left").where(first <= last)
+            .select(*keys, first.alias("_first"), last.alias("_last"), life.cast("bigint").alias("life"), *logged,
+                    *[c for c in carried_along if c != "turns"]))
+
+
+def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame,
+                with_entry: bool = False, block: int = SCAN_BLOCK, with_block: bool = False) -> DataFrame:
+    """Life of every seat after every turn: start at 40, a typed value replaces it, damage lowers it.
+
+    ``with_entry`` keeps each seat's entry_idx, and ``with_block`` the block of turns by
+    which the rows are dealt out.
+    """
+    extra = [*(["entry_idx"] if with_entry else []), *(["_blk"] if with_block else [])]
+    return life_spans(seats, lengths, taken, overrides, block=block).select(
+        "game_key", F.explode(F.sequence("_first", "_last")).alias("turn_seq"), "player_name", "life", *extra)
+
+
+def _turn_lines(spans: DataFrame) -> DataFrame:
+    """One row per turn, from life spans: the 'name life' line of all seats, and what the turn marks say if the spans have them.
+
+    A block of a game becomes one row with a list of values per seat, which is then read turn by turn.
+    """
+    logged = [c for c in ["_pressed", "_ticked"] if c in spans.columns]
+    text = F.concat_ws(" ", "player_name", F.col("life").cast("string")).alias("text")
+    span = F.struct("_first", "_last", F.struct(text, *logged).alias("v"))
+    values = F.flatten(F.transform(F.sort_array(F.collect_list(span)), lambda s: F.array_repeat(s["v"], s["_last"] - s["_first"] + 1)))
+    kept = [c for c in ["entry_idx", "game_id"] if c in spans.columns]
+    seats = spans.groupBy("game_key", "_blk", "player_name").agg(
+        values.alias("_values"), F.min("_first").alias("_start"), *[F.max(c).alias(c) for c in kept])
+    seat = F.when(F.col("player_name").isNotNull(), F.struct("entry_idx", "player_name", "_values"))
+    blocks = seats.groupBy("game_key", "_blk").agg(
+        F.sort_array(F.collect_list(seat)).alias("_seats"), F.min("_start").alias("_start"),
+        F.first(F.when(F.col("player_name").isNull(), F.col("_values")), ignorenulls=True).alias("_marks"),
+        *[F.max(c).alias(c) for c in kept if c != "entry_idx"])
+    first = F.coalesce(F.get(F.filter("_seats", lambda s: s["entry_idx"] == 1), F.lit(0)), F.col("_seats")[0])["player_name"]
+
+    def line(at: F.Column) -> F.Column:
+        texts = F.transform("_seats", lambda s: F.get(s["_values"], at)["text"])
+        return F.struct((F.col("_start") + at).alias("turn_seq"), F.array_join(texts, ", ").alias("summary"),
+                        *[F.get("_marks", at)[c].alias(c) for c in logged])
+
+    games = ["game_key", *[c for c in kept if c != "entry_idx"]]
+    turns = F.transform(F.sequence(F.lit(0), F.size(F.col("_seats")[0]["_values"]) - 1), line)
+    return (blocks.select(*games, first.alias("_first_seat"), F.explode(turns).alias("_turn"))
+            .select(*games, "_first_seat", "_turn.*"))
 
 
 def turn_summaries(life: DataFrame, seats: DataFrame) -> DataFrame:
     """One line per turn: 'name life' for each seat in entry order, joined by ', '.
 
-    A turn's line holds one entry per seat of that game, so it is bounded by the size
-    of the table, not by the data.
+    ``life`` holds a row per seat and turn, or the spans of ``life_spans``. A turn's line
+    holds one entry per seat of that game, so it is bounded by the size of the table.
     """
+    if "_first" in life.columns:
+        return _turn_lines(life).select("game_key", "turn_seq", "summary")
     entries = (life if "entry_idx" in life.columns
                else life.join(seats.select("game_key", "player_name", "entry_idx"), ["game_key", "player_name"]))
     parts = F.array_sort(F.collect_list(F.struct(
@@ -151,45 +227,61 @@ def turn_summaries(life: DataFrame, seats: DataFrame) -> DataFrame:
             .select("game_key", "turn_seq", F.array_join(F.col("p.t"), ", ").alias("summary")))
 
 
-def seated_cells(cells: DataFrame, seats: DataFrame) -> DataFrame:
-    """Cell sums per (game, turn, source, target) where both players are seated in the game."""
-    sums = cells.groupBy("game_key", "turn_seq", "source", "target").agg(
+def _tables(seats: DataFrame, lengths: DataFrame) -> DataFrame:
+    """The seats of each game in entry order, once per block of its turns."""
+    seated = seats.where("player_name IS NOT NULL").groupBy("game_key").agg(
+        F.array_sort(F.collect_list(F.struct("entry_idx", "player_name"))).alias("_seats"))
+    last = F.floor((F.coalesce("turns", F.lit(1)) - 1) / SCAN_BLOCK)
+    return seated.join(lengths, "game_key", "left").select(
+        "game_key", "_seats", "turns", F.explode(F.sequence(F.lit(0).cast("bigint"), last)).alias("_blk"))
+
+
+def seated_cells(cells: DataFrame, seats: DataFrame, lengths: DataFrame) -> DataFrame:
+    """Cell sums per (game, turn, source, target) where both players are seated in the game.
+
+    ``cells`` come with their block of turns, and only the seats move to meet them.
+    """
+    sums = cells.groupBy("game_key", "_blk", "turn_seq", "source", "target").agg(
         F.sum(F.coalesce("amount", F.lit(0))).cast("bigint").alias("amount"))
-    src = seats.select("game_key", F.col("player_name").alias("source"), F.col("entry_idx").alias("source_entry"))
-    tgt = seats.select("game_key", F.col("player_name").alias("target"), F.col("entry_idx").alias("target_entry"))
-    return sums.join(src, ["game_key", "source"]).join(tgt, ["game_key", "target"])
+
+    def entry(name: str) -> F.Column:
+        return F.get(F.filter("_seats", lambda s: s["player_name"] == F.col(name)), F.lit(0))["entry_idx"].alias(f"{name}_entry")
+
+    return (sums.join(_tables(seats, lengths), ["game_key", "_blk"]).select(*sums.columns, entry("source"), entry("target"))
+            .where("source_entry IS NOT NULL AND target_entry IS NOT NULL"))
 
 
 def damage_matrix(seated: DataFrame, seats: DataFrame, lengths: DataFrame) -> DataFrame:
     """The turn screen's grid: a row per (game, turn, source seat), a cell per target seat.
 
-    Built as a map of target entry -> sum per row, then read through the game's seat
-    order with ``transform``, so tables of any size work (``pivot`` would need one
-    fixed set of columns).
+    The sums of a block of turns meet the game's seats in one row, which is then spread
+    over turns and sources, so tables of any size work (``pivot`` would need one fixed
+    set of columns).
     """
-    order = (seats.groupBy("game_key").agg(F.array_sort(F.collect_list("entry_idx")).alias("_order")))
-    rows = (seats.select("game_key", F.col("player_name").alias("source"), F.col("entry_idx").alias("source_entry"))
-            .join(lengths, "game_key")
-            .select("game_key", "source", "source_entry",
-                    F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq")))
-    cells = (seated.groupBy("game_key", "turn_seq", "source")
-             .agg(F.map_from_entries(F.collect_list(F.struct("target_entry", "amount"))).alias("_cells")))
-    joined = rows.join(cells, ["game_key", "turn_seq", "source"], "left").join(order, "game_key")
-    grid = F.transform("_order", lambda e: F.try_element_at(F.col("_cells"), e))
-    return joined.select("game_key", "turn_seq", "source", "source_entry", grid.cast("array<bigint>").alias("cells"))
+    hits = (seated.where("turn_seq >= 1").groupBy("game_key", "_blk", "turn_seq")
+            .agg(F.collect_list(F.struct("source_entry", "target_entry", "amount")).alias("_hits"))
+            .groupBy("game_key", "_blk").agg(F.map_from_entries(F.collect_list(F.struct("turn_seq", "_hits"))).alias("_turns")))
+    first = F.col("_blk") * SCAN_BLOCK + 1
+    turns = (_tables(seats, lengths).where("turns >= 1").join(hits, ["game_key", "_blk"], "left")
+             .select("game_key", "_seats", "_turns", F.explode(F.sequence(
+                 first.cast("int"), F.least(F.col("turns"), first + SCAN_BLOCK - 1).cast("int"))).alias("turn_seq"))
+             .select("game_key", "turn_seq", "_seats", F.try_element_at("_turns", F.col("turn_seq")).alias("_hits")))
+    rows = turns.select("*", F.explode("_seats").alias("_source"))
+    own = F.filter("_hits", lambda h: h["source_entry"] == F.col("_source.entry_idx"))
+    grid = F.transform("_seats", lambda s: F.get(F.filter("_own", lambda h: h["target_entry"] == s["entry_idx"]), F.lit(0))["amount"])
+    return rows.withColumn("_own", own).select(
+        "game_key", "turn_seq", F.col("_source.player_name").alias("source"), F.col("_source.entry_idx").alias("source_entry"),
+        grid.cast("array<bigint>").alias("cells"))
 
 
 def damage_matrix_long(matrix: DataFrame, seats: DataFrame) -> DataFrame:
-    """Wide grid back to one row per non-empty cell."""
+    """Wide grid back to one row per non-empty cell; empty cells go before the rows meet the seats."""
     order = (seats.groupBy("game_key")
              .agg(F.array_sort(F.collect_list(F.struct("entry_idx", "player_name"))).alias("_seats")))
-    long = (matrix.join(order, "game_key")
-            .select("game_key", "turn_seq", "source",
-                    F.explode(F.arrays_zip(F.col("_seats.player_name").alias("target"),
-                                           F.col("cells").alias("amount"))).alias("z")))
-    return (long.select("game_key", "turn_seq", "source", F.col("z.target").alias("target"),
-                        F.col("z.amount").alias("amount"))
-            .where(F.col("amount").isNotNull()))
+    filled = (matrix.select("game_key", "turn_seq", "source", F.posexplode("cells").alias("_at", "amount"))
+              .where(F.col("amount").isNotNull()))
+    return filled.join(order, "game_key").select(
+        "game_key", "turn_seq", "source", F.get("_seats", F.col("_at"))["player_name"].alias("target"), "amount")
 
 
 def game_damage_totals(cells: DataFrame, seats: DataFrame) -> DataFrame:
@@ -234,23 +326,11 @@ def turn_log(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides:
     """The turn log of every game in ``seats`` (which carry game ids): round, active player
     and the life line after each turn 1..M.
 
-    A turn without its own mark still counts every earlier press and keeps the last
-    earlier tick, so one blocked prefix scan over the game's full turn grid gives both.
+    A turn without its own mark still counts every earlier press and keeps the last earlier tick.
     """
-    life = life_totals(seats, lengths, taken, overrides, with_entry=True)
-    grid = (lengths.join(seats.select("game_key").distinct(), "game_key")
-            .select("game_key", F.explode(F.sequence(F.lit(1), F.col("turns"))).alias("turn_seq"))
-            # Marks before turn 1 count in the rounds; the join with the lines drops their turns.
-            .unionByName(marks.where("turn_seq < 1").select("game_key", "turn_seq"))
-            .join(marks, ["game_key", "turn_seq"], "left")
-            .join(first_seats(seats), "game_key"))
-    # The scan step reads the grid twice; recomputing it re-reads only two narrow
-    # columns of the turn tables, which is cheaper than writing a checkpoint of it.
-    scanned = prefix_scan(grid, ["game_key"], "turn_seq", sums={"_d": "round_delta"}, lasts={"_t": "selected_player"})
-    ids = seats.select("game_key", "game_id").distinct()
-    return (scanned.join(turn_summaries(life, seats), ["game_key", "turn_seq"]).join(ids, "game_key")
-            .select("game_id", "game_key", "turn_seq", (F.lit(1) + F.col("_d")).cast("int").alias("round"),
-                    F.coalesce("_t", "_first").alias("player_turn"), F.col("summary").alias("turn_events")))
+    lines = _turn_lines(life_spans(seats, lengths, taken, overrides, marks))
+    return lines.select("game_id", "game_key", "turn_seq", (F.lit(1) + F.col("_pressed")).cast("int").alias("round"),
+                        F.coalesce("_ticked", "_first_seat").alias("player_turn"), F.col("summary").alias("turn_events"))
 
 
 def comeback_rate(life: DataFrame, outcomes: DataFrame) -> DataFrame:
@@ -261,7 +341,7 @@ def comeback_rate(life: DataFrame, outcomes: DataFrame) -> DataFrame:
     comebacks (those they won) and the comeback rate. The lowest life of a turn is a
     window over that turn's seats, so it never holds more than one table.
     """
-    turn = Window.partitionBy("game_key", "turn_seq")
+    turn = Window.partitionBy(*_with_block(life, "game_key", "turn_seq"))
     trailed = (life.withColumn("_low", F.col("life") == F.min("life").over(turn))
                .groupBy("game_key", "player_name").agg(F.max("_low").alias("_trailed"))
                .where(F.col("_trailed")))

@@ -97,9 +97,14 @@ class League:
     def cells(self) -> DataFrame:
         return ledger.dedupe_damage(self.table("damage"))
 
+    @cached_property
+    def dealt_cells(self) -> DataFrame:
+        """The same cells with the block of turns by which they are dealt out."""
+        return ledger.dedupe_damage(self.table("damage"), with_block=True)
+
     @cached_property
     def taken(self) -> DataFrame:
-        return ledger.damage_taken(self.cells)
+        return ledger.damage_taken(self.dealt_cells)
 
     @cached_property
     def marks(self) -> DataFrame:
@@ -118,9 +123,9 @@ class League:
         return ledger.life_totals(self.accepted, self.lengths, self.taken, self.overrides)
 
     @cached_property
-    def life_with_entries(self) -> DataFrame:
-        """Life totals with each seat's entry_idx, for the per-turn lines."""
-        return ledger.life_totals(self.accepted, self.lengths, self.taken, self.overrides, with_entry=True)
+    def life_spans(self) -> DataFrame:
+        """Life totals as spans of turns with each seat's entry_idx, for the per-turn lines."""
+        return ledger.life_spans(self.accepted, self.lengths, self.taken, self.overrides)
 
     @cached_property
     def rounds(self) -> DataFrame:
@@ -128,7 +133,7 @@ class League:
 
     @cached_property
     def seated_cells(self) -> DataFrame:
-        return ledger.seated_cells(self.cells, self.accepted)
+        return ledger.seated_cells(self.dealt_cells, self.accepted, self.lengths)
 
     @cached_property
     def legacy(self) -> DataFrame:

@@ -43,7 +43,7 @@ def active_player(spark: SparkSession, root: str) -> DataFrame:
 def turn_summaries(spark: SparkSession, root: str) -> DataFrame:
     """One 'name life, name life' line per turn, in entry order."""
     league = League(spark, root)
-    return ops.turn_summaries(league.life_with_entries, league.accepted)
+    return ops.turn_summaries(league.life_spans, league.accepted)
 
 
 def damage_matrix(spark: SparkSession, root: str) -> DataFrame:
@@ -79,7 +79,8 @@ def build_turn_log(spark: SparkSession, root: str, store_root: str | None = None
 def comeback_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per player: finished games in which they were lowest in life at some turn, and how many they won."""
     league = League(spark, root)
-    return ops.comeback_rate(league.life, league.outcomes)
+    life = ops.life_totals(league.accepted, league.lengths, league.taken, league.overrides, with_block=True)
+    return ops.comeback_rate(life, league.outcomes)
 
 
 def turn_pace(spark: SparkSession, root: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from matchstats.operators.ledger import life_totals
+from matchstats.operators.ledger import damage_matrix, damage_taken, dedupe_damage, life_totals, seated_cells, turn_log
 from matchstats.operators.scans import dense_order_ids, prefix_scan
 
 
@@ -76,3 +76,25 @@ def test_life_equals_a_turn_by_turn_loop_in_games_longer_than_a_block(spark, blo
             life = typed.get((game, turn, name), life) - cells.get((game, turn, name), 0)
             expected.append((game, turn, name, life, entry))
     assert sorted(map(tuple, got.collect())) == sorted(expected)
+
+
+def _plan(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_turn_lines_and_grids_are_spread_over_turns_after_the_last_exchange(spark):
+    seats = spark.createDataFrame([("g1", 0, "Ann", 1), ("g1", 0, "Bo", 2)], "game_key string, game_id bigint, player_name string, entry_idx int")
+    damage = spark.createDataFrame([(1, "g1", 2, "Ann", "Bo", 7), (1, "g1", 2, "Ann", "Bo", 7)],
+                                   "cell_id bigint, game_key string, turn_seq int, source string, target string, amount int")
+    lengths = spark.createDataFrame([("g1", 3)], "game_key string, turns int")
+    typed = spark.createDataFrame([], "game_key string, turn_seq int, player_name string, override bigint")
+    marks = spark.createDataFrame([("g1", 2, 1, "Bo")], "game_key string, turn_seq int, round_delta int, selected_player string")
+    cells = dedupe_damage(damage, with_block=True)
+    log = turn_log(seats, lengths, damage_taken(cells), typed, marks)
+    grid = damage_matrix(seated_cells(cells, seats, lengths), seats, lengths)
+    # The plan is printed from its last step down, so whatever moves rows must stand below the step that repeats them.
+    for df in (log, grid):
+        assert _plan(df).index("Generate explode") < _plan(df).index("Exchange")
+    assert sorted(tuple(r)[2:] for r in log.collect()) == [
+        (1, 1, "Ann", "Ann 40, Bo 40"), (2, 2, "Bo", "Ann 40, Bo 33"), (3, 2, "Bo", "Ann 40, Bo 33")]
+    assert {(r.turn_seq, r.source): r.cells for r in grid.collect() if any(r.cells)} == {(2, "Ann"): [None, 7]}
