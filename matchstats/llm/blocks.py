@@ -95,14 +95,14 @@ def ask(blocks: DataFrame, question: Callable[..., Questions], decide: Callable[
         bounds = np.searchsorted(dealt[order], np.arange(shares + 1, dtype=np.uint64))
         for share in np.flatnonzero(np.diff(bounds)):
             part = order[bounds[share]:bounds[share + 1]]
-            yield {"share": int(share), "keys": _planes(asked.keys[part]), "checks": _planes(asked.checks[part]),
+            yield {"share": int(share), "keys": _planes(asked.keys[part], 8), "checks": _planes(asked.checks[part]),
                    "owners": _planes(asked.owners[part])}
 
     def answer(table: pa.Table) -> pa.Table:
-        columns = [table.column(n).to_pylist() for n in ("keys", "checks", "owners")]
-        parts = [Questions(_unplanes(k, np.uint64), _unplanes(c, np.dtype(f"u{8 * len(c) // len(k)}")), _unplanes(o, np.int64)) for k, c, o in zip(*columns)]
-        joined = Questions(*[np.concatenate([getattr(p, f) for p in parts]) for f in ("keys", "checks", "owners")])
-        values = np.split(decide(joined).astype(np.uint8), np.cumsum([len(p.keys) for p in parts])[:-1])
+        sizes = [len(keys.as_buffer()) // 8 for keys in table.column("keys")]
+        joined = Questions(_join_planes(table.column("keys"), sizes), _join_planes(table.column("checks"), sizes),
+                           _join_planes(table.column("owners"), sizes, np.int64))
+        values = np.split(decide(joined).astype(np.uint8, copy=False), np.cumsum(sizes)[:-1])
         packed = pa.array([pa.compress(v.tobytes(), "zstd", asbytes=True) for v in values], pa.binary())
         return pa.table([table.column("share"), table.column("block"), packed], names=["share", "block", "reply"])
 
@@ -262,11 +262,24 @@ def distinct(asked: Questions) -> tuple[Questions, np.ndarray]:
     return Questions(asked.keys[head], asked.checks[head], np.minimum.reduceat(asked.owners[order], starts)), inverse
 
 
-def _planes(values: np.ndarray) -> bytes:
-    """All first bytes, then all second bytes, and so on, which compresses well for sorted or small values."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+def _planes(values: np.ndarray, least: int = 0) -> bytes:
+    """All first bytes, then all second bytes, and so on, which compresses well for sorted or small values.
+
+    High bytes that are zero in every value are left out, down to ``least`` bytes a value.
+    """
+    used = max(least, -(-int(values.view(f"u{values.itemsize}").max()).bit_length() // 8))
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1)[:, :used].T).tobytes()
 
 
-def _unplanes(raw: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.ascontiguousarray(np.frombuffer(raw, np.uint8).reshape(width, -1).T).view(kind).reshape(-1)
+def _join_planes(parts: pa.ChunkedArray, sizes: list[int], kind: type | None = None) -> np.ndarray:
+    """The values behind several ``_planes`` end to end, in the smallest unsigned type unless ``kind`` names one.
+
+    They are written straight into one array, so that a large share is held only once.
+    """
+    widths = [len(part.as_buffer()) // size for part, size in zip(parts, sizes)]
+    joined, at = np.zeros(sum(sizes), kind or f"u{1 << max(0, max(widths) - 1).bit_length()}"), 0
+    places = joined.view(np.uint8).reshape(len(joined), -1)
+    for part, size, width in zip(parts, sizes, widths):
+        places[at:at + size, :width] = np.frombuffer(part.as_buffer(), np.uint8).reshape(width, size).T
+        at += size
+    return joined

@@ -154,9 +154,14 @@ def _shingles(hashes: np.ndarray, doc: np.ndarray, words: int) -> tuple[np.ndarr
 
 def _rarity(asked: B.Questions) -> np.ndarray:
     """0 for a shingle of a single text, else one more than the log of how many texts have it."""
-    order = np.argsort(asked.keys, kind="stable")
+    order = np.argsort(asked.keys)
     keys = asked.keys[order]
-    reply = np.zeros(len(keys), np.uint8)
+    # Most shingles are in a single text; only the others are counted.
+    several, same = (asked.owners > 1)[order], keys[1:] == keys[:-1]
+    several[1:] |= same
+    several[:-1] |= same
+    order, keys = order[several], keys[several]
+    reply = np.zeros(len(asked.keys), np.uint8)
     if len(keys):
         first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1])))
         texts = np.add.reduceat(asked.owners[order], first)
