@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from matchstats.functions.names import normalize_name, normalize_optional, parse_integer, strip_space
 from matchstats.operators.scans import dense_order_ids
+from matchstats.session import stable
 
 # Reasons a roster game is rejected, in the order they are tested.
 REJECT_REASONS = ["conflict", "blank_player", "repeated_player", "bad_position"]
@@ -81,9 +82,13 @@ class Ingested:
     rejects: DataFrame
 
 
-def ingest(rosters: DataFrame) -> Ingested:
-    """Accepted seats and rejected games of raw roster rows."""
+def ingest(rosters: DataFrame, once: bool = False) -> Ingested:
+    """Accepted seats and rejected games of raw roster rows.
+
+    ``once`` stores the judged seats, for jobs that read the results several times.
+    """
     judged = judge_games(latest_seats(rosters))
+    judged = stable(judged) if once else judged
     accepted = (judged.where(F.col("reason").isNull())
                 .select("game_key", "game_date", "entry_idx", "player_name", "deck_name", "order_position"))
     rejects = (judged.where(F.col("reason").isNotNull())

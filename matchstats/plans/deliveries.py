@@ -18,9 +18,10 @@ from matchstats.plans import nightly
 from matchstats.plans.league import League
 from matchstats.session import stable
 from matchstats.sources.schemas import INPUTS
-from matchstats.sources.store import TableStore, folder_exists
+from matchstats.sources.store import SENT_KEYS, TableStore, folder_exists, lookup
 
 DELIVERED = ["rosters", "damage", "turn_marks", "life_overrides", "finishes", "game_ends"]
+TURN_TABLES = ["damage", "turn_marks", "life_overrides"]
 # Name in the report -> stored table. ``roster_seats`` are the seats with their date and without an id.
 REPORTED = {"seats": "roster_seats", "rejects": "rejects", "winners": "winners", "turns": "turns"}
 
@@ -29,7 +30,7 @@ class TouchedGames(League):
     """A league that consists of the given raw tables."""
 
     def __init__(self, spark: SparkSession, tables: dict[str, DataFrame]):
-        super().__init__(spark, "")
+        super().__init__(spark, "", ingest_once=True)
         self.tables = tables
 
     def table(self, name: str) -> DataFrame:
@@ -43,9 +44,12 @@ def load_delivery(store: TableStore, delivery: dict[str, DataFrame], number: int
     for name in DELIVERED:
         delivery[name].write.mode("overwrite").parquet(f"{store.root}/raw/{name}/delivery={number}")
 
+    many = touched.count() > SENT_KEYS
+
     def so_far(name: str) -> DataFrame:
-        rows = store.spark.read.schema(INPUTS[name]).parquet(f"{store.root}/raw/{name}")
-        return rows.select(INPUTS[name].names).join(touched, "game_key", "left_semi")
+        rows = store.spark.read.schema(INPUTS[name]).parquet(f"{store.root}/raw/{name}").select(INPUTS[name].names)
+        # The turn log leaves out other games where turn rows meet the seats. Filtering before would move all rows once more.
+        return rows if many and name in TURN_TABLES else rows.join(lookup(touched), "game_key", "left_semi")
 
     league = TouchedGames(store.spark, {name: so_far(name) for name in DELIVERED})
     store.replace_keys("roster_seats", league.accepted, touched, "game_key")
@@ -69,14 +73,25 @@ def _delivered(store: TableStore, name: str, number: int) -> DataFrame:
 
 
 def changed_games(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Games whose rows differ: (game_key, change), with change 'added', 'removed' or 'changed'. Game ids don't count."""
-    rows = (before.drop("game_id").withColumn("_old", F.lit(1)).withColumn("_new", F.lit(0))
-            .unionByName(after.drop("game_id").withColumn("_old", F.lit(0)).withColumn("_new", F.lit(1))))
-    counts = rows.groupBy(*[c for c in before.columns if c != "game_id"]).agg(F.sum("_old").alias("_old"), F.sum("_new").alias("_new"))
-    games = counts.groupBy("game_key").agg(F.sum("_old").alias("_olds"), F.sum("_new").alias("_news"),
-                                           F.max(F.col("_old") != F.col("_new")).alias("_differs"))
+    """Games whose rows differ: (game_key, change), with change 'added', 'removed' or 'changed'. Game ids don't count.
+
+    Rows are compared by two 64-bit hashes, whose sums per game are formed where the rows lie.
+    """
+    columns = [c for c in before.columns if c != "game_id"]
+    # A hash skips nulls, so it also takes in which values are null.
+    values = [v for c in columns for v in (F.col(c), F.col(c).isNull())]
+    hashes = [F.xxhash64(F.lit(seed), *values) for seed in (1, 2)]
+    halves = [half for h in hashes for half in (F.shiftright(h, 32), h.bitwiseAND(F.lit((1 << 32) - 1)))]
+
+    def rows(df: DataFrame, sign: int) -> DataFrame:
+        return df.select("game_key", F.lit(sign).alias("_sign"), *[(half * sign).alias(f"_{i}") for i, half in enumerate(halves)])
+
+    games = rows(before, -1).unionByName(rows(after, 1)).groupBy("game_key").agg(
+        F.count_if(F.col("_sign") < 0).alias("_olds"), F.count_if(F.col("_sign") > 0).alias("_news"),
+        *[F.sum(f"_{i}").alias(f"_{i}") for i in range(len(halves))])
+    differs = (F.col("_olds") != F.col("_news")) | F.greatest(*[F.abs(f"_{i}") for i in range(len(halves))]).cast("boolean")
     change = F.when(F.col("_olds") == 0, "added").when(F.col("_news") == 0, "removed").otherwise("changed")
-    return games.where("_differs").select("game_key", change.alias("change"))
+    return games.where(differs).select("game_key", change.alias("change"))
 
 
 def load_corrections(spark: SparkSession, first: dict[str, DataFrame], second: dict[str, DataFrame],

@@ -18,9 +18,10 @@ from matchstats.sources.tables import read_input
 
 
 class League:
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, ingest_once: bool = False):
         self.spark = spark
         self.root = root
+        self.ingest_once = ingest_once
 
     def table(self, name: str) -> DataFrame:
         return read_input(self.spark, self.root, name)
@@ -28,7 +29,7 @@ class League:
     # Registration -------------------------------------------------------------------
     @cached_property
     def ingested(self) -> rosters.Ingested:
-        return rosters.ingest(self.table("rosters"))
+        return rosters.ingest(self.table("rosters"), self.ingest_once)
 
     @cached_property
     def accepted(self) -> DataFrame:

@@ -131,14 +131,14 @@ def register_games(spark: SparkSession, root: str, store_root: str | None = None
     and returns the stored seats as read back.
     """
     store = open_store(spark, store_root)
-    stage_register(store, League(spark, root))
+    stage_register(store, League(spark, root, ingest_once=True))
     return store.read("seats", schemas.SEATS)
 
 
 def nightly_league_load(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
     """Run registration, results, turn log and standings in order; report each table's rows."""
     store = open_store(spark, store_root)
-    league = League(spark, root)
+    league = League(spark, root, ingest_once=True)
     stage_register(store, league)
     stage_results(store, league)
     stage_turn_log(store, league)

@@ -21,6 +21,8 @@ from matchstats.session import fresh_folder, stable
 
 # Rows for which a table in parts gets one more part. Parts double once they hold twice as many.
 PART_ROWS = 1 << 20
+# Keys that may be sent to every task (about 60 MB); with more, both sides of a join are shuffled.
+SENT_KEYS = 1 << 20
 _PART_LIST = "part int, schema string, rows bigint, folder string"
 
 
@@ -44,6 +46,11 @@ def _parts_of(keys: DataFrame, key: str, count: int) -> set[int]:
     return {row[0] for row in keys.select(_part(key, count)).distinct().collect()}
 
 
+def lookup(keys: DataFrame) -> DataFrame:
+    """Stored ``keys`` to look rows up in: sent to the rows while there are few enough, so that the rows stay where they are."""
+    return F.broadcast(keys) if keys.count() <= SENT_KEYS else keys
+
+
 class TableStore:
     """A folder of snapshot tables shared by the stages of a load."""
 
@@ -102,12 +109,12 @@ class TableStore:
     def read_keys(self, table: str, schema: T.StructType, keys: DataFrame, key: str) -> DataFrame:
         """The stored rows of some keys, read from the parts that can hold them."""
         committed = self._committed(table)
-        stored = self.read(table, schema)
+        stored, keys = self.read(table, schema), stable(keys.select(key).distinct())
         if committed and committed[max(committed)] == "k":
             parts = self._part_list(table, max(committed))
             touched = _parts_of(keys, key, len(parts))
             stored = self._read_parts(table, [part for part in parts if part["part"] in touched], schema)
-        return stored.join(keys.select(key).distinct(), key, "left_semi").select(*schema.fieldNames())
+        return stored.join(lookup(keys), key, "left_semi").select(*schema.fieldNames())
 
     def _part_list(self, table: str, version: int) -> list[dict]:
         """The parts of a version: part, schema, rows and folder (null for an empty part). One row per part, not per key."""
@@ -147,7 +154,7 @@ class TableStore:
             # A first cut has at least a row for each key; if that was too few parts, the next load sees the rows.
             stored, count = self.read(table, fresh.schema), max(1, -(-max(known, covered.count()) // self.part_rows))
             touched = set(range(count))
-        merged = stored.join(covered, key, "left_anti").select(*fresh.columns).unionByName(fresh)
+        merged = stored.join(lookup(covered), key, "left_anti").select(*fresh.columns).unionByName(fresh)
         dealt = merged.withColumn("part", _part(key, count))
         # Parts of very different sizes still give files of one size.
         even = self.spark.sql("SELECT /*+ REBALANCE(part) */ * FROM {dealt}", dealt=dealt)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from matchstats.operators import ledger
 from matchstats.plans import deliveries, nightly, results, standings, turns
 from matchstats.session import build_session
+from matchstats.sources import store as store_module
 from matchstats.sources.schemas import INPUTS
 from matchstats.sources.store import TableStore
 from tests.helpers import assert_same_rows, spark_rows
@@ -161,3 +162,30 @@ def test_a_withdrawn_delivery_leaves_no_trace(spark):
 def _delivery(spark, seats, finishes):
     root = _write_league(spark, seats, finishes)
     return {name: spark.read.parquet(f"{root}/{name}.parquet") for name in deliveries.DELIVERED}
+
+
+def test_changed_games_are_found_where_their_rows_lie(spark):
+    schema = "game_key string, game_id int, win_con string, win_details string"
+    before = spark.createDataFrame([("A", 1, "BURN", None), ("B", 2, "MILL", None), ("C", 3, None, None), ("D", 4, "ALT", None)], schema)
+    after = spark.createDataFrame([("A", 1, None, "BURN"), ("B", 9, "MILL", None), ("C", 3, None, None), ("C", 3, None, None),
+                                   ("E", 5, "ALT", None)], schema)
+    changed = deliveries.changed_games(before, after)
+    assert {tuple(r) for r in changed.collect()} == {("A", "changed"), ("C", "changed"), ("D", "removed"), ("E", "added")}
+    plan = changed._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == plan.count("Exchange hashpartitioning(game_key") > 0
+    assert "win_details" not in "".join(line for line in plan.splitlines() if "Exchange" in line)
+
+
+def test_a_delivery_that_touches_very_many_games(spark, monkeypatch):
+    root = _write_league(spark, [("A", 1, "Ann", "1"), ("A", 2, "Bo", "2"), ("B", 1, "Ann", "1"), ("C", 1, "Cy", "x")], [("A", 1, 1), ("B", 1, 1)])
+    first = {name: spark.read.parquet(f"{root}/{name}.parquet") for name in deliveries.DELIVERED}
+    second = {name: rows.limit(0) for name, rows in first.items()}
+    second["turn_marks"] = spark.createDataFrame([("A", 3, 1, "Bo", T0)], INPUTS["turn_marks"])
+    for module in (deliveries, store_module):
+        monkeypatch.setattr(module, "SENT_KEYS", 0)
+    folder = tempfile.mkdtemp(prefix="many-games-")
+    got = {tuple(r) for r in deliveries.load_corrections(spark, first, second, folder).collect()}
+    assert got == {("turns", "A", "changed")}
+    turn_log = TableStore(spark, folder).read("turns")
+    assert sorted((r.game_key, r.turn_seq, r.player_turn) for r in turn_log.collect()) == [
+        ("A", 1, "Ann"), ("A", 2, "Ann"), ("A", 3, "Bo"), ("B", 1, "Ann"), ("B", 2, "Ann")]
