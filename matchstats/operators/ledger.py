@@ -41,6 +41,17 @@ def damage_taken(cells: DataFrame) -> DataFrame:
         F.sum(F.coalesce("amount", F.lit(0))).cast("bigint").alias("damage_taken")).drop("_blk")
 
 
+def cell_hits(damage: DataFrame) -> DataFrame:
+    """Life lost per damage cell as sent, for ``life_spans``, which drops re-sent cells where the rows meet.
+
+    ``_copy`` is a hash of the whole row, so it is the same for copies only. A hash skips
+    nulls, so it also takes in which values are null.
+    """
+    values = [v for c in damage.columns for v in (F.col(c), F.col(c).isNull())]
+    return damage.select("game_key", "turn_seq", "target", F.coalesce("amount", F.lit(0)).cast("bigint").alias("damage_taken"),
+                         F.xxhash64(*values).alias("_copy"))
+
+
 def biggest_hits(taken: DataFrame, top: int = 100) -> DataFrame:
     """The ``top`` largest per-turn totals; a per-partition top-k, then one merge of k rows each."""
     order = [F.col("damage_taken").desc(), F.col("game_key").asc(), F.col("turn_seq").asc(), F.col("target").asc()]
@@ -108,13 +119,17 @@ def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides
     of ``block``: a window scans each block on its own, and only games longer than one block
     need what the blocks before left behind (the damage since the last typed value, and that value).
 
+    ``taken`` may hold several rows for a turn and target, which add up. If it has a column
+    ``_copy``, rows that are equal in it count once. Repeated marks of a turn count once, too.
+
     With ``marks``, each block also has spans without a player: round presses so far (``_pressed``)
     and the last ticked player (``_ticked``).
     """
     blk = _block(block).alias("_blk")
     moves = [
         taken.where("turn_seq >= 1 AND target IS NOT NULL").select(
-            "game_key", blk, F.col("target").alias("player_name"), F.col("turn_seq").alias("_from"), F.col("damage_taken").alias("_hit")),
+            "game_key", blk, F.col("target").alias("player_name"), F.col("turn_seq").alias("_from"), F.col("damage_taken").alias("_hit"),
+            F.col("_copy") if "_copy" in taken.columns else F.lit(None).cast("bigint").alias("_copy")),
         overrides.where("turn_seq >= 1 AND player_name IS NOT NULL").select(
             "game_key", blk, "player_name", F.col("turn_seq").alias("_from"), "override"),
     ]
@@ -128,7 +143,7 @@ def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides
         # Marks before turn 1 count in the rounds, and their last tick holds.
         moves.append(marks.select(
             "game_key", blk, F.lit(None).cast("string").alias("player_name"), F.greatest("turn_seq", F.lit(0)).alias("_from"),
-            F.col("round_delta").cast("bigint").alias("_hit"),
+            F.col("round_delta").cast("bigint").alias("_hit"), F.col("turn_seq").cast("bigint").alias("_copy"),
             F.when(F.col("selected_player").isNotNull(), F.struct("turn_seq", "selected_player")).alias("_tick")))
     rows = opening
     for moved in moves:
@@ -136,9 +151,11 @@ def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides
     keys = ["game_key", "_blk", "player_name"]
     carried_along = [c for c in ["entry_idx", "turns", "game_id"] if c in rows.columns]
     tick = F.max("_tick") if marks is not None else F.lit(None).cast("struct<turn_seq:int,selected_player:string>")
-    merged = (rows.where("game_key IS NOT NULL").repartition("game_key", "_blk").groupBy(*keys, "_from")
-              .agg(F.coalesce(F.sum("_hit"), F.lit(0)).alias("_hit"), F.max("override").alias("override"), tick.alias("_tick"),
-                   *[F.max(c).alias(c) for c in carried_along]))
+    once = F.when(F.col("_copy").isNull(), F.sum("_hit")).otherwise(F.max("_hit"))
+    others = [F.max("override").alias("override"), tick.alias("_tick"), *[F.max(c).alias(c) for c in carried_along]]
+    merged = (rows.where("game_key IS NOT NULL").repartition("game_key", "_blk")
+              .groupBy(*keys, "_from", "_copy").agg(once.alias("_hit"), *others)
+              .groupBy(*keys, "_from").agg(F.coalesce(F.sum("_hit"), F.lit(0)).alias("_hit"), *others))
     order = Window.partitionBy(*keys).orderBy("_from")
     upto = order.rowsBetween(Window.unboundedPreceding, 0)
     typed = F.when(F.col("override").isNotNull(), F.col("override") + F.col("_lost") - F.col("_hit"))

@@ -107,6 +107,11 @@ class League:
     def taken(self) -> DataFrame:
         return ledger.damage_taken(self.dealt_cells)
 
+    @cached_property
+    def hits(self) -> DataFrame:
+        """Damage cells as sent, for the life ledger."""
+        return ledger.cell_hits(self.table("damage"))
+
     @cached_property
     def marks(self) -> DataFrame:
         return ledger.clean_marks(self.table("turn_marks"))
@@ -121,12 +126,12 @@ class League:
 
     @cached_property
     def life(self) -> DataFrame:
-        return ledger.life_totals(self.accepted, self.lengths, self.taken, self.overrides)
+        return ledger.life_totals(self.accepted, self.lengths, self.hits, self.overrides)
 
     @cached_property
     def life_spans(self) -> DataFrame:
         """Life totals as spans of turns with each seat's entry_idx, for the per-turn lines."""
-        return ledger.life_spans(self.accepted, self.lengths, self.taken, self.overrides)
+        return ledger.life_spans(self.accepted, self.lengths, self.hits, self.overrides)
 
     @cached_property
     def rounds(self) -> DataFrame:
@@ -146,4 +151,4 @@ class League:
 
     def turn_log(self) -> DataFrame:
         """Round, active player and life line for every turn of every accepted game."""
-        return ledger.turn_log(self.seats, self.lengths, self.taken, self.overrides, self.marks)
+        return ledger.turn_log(self.seats, self.lengths, self.hits, self.overrides, self.table("turn_marks"))

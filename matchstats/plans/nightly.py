@@ -105,7 +105,7 @@ def stage_turn_log(store: TableStore, league: League, covered: DataFrame | None
     if covered is None:
         covered = league.lengths.select("game_key").unionByName(_broken(store, league))
     seats = store.read_keys("seats", schemas.SEATS, covered, "game_key")
-    fresh = ledger.turn_log(seats, league.lengths, league.taken, league.overrides, league.marks)
+    fresh = ledger.turn_log(seats, league.lengths, league.hits, league.overrides, league.table("turn_marks"))
     return store.replace_keys("turns", fresh, covered, "game_key")
 
 

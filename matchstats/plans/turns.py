@@ -79,7 +79,7 @@ def build_turn_log(spark: SparkSession, root: str, store_root: str | None = None
 def comeback_rate(spark: SparkSession, root: str) -> DataFrame:
     """Per player: finished games in which they were lowest in life at some turn, and how many they won."""
     league = League(spark, root)
-    life = ops.life_totals(league.accepted, league.lengths, league.taken, league.overrides, with_block=True)
+    life = ops.life_totals(league.accepted, league.lengths, league.hits, league.overrides, with_block=True)
     return ops.comeback_rate(life, league.outcomes)
 
 
