@@ -303,11 +303,13 @@ def damage_matrix_long(matrix: DataFrame, seats: DataFrame) -> DataFrame:
 
 def game_damage_totals(cells: DataFrame, seats: DataFrame) -> DataFrame:
     """Damage each seated player dealt and took over the game (self-damage in both)."""
-    amount = F.coalesce("amount", F.lit(0))
-    dealt = cells.groupBy("game_key", F.col("source").alias("player_name")).agg(F.sum(amount).alias("_d"))
-    took = cells.groupBy("game_key", F.col("target").alias("player_name")).agg(F.sum(amount).alias("_t"))
-    out = (seats.select("game_key", "player_name")
-           .join(dealt, ["game_key", "player_name"], "left").join(took, ["game_key", "player_name"], "left"))
+    amount, none = F.coalesce("amount", F.lit(0)).cast("bigint"), F.lit(0).cast("bigint")
+    # Both sides of a cell from one reading, so that the cells move once.
+    sides = F.array(F.struct(F.col("source").alias("player_name"), amount.alias("_d"), none.alias("_t")),
+                    F.struct(F.col("target").alias("player_name"), none.alias("_d"), amount.alias("_t")))
+    sums = (cells.select("game_key", F.inline(sides)).groupBy("game_key", "player_name")
+            .agg(F.sum("_d").alias("_d"), F.sum("_t").alias("_t")))
+    out = seats.select("game_key", "player_name").join(sums, ["game_key", "player_name"], "left")
     return out.select("game_key", "player_name", F.coalesce("_d", F.lit(0)).cast("bigint").alias("dealt"),
                       F.coalesce("_t", F.lit(0)).cast("bigint").alias("taken"))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from matchstats.operators import ledger
 from matchstats.plans.deliveries import TouchedGames
 from matchstats.sources.schemas import INPUTS
 
@@ -27,3 +28,13 @@ def test_the_turn_log_moves_cells_and_marks_once(spark, capsys):
     assert capsys.readouterr().out.count(MOVED) == 2
     assert [(r.turn_seq, r.round, r.player_turn, r.turn_events) for r in log.orderBy("turn_seq").collect()] == [
         (1, 2, "Ann", "Ann 40, Bo 30"), (2, 3, "Ann", "Ann 40, Bo 30")]
+
+
+def test_game_totals_move_the_cells_once(spark, capsys):
+    league = _league(spark)
+    totals = ledger.game_damage_totals(league.cells, league.accepted)
+    league.accepted.explain()
+    before = capsys.readouterr().out.count(MOVED)
+    totals.explain()
+    assert capsys.readouterr().out.count(MOVED) == before + 1
+    assert {(r.player_name, r.dealt, r.taken) for r in totals.collect()} == {("Ann", 10, 0), ("Bo", 0, 10)}
