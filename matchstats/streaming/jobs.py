@@ -3,10 +3,10 @@
 Two patterns:
 
 * Turn data adds up: damage per turn and target is a sum, and of typed life totals, ticks
-  and round presses one counts per turn. ``TurnFacts`` keeps those values in Spark's state
-  store, without copies of re-sent cells, and each micro-batch writes just the values it
-  changed. Life totals and turn lines follow from the newest values when they are read, so
-  a late hit costs one row and not a rewrite of all later turns.
+  and round presses one counts per turn. ``TurnFacts`` keeps the ids of all damage cells in
+  Spark's state store, and each micro-batch writes just its new rows, without re-sent cells.
+  Life totals and turn lines follow from all written rows when they are read, so a late hit
+  costs one row and not a rewrite of all later turns.
 * Rosters and results depend on a whole game at once (ingest checks every seat). Each
   micro-batch appends its raw rows to a log partitioned by a hash bucket of game_key and by
   batch id, then rebuilds only the games it touched with the same batch operators the batch
@@ -33,7 +33,7 @@ from matchstats.plans.league import League
 from matchstats.session import fresh_folder, stable
 from matchstats.sources import schemas
 from matchstats.sources.schemas import INPUTS
-from matchstats.sources.store import TableStore, folder_exists
+from matchstats.sources.store import SENT_KEYS, TableStore, folder_exists, lookup
 from matchstats.streaming.sources import read_stream, run_to_end, tagged_union
 
 # Hash buckets of game_key in the raw log; a batch re-reads only the buckets it touched.
@@ -115,14 +115,13 @@ class BatchLog:
 
 
 class TurnFacts:
-    """What is known of each turn, kept by a stateful stream over damage, turn marks and typed life totals.
+    """What is known of each turn, logged by a stream over damage, turn marks and typed life totals.
 
-    A fact is keyed by its input table, game, turn and player (null for turn marks). Cells
-    re-sent with the same ``cell_id`` count once, however late the copy comes. Every
-    micro-batch writes the current values of the facts that it changed; the newest wins.
+    A row belongs to an input table, game, turn and player (null for turn marks). Cells
+    re-sent with the same ``cell_id`` are left out, however late the copy comes: their ids are
+    the stream's only state. The damage of a turn and player adds up over the rows.
     """
 
-    KEYS = ["_source", "game_key", "turn_seq", "player_name"]
     VALUES = {"damage_taken": "bigint", "typed": "struct<ts:timestamp,low:bigint>", "round_delta": "int", "selected_player": "string"}
 
     def __init__(self, spark: SparkSession, root: str, work: str, sources: list[str], files_per_batch: int | None):
@@ -131,46 +130,39 @@ class TurnFacts:
         self.log = BatchLog(spark, f"{work}/turn-facts", schema)
         streams = {name: read_stream(spark, root, name, files_per_batch) for name in sources}
         shaped = {
-            "damage": lambda df: df.dropDuplicates(["cell_id"]).select(
-                "game_key", "turn_seq", F.col("target").alias("player_name"),
-                F.coalesce("amount", F.lit(0)).cast("bigint").alias("damage_taken")),
+            "damage": lambda df: df.select(
+                "cell_id", "game_key", "turn_seq", F.col("target").alias("player_name"),
+                F.coalesce("amount", F.lit(0)).cast("bigint").alias("damage_taken")).dropDuplicates(["cell_id"]).drop("cell_id"),
             "turn_marks": lambda df: df.select("game_key", "turn_seq", "round_delta", "selected_player"),
             # Of several typed values the latest counts, then the smallest.
             "life_overrides": lambda df: df.select(
                 "game_key", "turn_seq", "player_name", F.struct("ts", (-F.col("life").cast("bigint")).alias("low")).alias("typed")),
         }
         rows = tagged_union({name: shaped[name](df) for name, df in streams.items()})
-        for name, kind in self.VALUES.items():
+        for name, kind in {"player_name": "string", **self.VALUES}.items():
             if name not in rows.columns:
                 rows = rows.withColumn(name, F.lit(None).cast(kind))
-        facts = rows.groupBy(*self.KEYS).agg(
-            F.sum("damage_taken").alias("damage_taken"),
-            *[F.max(name).alias(name) for name in self.VALUES if name != "damage_taken"])
-        run_to_end(facts, self.log.write, f"{work}/turn-facts-checkpoint", output_mode="update")
-
-    def current(self, games: DataFrame | None = None) -> DataFrame:
-        """The newest value of every fact, or of those of some games."""
-        rows = self.log.read()
-        if games is not None:
-            rows = rows.join(games, "game_key", "left_semi")
-        newest = F.max_by(F.struct(*self.VALUES), "_batch").alias("v")
-        return rows.groupBy(*self.KEYS).agg(newest).select(*self.KEYS, "v.*")
-
-    def damage_taken(self, games: DataFrame | None = None) -> DataFrame:
-        return self.current(games).where("_source = 'damage'").select(
-            "game_key", "turn_seq", F.col("player_name").alias("target"), "damage_taken")
+        run_to_end(rows, self.log.write, f"{work}/turn-facts-checkpoint")
+
+    def rows(self, source: str | None = None, games: DataFrame | None = None) -> DataFrame:
+        """The logged rows, or those of one input table or of some games."""
+        rows = self.log.read() if source is None else self.log.read().where(F.col("_source") == source)
+        return rows if games is None else rows.join(F.broadcast(games), "game_key", "left_semi")
+
+    def damage_taken(self) -> DataFrame:
+        return (self.rows("damage").groupBy("game_key", "turn_seq", F.col("player_name").alias("target"))
+                .agg(F.sum("damage_taken").alias("damage_taken")))
 
     def ledger(self, games: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
         """Turns per game, damage taken and typed life totals, as the life ledger takes them."""
-        # Any value of a fact names its turn, so lengths need not find the newest.
-        rows = self.log.read() if games is None else self.log.read().join(games, "game_key", "left_semi")
-        lengths = rows.groupBy("game_key").agg(F.max("turn_seq").alias("turns")).where("turns >= 1")
-        typed = self.current(games).where("_source = 'life_overrides'").select(
-            "game_key", "turn_seq", "player_name", (-F.col("typed.low")).alias("override"))
-        return lengths, self.damage_taken(games), typed
+        lengths = self.rows(games=games).groupBy("game_key").agg(F.max("turn_seq").alias("turns")).where("turns >= 1")
+        hits = self.rows("damage", games).select("game_key", "turn_seq", F.col("player_name").alias("target"), "damage_taken")
+        typed = (self.rows("life_overrides", games).groupBy("game_key", "turn_seq", "player_name")
+                 .agg((-F.max("typed")["low"]).alias("override")))
+        return lengths, hits, typed
 
     def marks(self, games: DataFrame | None = None) -> DataFrame:
-        return self.current(games).where("_source = 'turn_marks'").select("game_key", "turn_seq", "round_delta", "selected_player")
+        return self.rows("turn_marks", games).select("game_key", "turn_seq", "round_delta", "selected_player")
 
 
 def _keyed_rebuild(spark: SparkSession, root: str, sources: list[str], work: str,
@@ -326,8 +318,10 @@ def stream_turn_log(spark: SparkSession, root: str, work: str | None = None,
     if static.changed is not None:
         games = games.union(static.changed)
     games = stable(games.distinct())
-    ours = static.seats.join(games, "game_key", "left_semi")
-    fresh = ledger.turn_log(ours, *facts.ledger(games), facts.marks(games))
+    ours = static.seats.join(lookup(games), "game_key", "left_semi")
+    # With very many games the turn rows of others drop out where they meet the seats: no extra move.
+    few = games if games.count() <= SENT_KEYS else None
+    fresh = ledger.turn_log(ours, *facts.ledger(few), facts.marks(few))
     turns = store.replace_keys("turns", fresh.select(*schemas.TURNS.fieldNames()), games, "game_key")
     store.replace("written", spark.createDataFrame([(done if newest is None else newest,)], "upto bigint"))
     static.mark_applied()

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
+import tempfile
 
 from matchstats.operators import ledger
 from matchstats.plans.deliveries import TouchedGames
 from matchstats.sources.schemas import INPUTS
+from matchstats.streaming import jobs
 
 T0 = dt.datetime(2024, 5, 1, 18)
 MOVED = "REPARTITION_BY_COL"
@@ -38,3 +41,12 @@ def test_game_totals_move_the_cells_once(spark, capsys):
     totals.explain()
     assert capsys.readouterr().out.count(MOVED) == before + 1
     assert {(r.player_name, r.dealt, r.taken) for r in totals.collect()} == {("Ann", 10, 0), ("Bo", 0, 10)}
+
+
+def test_the_turn_stream_keeps_only_cell_ids(spark):
+    root, work = tempfile.mkdtemp(prefix="tiny-turns-"), tempfile.mkdtemp(prefix="tiny-work-")
+    for name, rows in _league(spark).tables.items():
+        rows.coalesce(1).write.parquet(os.path.join(root, f"{name}.parquet"))
+    life = jobs.stream_life_totals(spark, root, work)
+    assert {(r.turn_seq, r.player_name, r.life) for r in life.collect()} == {(1, "Ann", 40), (1, "Bo", 30), (2, "Ann", 40), (2, "Bo", 30)}
+    assert os.listdir(os.path.join(work, "turn-facts-checkpoint", "state")) == ["0"]
