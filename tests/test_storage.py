@@ -97,6 +97,15 @@ def test_roster_files_parse_and_reject_broken_lines(spark):
     assert rejects == {("0000000002", 2): "fields", ("0000000003", 0): "header"}
 
 
+def test_roster_files_may_be_dealt_to_subfolders(spark):
+    folder = _folder("roster-subfolders-")
+    for part, key in [("1", "0000000001"), ("2", "0000000002")]:
+        os.makedirs(os.path.join(folder, part))
+        with open(os.path.join(folder, part, f"{key}.txt"), "w", encoding="utf-8") as handle:
+            handle.write("Player, Deck, Pos\nAnn, Bramble, 1\n")
+    assert {r.game_key for r in read_roster_files(spark, folder).rows.collect()} == {"0000000001", "0000000002"}
+
+
 def test_store_reads_latest_committed_snapshot(spark):
     store = TableStore(spark, _folder("snapshots-"))
     store.create("players", schemas.PLAYERS)
