@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 
 from matchstats.functions.vocab import STARTING_LIFE
 from matchstats.operators.scans import SCAN_BLOCK, prefix_scan
+from matchstats.session import stable
+from matchstats.sources.store import lookup
+
+# Turn rows that a task of the life scan should hold: about 50 MB, so that it sorts them in memory.
+TASK_ROWS = 1 << 18
+# With more partitions than this, Spark sorts rows before it sends them, and then those sorts spill.
+MOST_TASKS = 200
 
 
 def _block(block: int = SCAN_BLOCK) -> F.Column:
@@ -20,6 +27,16 @@ def _block(block: int = SCAN_BLOCK) -> F.Column:
     return F.greatest(F.lit(0), F.floor((F.col("turn_seq") - 1) / block)).cast("bigint")
 
 
+def _partitions(*tables: DataFrame) -> list[int]:
+    """How many partitions the rows of turn tables are dealt out to; empty leaves it to Spark.
+
+    Spark merges partitions by their compressed size. Turn rows compress well, so with many of
+    them a merged partition would be sorted on disk: their number then sets the partitions.
+    """
+    tasks = min(MOST_TASKS, -(-sum(table.count() for table in tables) // TASK_ROWS))
+    return [tasks] if tasks > tables[0].sparkSession.sparkContext.defaultParallelism else []
+
+
 def _with_block(df: DataFrame, *keys: str) -> list[str]:
     """``keys``, and the block of turns if ``df`` has it: rows already dealt out by it then stay where they are."""
     return [*keys, *(["_blk"] if "_blk" in df.columns else [])]
@@ -118,6 +135,7 @@ def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides
     with damage or a typed value, so only those are scanned. A game's turns are cut into blocks
     of ``block``: a window scans each block on its own, and only games longer than one block
     need what the blocks before left behind (the damage since the last typed value, and that value).
+    Their rows are scanned on their own for that, so the others are sorted just once.
 
     ``taken`` may hold several rows for a turn and target, which add up. If it has a column
     ``_copy``, rows that are equal in it count once. Repeated marks of a turn count once, too.
@@ -133,6 +151,7 @@ def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides
         overrides.where("turn_seq >= 1 AND player_name IS NOT NULL").select(
             "game_key", blk, "player_name", F.col("turn_seq").alias("_from"), "override"),
     ]
+    lengths = stable(lengths)
     # Each block opens with a row that comes before its first turn.
     seated = seats.where("player_name IS NOT NULL").select("game_key", "player_name", "entry_idx", *[c for c in ["game_id"] if c in seats.columns])
     opening = (seated.join(lengths, "game_key")
@@ -150,22 +169,11 @@ def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides
         rows = rows.unionByName(moved, allowMissingColumns=True)
     keys = ["game_key", "_blk", "player_name"]
     carried_along = [c for c in ["entry_idx", "turns", "game_id"] if c in rows.columns]
-    tick = F.max("_tick") if marks is not None else F.lit(None).cast("struct<turn_seq:int,selected_player:string>")
-    once = F.when(F.col("_copy").isNull(), F.sum("_hit")).otherwise(F.max("_hit"))
-    others = [F.max("override").alias("override"), tick.alias("_tick"), *[F.max(c).alias(c) for c in carried_along]]
-    merged = (rows.where("game_key IS NOT NULL").repartition("game_key", "_blk")
-              .groupBy(*keys, "_from", "_copy").agg(once.alias("_hit"), *others)
-              .groupBy(*keys, "_from").agg(F.coalesce(F.sum("_hit"), F.lit(0)).alias("_hit"), *others))
-    order = Window.partitionBy(*keys).orderBy("_from")
-    upto = order.rowsBetween(Window.unboundedPreceding, 0)
-    typed = F.when(F.col("override").isNotNull(), F.col("override") + F.col("_lost") - F.col("_hit"))
-    scanned = (merged.select(*keys, "_from", "_hit", "override", F.sum("_hit").over(upto).alias("_lost"),
-                             F.last("_tick", ignorenulls=True).over(upto).alias("_tick"), F.lead("_from").over(order).alias("_next"),
-                             *[F.first(c).over(upto).alias(c) for c in carried_along])
-               .withColumn("_typed", F.last(typed, ignorenulls=True).over(upto))
-               # Nobody seated under that name: the block has no opening row.
-               .where("entry_idx IS NOT NULL"))
-    ends = scanned.where(F.col("_next").isNull() & (F.col("turns") > block))
+    tasks = _partitions(taken, *([marks] if marks is not None else []))
+    scanned = _scan_blocks(rows.where("game_key IS NOT NULL").repartition(*tasks, "game_key", "_blk"), keys, carried_along, marks is not None)
+    long = lookup(lengths.where(F.col("turns") > block).select("game_key"))
+    ends = _scan_blocks(rows.join(long, "game_key", "left_semi").repartition("game_key", "_blk"), keys, carried_along,
+                        marks is not None).where("_next IS NULL")
     before = Window.partitionBy("game_key", "player_name", *[c for c in carried_along if c != "turns"]).orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce("_base", F.lit(STARTING_LIFE)) - F.col("_sum")
     # One row per block, so that the join leaves the scanned rows where they are.
@@ -176,6 +184,8 @@ def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides
                    F.map_from_entries(F.collect_list(F.when(F.col("player_name").isNotNull(), F.struct("player_name", start)))).alias("_starts"),
                    F.max(F.when(F.col("player_name").isNull(), F.col("_sum"))).alias("_sum"),
                    F.max(F.when(F.col("player_name").isNull(), F.col("_earlier"))).alias("_earlier")))
+    if tasks:
+        carried = carried.repartition(*tasks, "game_key", "_blk")
     life = F.coalesce("_typed", F.try_element_at("_starts", F.col("player_name")), F.lit(STARTING_LIFE)) - F.col("_lost")
     first = F.greatest(F.col("_from"), (F.col("_blk") * block + 1).cast("int"))
     last = F.coalesce(F.col("_next") - 1, F.least(F.col("turns"), ((F.col("_blk") + 1) * block).cast("int")))
@@ -186,6 +196,24 @@ def life_spans(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides
                     *[c for c in carried_along if c != "turns"]))
 
 
+def _scan_blocks(rows: DataFrame, keys: list[str], carried_along: list[str], ticks: bool) -> DataFrame:
+    """The turns in which something moves, with what their block holds up to then; rows lie by game and block."""
+    tick = F.max("_tick") if ticks else F.lit(None).cast("struct<turn_seq:int,selected_player:string>")
+    once = F.when(F.col("_copy").isNull(), F.sum("_hit")).otherwise(F.max("_hit"))
+    others = [F.max("override").alias("override"), tick.alias("_tick"), *[F.max(c).alias(c) for c in carried_along]]
+    merged = (rows.groupBy(*keys, "_from", "_copy").agg(once.alias("_hit"), *others)
+              .groupBy(*keys, "_from").agg(F.coalesce(F.sum("_hit"), F.lit(0)).alias("_hit"), *others))
+    order = Window.partitionBy(*keys).orderBy("_from")
+    upto = order.rowsBetween(Window.unboundedPreceding, 0)
+    typed = F.when(F.col("override").isNotNull(), F.col("override") + F.col("_lost") - F.col("_hit"))
+    return (merged.select(*keys, "_from", "_hit", "override", F.sum("_hit").over(upto).alias("_lost"),
+                          F.last("_tick", ignorenulls=True).over(upto).alias("_tick"), F.lead("_from").over(order).alias("_next"),
+                          *[F.first(c).over(upto).alias(c) for c in carried_along])
+            .withColumn("_typed", F.last(typed, ignorenulls=True).over(upto))
+            # Nobody seated under that name: the block has no opening row.
+            .where("entry_idx IS NOT NULL"))
+
+
 def life_totals(seats: DataFrame, lengths: DataFrame, taken: DataFrame, overrides: DataFrame,
                 with_entry: bool = False, block: int = SCAN_BLOCK, with_block: bool = False) -> DataFrame:
     """Life of every seat after every turn: start at 40, a typed value replaces it, damage lowers it.

@@ -50,3 +50,13 @@ def test_the_turn_stream_keeps_only_cell_ids(spark):
     life = jobs.stream_life_totals(spark, root, work)
     assert {(r.turn_seq, r.player_name, r.life) for r in life.collect()} == {(1, "Ann", 40), (1, "Bo", 30), (2, "Ann", 40), (2, "Bo", 30)}
     assert os.listdir(os.path.join(work, "turn-facts-checkpoint", "state")) == ["0"]
+
+
+def test_many_turn_rows_get_partitions_by_their_number(spark, monkeypatch, capsys):
+    monkeypatch.setattr(ledger, "TASK_ROWS", 1)
+    league = _league(spark)
+    # Every cell comes twice. Turn 2 lies in a block of its own, so it needs what turn 1 left behind.
+    life = ledger.life_totals(league.accepted, league.lengths, league.hits.union(league.hits), league.overrides, block=1)
+    life.explain()
+    assert "REPARTITION_BY_NUM" in capsys.readouterr().out
+    assert {(r.turn_seq, r.player_name, r.life) for r in life.collect()} == {(1, "Ann", 40), (1, "Bo", 30), (2, "Ann", 40), (2, "Bo", 30)}
