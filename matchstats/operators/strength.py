@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from matchstats.operators.prediction import BROADCAST_ROWS
-from matchstats.session import fresh_folder, stable
+from matchstats.session import fresh_folder
 
 # Earlier steps from which the search learns how the slope bends.
 HISTORY = 10
@@ -22,20 +22,35 @@ HISTORY = 10
 
 def _per_name(seats: DataFrame, *sums: Column) -> DataFrame:
     """Sums over the seats of each player and of each deck; seats without a deck count for their player only."""
-    names = F.array(F.struct(F.lit("player").alias("kind"), F.col("player_name").alias("name")),
-                    F.struct(F.lit("deck").alias("kind"), F.col("deck_name").alias("name")))
-    return (seats.withColumn("_name", F.explode(names)).where("_name.name IS NOT NULL")
-            .groupBy("_name.kind", "_name.name").agg(*sums))
+    return seats.withColumn("id", F.explode(F.array("player", "deck"))).where("id IS NOT NULL").groupBy("id").agg(*sums)
 
 
-def _surplus(seats: DataFrame, values: DataFrame, small: bool) -> DataFrame:
+def _numbered(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, set[str]]:
+    """Seats (game, player, deck, won) with numbers for names, the names (kind, name, id), and the kinds with few names.
+
+    Every step of the search moves the seats, and numbers are much smaller than names.
+    """
+    seats = _written(outcomes.where("finished").select("game_key", "player_name", "deck_name", F.col("won").cast("double").alias("won")))
+    games = _written(seats.select("game_key").distinct().withColumn("game", F.monotonically_increasing_id()))
+    kinds = [F.struct(F.lit(kind).alias("kind"), F.col(f"{kind}_name").alias("name")) for kind in ("player", "deck")]
+    names = _written(seats.select(F.inline(F.array(*kinds))).where("name IS NOT NULL").distinct()
+                     .withColumn("id", F.monotonically_increasing_id()))
+    few = {row["kind"] for row in names.groupBy("kind").count().collect() if row["count"] <= BROADCAST_ROWS}
+    seats = seats.join(games, "game_key")
+    for kind in ("player", "deck"):
+        side = names.where(F.col("kind") == kind).select(F.col("name").alias(f"{kind}_name"), F.col("id").alias(kind))
+        seats = seats.join(F.broadcast(side) if kind in few else side, f"{kind}_name", "left")
+    return _written(seats.select("game", "player", "deck", "won").repartition("game")), names, few
+
+
+def _surplus(seats: DataFrame, values: DataFrame, few: set[str]) -> DataFrame:
     """Wins above the expected ones of each name, given every name's ``value``."""
     scored = seats
     for kind in ("player", "deck"):
-        side = values.where(F.col("kind") == kind).select(F.col("name").alias(f"{kind}_name"), F.col("value").alias(f"_{kind}"))
-        scored = scored.join(F.broadcast(side) if small else side, f"{kind}_name", "left")
-    table = Window.partitionBy("game_key")
-    scored = scored.withColumn("_score", F.col("_player") + F.coalesce("_deck", F.lit(0.0)))
+        side = values.where(F.col("kind") == kind).select(F.col("id").alias(kind), F.col("value").alias(f"_{kind}"))
+        scored = scored.join(F.broadcast(side) if kind in few else side, kind, "left")
+    table = Window.partitionBy("game")
+    scored = scored.select("game", "player", "deck", "won", (F.col("_player") + F.coalesce("_deck", F.lit(0.0))).alias("_score"))
     scored = scored.withColumn("_weight", F.exp(F.col("_score") - F.max("_score").over(table)))
     chance = F.col("_weight") / F.sum("_weight").over(table)
     return _per_name(scored.withColumn("_surplus", F.col("won") - chance), F.sum("_surplus").alias("surplus"))
@@ -68,30 +83,31 @@ def deck_strength(outcomes: DataFrame, tolerance: float = 0.009, max_steps: int
     length of the gradient. The search ends when that is at most ``tolerance``, and raises
     an error if ``max_steps`` do not get there.
     """
-    seats = stable(outcomes.where("finished").select("game_key", "player_name", "deck_name", F.col("won").cast("double").alias("won"))
-                   .repartition("game_key"))
-    even = seats.withColumn("_p", 1 / F.count(F.lit(1)).over(Window.partitionBy("game_key")))
+    seats, names, few = _numbered(outcomes)
+    even = seats.withColumn("_p", 1 / F.count(F.lit(1)).over(Window.partitionBy("game")))
     # Each value is searched in units of its own certainty, so busy and rare names move alike.
-    state = stable(_per_name(even, F.count(F.lit(1)).alias("seats"), F.sum("won").cast("bigint").alias("wins"),
-                             F.sqrt(1 + F.sum(F.col("_p") * (1 - F.col("_p")))).alias("unit"), F.sum(F.col("won") - F.col("_p")).alias("surplus"))
-                   .select("kind", "name", "seats", "wins", "unit", F.lit(0.0).alias("value"), (F.col("surplus") / F.col("unit")).alias("g")))
+    counted = _written(_per_name(even, F.count(F.lit(1)).alias("seats"), F.sum("won").cast("bigint").alias("wins"),
+                                 F.sqrt(1 + F.sum(F.col("_p") * (1 - F.col("_p")))).alias("unit"), F.sum(F.col("won") - F.col("_p")).alias("surplus"))
+                       .join(names, "id"))
+    state = counted.select("kind", "id", "unit", F.lit(0.0).alias("value"), (F.col("surplus") / F.col("unit")).alias("g"))
     steps, length = [], 1.0
-    names, gradient, dots = _measure(state, np.zeros((0, 0)), steps)
+    gradient, dots = _measure(state, np.zeros((0, 0)), steps)
     for number in range(max_steps):
         if gradient <= tolerance:
-            return state.where("kind = 'deck'").select(F.col("name").alias("deck_name"), "seats", "wins", F.col("value").alias("strength"))
+            return (counted.where("kind = 'deck'").join(state.select("id", "value"), "id")
+                    .select(F.col("name").alias("deck_name"), "seats", "wins", F.col("value").alias("strength")))
         past = len(steps)
         weights = _direction(dots, past)
         step = F.expr(" + ".join(f"({w * length:.17e}D) * {c}" for c, w in zip(_columns(steps), weights, strict=True)))
-        # Stored, as the new values are read three times.
-        moved = _written(state.withColumn("_step", step).withColumn("value", F.expr("value + _step / unit")).withColumnRenamed("g", "_old"))
+        moved = state.withColumn("_step", step).withColumn("value", F.expr("value + _step / unit")).withColumnRenamed("g", "_old")
         kept = min(past, HISTORY - 1)
         slope = (F.col("surplus") - F.col("value")) / F.col("unit")
-        new = _written(moved.join(_surplus(seats, moved, names <= BROADCAST_ROWS), ["kind", "name"]).select(
-            "kind", "name", "seats", "wins", "unit", "value", slope.alias("g"),
-            F.col("_step").alias(f"s{number}"), (F.col("_old") - slope).alias(f"y{number}"), *_columns(steps[:kept])[:-1]))
+        # The history only guides the next step, so single precision will do for it.
+        new = _written(moved.join(_surplus(seats, moved, few), "id").select(
+            "kind", "id", "unit", "value", slope.alias("g"),
+            F.col("_step").cast("float").alias(f"s{number}"), (F.col("_old") - slope).cast("float").alias(f"y{number}"), *_columns(steps[:kept])[:-1]))
         older = [*range(kept), *range(past, past + kept)]
-        _, new_gradient, new_dots = _measure(new, dots[np.ix_(older, older)], [number, *steps[:kept]])
+        new_gradient, new_dots = _measure(new, dots[np.ix_(older, older)], [number, *steps[:kept]])
         # The slope along the step was s.(g + y) and is now s.g: well below 0, it went too far.
         after, bend = new_dots[0, -1], new_dots[0, kept + 1]
         if after < -0.9 * (after + bend):
@@ -116,8 +132,8 @@ def _columns(steps: list[int]) -> list[str]:
     return [f"{c}{number}" for c in "sy" for number in steps] + ["g"]
 
 
-def _measure(state: DataFrame, known: np.ndarray, steps: list[int]) -> tuple[int, float, np.ndarray]:
-    """Number of names, length of the gradient, and dot products of the search's columns.
+def _measure(state: DataFrame, known: np.ndarray, steps: list[int]) -> tuple[float, np.ndarray]:
+    """Length of the gradient, and dot products of the search's columns.
 
     ``known`` holds the products among the older steps, so only those with the newest step
     and the gradient are summed.
@@ -127,8 +143,8 @@ def _measure(state: DataFrame, known: np.ndarray, steps: list[int]) -> tuple[int
     older = [*range(1, past), *range(past + 1, 2 * past)]
     dots[np.ix_(older, older)] = known
     pairs = [(i, j) for i in range(len(columns)) if i not in older for j in range(len(columns)) if j in older or j <= i]
-    row = state.agg(F.count(F.lit(1)), F.expr("sqrt(sum(g * unit * g * unit))"),
-                    *[F.expr(f"sum({columns[i]} * {columns[j]})") for i, j in pairs]).first()
-    for (i, j), value in zip(pairs, row[2:], strict=True):
+    row = state.agg(F.expr("sqrt(sum(g * unit * g * unit))"),
+                    *[F.expr(f"sum(double({columns[i]}) * {columns[j]})") for i, j in pairs]).first()
+    for (i, j), value in zip(pairs, row[1:], strict=True):
         dots[i, j] = dots[j, i] = value or 0.0
-    return row[0], row[1] or 0.0, dots
+    return row[0] or 0.0, dots

@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 
+from matchstats.operators import strength
 from matchstats.operators.strength import deck_strength
 
 SCHEMA = "game_key string, player_name string, deck_name string, won boolean, finished boolean"
@@ -61,3 +62,15 @@ def test_strengths_are_the_exact_maximum(spark):
 
 def test_no_finished_games_give_no_decks(spark):
     assert deck_strength(spark.createDataFrame([("g", "Ann", "D", False, False)], SCHEMA)).count() == 0
+
+
+def test_steps_store_numbers_instead_of_names(spark, monkeypatch):
+    tables, write = [], strength._written
+    monkeypatch.setattr(strength, "_written", lambda df: tables.append(df.columns) or write(df))
+    # As with very many names: no table of names is sent to all tasks.
+    monkeypatch.setattr(strength, "BROADCAST_ROWS", 0)
+    rows = _league(6, 60)
+    got = {r.deck_name: r.strength for r in deck_strength(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert {deck: abs(got[deck] - exact) < 0.01 for deck, exact in _exact(rows).items()} == dict.fromkeys(got, True)
+    steps = [columns for columns in tables if "g" in columns]
+    assert steps and not any("name" in columns for columns in steps)
