@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from matchstats.sources.schemas import INPUTS
 from matchstats.sources.tables import table_path
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    # Counting the keys would look each one up once more when it is written.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # A batch saves what it changed, not all files of the store.
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -59,11 +64,13 @@ def run_to_end(df: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
     on the executors' disks (RocksDB), so it may outgrow their memory.
     """
     conf = df.sparkSession.conf
-    before = conf.get(STATE_STORE, None)
-    conf.set(STATE_STORE, ROCKS_DB)
+    before = {key: conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        conf.set(key, value)
     try:
         query = (df.writeStream.foreachBatch(handler).outputMode(output_mode)
                  .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         query.awaitTermination()
     finally:
-        conf.set(STATE_STORE, before) if before else conf.unset(STATE_STORE)
+        for key, value in before.items():
+            conf.set(key, value) if value else conf.unset(key)

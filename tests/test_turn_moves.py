@@ -10,6 +10,7 @@ from matchstats.operators import ledger
 from matchstats.plans.deliveries import TouchedGames
 from matchstats.sources.schemas import INPUTS
 from matchstats.streaming import jobs
+from matchstats.streaming.sources import STATE_STORE
 
 T0 = dt.datetime(2024, 5, 1, 18)
 MOVED = "REPARTITION_BY_COL"
@@ -60,3 +61,14 @@ def test_many_turn_rows_get_partitions_by_their_number(spark, monkeypatch, capsy
     life.explain()
     assert "REPARTITION_BY_NUM" in capsys.readouterr().out
     assert {(r.turn_seq, r.player_name, r.life) for r in life.collect()} == {(1, "Ann", 40), (1, "Bo", 30), (2, "Ann", 40), (2, "Bo", 30)}
+
+
+def test_a_stream_saves_what_a_batch_changed_and_leaves_the_session_as_it_was(spark):
+    root, work = tempfile.mkdtemp(prefix="tiny-turns-"), tempfile.mkdtemp(prefix="tiny-work-")
+    _league(spark).table("damage").coalesce(1).write.parquet(os.path.join(root, "damage.parquet"))
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    taken = jobs.stream_damage_taken(spark, root, work)
+    assert {(r.turn_seq, r.target, r.damage_taken) for r in taken.collect()} == {(1, "Bo", 10), (2, "Ann", 0)}
+    saved = [name for _, _, names in os.walk(os.path.join(work, "turn-facts-checkpoint", "state")) for name in names]
+    assert any(name.endswith(".changelog") for name in saved)
+    assert {key: spark.conf.get(key, None) for key in STATE_STORE} == before
